@@ -11,33 +11,34 @@ from pyspark.sql import functions as F
 
 from farepath.schemas import DEFAULTS
 
-# Signed decimal integer, ASCII digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-# Decimal floating-point number with optional sign and exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-# Local wall-clock time y-M-d H:m:s with numbers of any width; text after the seconds is ignored.
-LOCAL_TIME_PATTERN = r"^([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)"
-# Characters that surround a number and are ignored (control characters and space).
-_EDGE_SPACE = r"^[\x00-\x20]+|[\x00-\x20]+$"
-
-_NAN = F.lit(float("nan"))
-_INF = F.lit(float("inf"))
+# Signed decimal integer, ASCII digits only (group 1).
+INTEGER_PATTERN = r"^([+-]?[0-9]+)$"
+# Decimal number with optional sign and exponent, or NaN / Infinity with optional
+# sign, surrounded by optional spaces or control characters (group 1).
+DOUBLE_PATTERN = (r"^[\x00-\x20]*([+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
+                  r"|[+-]?NaN|[+-]?Infinity)[\x00-\x20]*$")
+# Local wall-clock time y-M-d H:m:s; text after the seconds is ignored.  Part widths
+# are capped so that every rolled-over value stays inside the timestamp range.
+LOCAL_TIME_PATTERN = (r"^([0-9]{1,5})-([0-9]{1,6})-([0-9]{1,7}) "
+                      r"([0-9]{1,8}):([0-9]{1,9}):([0-9]{1,10})")
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Each parser reads its input once, so an optimizer that inlines the input
+# expression (for example when pushing a filter down) keeps plans linear.
+
 def lenient_int(c) -> Column:
     """INT from a signed decimal string; anything else (spaces, overflow, null) gives 0."""
-    c = _col(c)
-    return F.coalesce(F.when(c.rlike(INTEGER_PATTERN), c.try_cast("int")), F.lit(0))
+    return F.coalesce(F.regexp_extract(_col(c), INTEGER_PATTERN, 1).try_cast("int"), F.lit(0))
 
 
 def lenient_long(c) -> Column:
     """BIGINT from a signed decimal string; anything else gives 0."""
-    c = _col(c)
-    return F.coalesce(F.when(c.rlike(INTEGER_PATTERN), c.try_cast("bigint")), F.lit(0).cast("bigint"))
+    return F.coalesce(F.regexp_extract(_col(c), INTEGER_PATTERN, 1).try_cast("bigint"),
+                      F.lit(0).cast("bigint"))
 
 
 def lenient_double(c) -> Column:
@@ -46,61 +47,33 @@ def lenient_double(c) -> Column:
     Anything else, including null, gives 0.0.  Out-of-range magnitudes give
     +-Infinity or 0.0 as IEEE rounding does.
     """
-    t = F.regexp_replace(_col(c), _EDGE_SPACE, "")
-    return (F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-            .when(t.rlike(r"^[+-]?NaN$"), _NAN)
-            .when(t.rlike(r"^[+]?Infinity$"), _INF)
-            .when(t == F.lit("-Infinity"), -_INF)
-            .otherwise(F.lit(0.0)))
-
-
-def days_from_civil(year: Column, month: Column, day: Column) -> Column:
-    """Days since 1970-01-01 of a proleptic Gregorian date, with month and day rolling over.
-
-    Month 13 is January of the next year, day 0 the last day of the previous
-    month, day 32 the first of the next month, and so on.
-    """
-    m0 = month - 1
-    y = year + F.floor(m0 / 12)
-    m = F.pmod(m0, F.lit(12)) + 1
-    # Civil-from-days inverse (era based), valid for any year.
-    y2 = y - F.when(m <= 2, 1).otherwise(0)
-    era = F.floor(y2 / 400)
-    yoe = y2 - era * 400
-    mp = F.pmod(m + 9, F.lit(12))
-    doy = F.floor((153 * mp + 2) / 5)
-    doe = yoe * 365 + F.floor(yoe / 4) - F.floor(yoe / 100) + doy
-    return era * 146097 + doe - 719468 + (day - 1)
+    return F.coalesce(F.regexp_extract(_col(c), DOUBLE_PATTERN, 1).try_cast("double"), F.lit(0.0))
 
 
 def local_text_to_epoch_ms(c, tz: str = DEFAULTS.tz) -> Column:
     """Epoch ms of local y-M-d H:m:s text in zone ``tz``, lenient like a classic calendar.
 
-    Every part may have any number of digits and rolls over into the next unit;
-    characters after the seconds are ignored.  A wall time that occurs twice
-    (clocks falling back) reads as the later, standard-time instant; a skipped
-    wall time (clocks springing forward) reads as standard time.  Unreadable
-    text, including null, gives 0.  The result does not depend on the session
-    time zone.
+    Every part may have several digits and rolls over into the next unit (month
+    13 is next January, day 32 the first of the next month, hour 25 the next
+    day's 01); characters after the seconds are ignored.  A wall time that
+    occurs twice (clocks falling back) reads as the later, standard-time
+    instant; a skipped wall time (clocks springing forward) reads as standard
+    time.  Unreadable text, including null, gives 0.  The result does not
+    depend on the session time zone.
     """
     c = _col(c)
-    texts = [F.regexp_extract(c, LOCAL_TIME_PATTERN, i) for i in range(1, 7)]
-    # Widths that keep the arithmetic inside BIGINT; wider numbers read as unreadable.
-    fits = (F.length(texts[0]) <= 7) & (F.length(texts[1]) <= 9) & (F.length(texts[2]) <= 9) \
-        & (F.length(texts[3]) <= 9) & (F.length(texts[4]) <= 9) & (F.length(texts[5]) <= 9)
-    y, mo, d, h, mi, s = [t.try_cast("bigint") for t in texts]
-    wall_ms = (days_from_civil(y, mo, d) * 86_400_000
-               + ((h * 60 + mi) * 60 + s) * 1000)
-    # to_utc_timestamp resolves a gap forward (the standard-time reading) and an
-    # overlap to the earlier offset; shift overlaps to the later instant.
+    y, mo, d, h, mi, s = [F.regexp_extract(c, LOCAL_TIME_PATTERN, i).try_cast("bigint") for i in range(1, 7)]
+    day = F.date_add(F.add_months(F.make_date(y.cast("int"), F.lit(1), F.lit(1)), (mo - 1).cast("int")),
+                     (d - 1).cast("int"))
+    wall_ms = F.unix_date(day).cast("bigint") * 86_400_000 + ((h * 60 + mi) * 60 + s) * 1000
+    # to_utc_timestamp reads an overlap with the earlier offset and a gap forward
+    # (which is the standard-time reading).  Reading the wall time one hour
+    # later and stepping back gives the later instant in an overlap and an
+    # earlier one in a gap, so the larger of the two readings is wanted.
+    hour = F.lit(3_600_000)
     first = F.unix_millis(F.to_utc_timestamp(F.timestamp_millis(wall_ms), tz))
-    later = first + F.lit(3_600_000)
-    later_wall = F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(later), tz))
-    instant = F.when(later_wall == wall_ms, later).otherwise(first)
-    readable = c.rlike(LOCAL_TIME_PATTERN) & fits
-    in_range = F.abs(wall_ms) < F.lit(8_000_000_000_000_000)
-    return F.when(readable, F.when(in_range, instant).otherwise(F.lit(0).cast("bigint"))) \
-        .otherwise(F.lit(0).cast("bigint"))
+    shifted = F.unix_millis(F.to_utc_timestamp(F.timestamp_millis(wall_ms + hour), tz)) - hour
+    return F.coalesce(F.greatest(first, shifted), F.lit(0).cast("bigint"))
 
 
 def occupied_flag(c) -> Column:

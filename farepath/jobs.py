@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farepath.operators import fleet, revenue, segments, tracks, trips
+from farepath.plans import pipeline, storage
+from farepath.session import new_output_dir
 from farepath.sources import segment_lines as seglines
 from farepath.sources import trip_lines as triplines
 from farepath.sources.revenue_lines import daily_revenue_line
@@ -259,10 +261,26 @@ def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return seglines.normalize_timestamps(read_table(spark, data_dir, "segment_lines"))
 
 
-def trips_from_lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips of the segment lines table, with each trip's text line."""
-    parsed = seglines.parse_segments(read_table(spark, data_dir, "segment_lines"), keep=())
-    return triplines.with_trip_line(tracks.build_trips(parsed))
+def trips_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First stage alone over the segment lines table: trips written as trip text, read back with ``line``."""
+    lines = read_table(spark, data_dir, "segment_lines")
+    return pipeline.trips_from_lines(spark, lines, new_output_dir(spark, "trips"))
+
+
+def store_trips_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconstructed trips written partitioned by local service date, read back."""
+    path = new_output_dir(spark, "trips-by-date")
+    storage.store_trips_by_date(_built_trips(spark, data_dir), path)
+    return storage.read_stored_trips(spark, path).select(
+        "taxi_id", "trip_seq", "start_ms", "end_ms", "num_stops", "stops", "service_date")
+
+
+def daily_revenue_range(spark: SparkSession, data_dir: str, from_date: str = "2026-10-19",
+                        to_date: str = "2026-10-25") -> DataFrame:
+    """Store trips by date, then total airport revenue reading only the requested dates."""
+    path = new_output_dir(spark, "trips-by-date")
+    storage.store_trips_by_date(_built_trips(spark, data_dir), path)
+    return storage.daily_revenue_range(spark, path, from_date, to_date)
 
 
 def fleet_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,7 +33,12 @@ def shared_dir(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise ValueError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        # A single-machine session may use a private folder of its own.
+        root = tempfile.mkdtemp(prefix="farepath-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

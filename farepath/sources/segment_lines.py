@@ -28,8 +28,8 @@ def strip_line_end(value: Column) -> Column:
 def split_fields(value: Column) -> Column:
     """Fields of a segment line: quotes deleted, split on commas, trailing empty fields dropped."""
     unquoted = F.translate(strip_line_end(value), "'", "")
-    trimmed = F.regexp_replace(unquoted, ",+\\z", "")
-    return F.when(trimmed == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(trimmed, ",", -1))
+    # An empty remainder splits into one empty field, which is still under nine.
+    return F.split(F.regexp_replace(unquoted, ",+\\z", ""), ",", -1)
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ def _parts(lines: DataFrame) -> DataFrame:
     head = F.substring_index(v, "\t", 1)
     body = F.substring_index(F.substring(v, tab + 1, 1 << 30), "\t", 1)
     body = F.regexp_replace(body, ",+\\z", "")
-    fields = F.when(body == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(body, ",", -1))
+    # An empty body splits into one empty field, which is still under four.
+    fields = F.split(body, ",", -1)
     return lines.select("*", (tab > 0).alias("_has_tab"), head.alias("_head"), fields.alias("_f"))
 
 
@@ -53,9 +54,13 @@ def read_trips(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no"
     p = p.filter(_reason().isNull())
     n = _num_stops()
     f = F.col("_f")
-    idx = F.sequence(F.lit(0), n - 1)
-    stops = F.transform(idx, lambda i: F.struct(lenient_double(F.get(f, i * 2 + 4)).alias("lat"),
-                                                 lenient_double(F.get(f, i * 2 + 5)).alias("lon")))
+    # Pair the coordinate fields with array functions whose lambdas only see their
+    # own elements, so an optimizer that inlines the field array stays linear.
+    coords = F.slice(f, 5, F.greatest(n, F.lit(1)) * 2)
+    lats = F.filter(coords, lambda x, i: i % 2 == 0)
+    lons = F.filter(coords, lambda x, i: i % 2 == 1)
+    stops = F.zip_with(lats, lons, lambda a, b: F.struct(lenient_double(a).alias("lat"),
+                                                         lenient_double(b).alias("lon")))
     empty = F.array().cast("array<struct<lat:double,lon:double>>")
     return p.select(
         *keep,
