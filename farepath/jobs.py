@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farepath.operators import fleet, revenue, segments, tracks, trips
+from farepath.operators import approx, fleet, models, revenue, segments, tracks, trips, zones
 from farepath.plans import pipeline, storage
 from farepath.session import new_output_dir
 from farepath.sources import segment_lines as seglines
@@ -291,4 +291,46 @@ def airport_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.airport_arrivals(_built_trips(spark, data_dir))
 
 
+# Approximate answers, zones and learned models.
+
+def approx_distinct_taxis_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_taxis_per_day(_gps(spark, data_dir))
+
+
+def approx_trip_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_trip_distance_quantiles(_built_trips(spark, data_dir))
+
+
+def approx_top_pickup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_pickup_cells(_gps(spark, data_dir))
+
+
+def approx_daily_airport_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_airport_revenue(_read_trips(spark, data_dir))
+
+
+def zone_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zones.zone_transition_rank(_built_trips(spark, data_dir))
+
+
+def pickup_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.pickup_clusters(_built_trips(spark, data_dir))
+
+
+def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.trip_duration_model(_built_trips(spark, data_dir))
+
+
+def occupancy_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.occupancy_imputation(_gps(spark, data_dir))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.demand_forecast(_built_trips(spark, data_dir))
+
+
+def gps_outlier_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.gps_outlier_detection(_gps(spark, data_dir))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("DataFrame", "SparkSession", "F", "annotations")]
