@@ -68,26 +68,30 @@ def trip_features(trips: DataFrame, tz: str = DEFAULTS.tz) -> DataFrame:
     ).filter(_finite(F.col("straight_km")) & _finite(F.col("pickup_lat_cell")) & _finite(F.col("pickup_lon_cell")))
 
 
-def trip_duration_model(trips: DataFrame, max_iter: int = 30, seed: int = 5) -> DataFrame:
+def trip_duration_model(trips: DataFrame, max_iter: int = 30, seed: int = 5,
+                        max_duration_ms: int = 4 * 3_600_000) -> DataFrame:
     """Held-out trips with their actual and predicted durations.
 
-    Columns: taxi_id, trip_seq, duration_ms, predicted_ms, abs_error_ms,
-    baseline_error_ms (error of predicting the training mean).
+    Trips with clock errors (non-positive or longer than ``max_duration_ms``)
+    are neither learned from nor scored.  The model fits log duration, which
+    keeps long trips from dominating the loss.  Columns: taxi_id, trip_seq,
+    duration_ms, predicted_ms, abs_error_ms, baseline_error_ms (error of
+    predicting the training median).
     """
-    f = trip_features(trips).withColumn("_test", holdout_flag(("taxi_id", "trip_seq")))
+    f = trip_features(trips).filter((F.col("duration_ms") > 0) & (F.col("duration_ms") <= F.lit(float(max_duration_ms))))
+    f = f.withColumn("_log", F.log1p("duration_ms")).withColumn("_test", holdout_flag(("taxi_id", "trip_seq")))
     train, test = f.filter(~F.col("_test")), f.filter(F.col("_test"))
     cols = ["pickup_lat_cell", "pickup_lon_cell", "local_hour", "straight_km"]
     pipe = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="features"),
-                            GBTRegressor(featuresCol="features", labelCol="duration_ms", maxIter=max_iter,
+                            GBTRegressor(featuresCol="features", labelCol="_log", maxIter=max_iter,
                                          maxDepth=4, seed=seed)])
     model = pipe.fit(train)
-    mean = train.agg(F.avg("duration_ms")).first()[0] or 0.0
-    scored = model.transform(test)
+    median = train.agg(F.percentile_approx("duration_ms", 0.5, 10_000)).first()[0] or 0.0
+    scored = model.transform(test).withColumn("predicted_ms", F.expm1("prediction"))
     return scored.select(
-        "taxi_id", "trip_seq", F.col("duration_ms").cast("bigint").alias("duration_ms"),
-        F.col("prediction").alias("predicted_ms"),
-        F.abs(F.col("prediction") - F.col("duration_ms")).alias("abs_error_ms"),
-        F.abs(F.lit(mean) - F.col("duration_ms")).alias("baseline_error_ms"))
+        "taxi_id", "trip_seq", F.col("duration_ms").cast("bigint").alias("duration_ms"), "predicted_ms",
+        F.abs(F.col("predicted_ms") - F.col("duration_ms")).alias("abs_error_ms"),
+        F.abs(F.lit(float(median)) - F.col("duration_ms")).alias("baseline_error_ms"))
 
 
 def _segment_context(segments: DataFrame, bucket_ms: int = 600_000) -> DataFrame:
