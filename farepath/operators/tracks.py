@@ -70,17 +70,15 @@ def track_states(segments: DataFrame,
     """
     v = valid_segments(segments, min_lat, max_lon, max_duration_ms) if validate else segments
     v = v.select(*SEGMENT_COLUMNS)
+    # Only the segment columns, the chunk and the control event cross the
+    # shuffle; both scans of the chunked track then read the same exchange.
+    # Measures and labels are recomputed from the segment columns afterwards.
     tr = transition()
     dist = haversine_km("start_lat", "start_lon", "end_lat", "end_lon")
-    v = (v.withColumn("transition", tr)
-         .withColumn("distance_km", dist)
-         .withColumn("speed_kmh", speed_kmh(F.col("distance_km"), F.col("start_ms"), F.col("end_ms"))))
-    voids = ((F.col("transition") == RIDE) & ~F.isnan("speed_kmh")
-             & (F.col("speed_kmh") > F.lit(float(max_speed_kmh))))
-    is_pickup = F.col("transition") == PICKUP
-    v = (v.withColumn("voids_trip", voids)
-         .withColumn("_ctrl", F.when(is_pickup, F.lit(True))
-                     .when((F.col("transition") == DROPOFF) | voids, F.lit(False))))
+    speed = speed_kmh(dist, F.col("start_ms"), F.col("end_ms"))
+    voids = (tr == RIDE) & ~F.isnan(speed) & (speed > F.lit(float(max_speed_kmh)))
+    is_pickup = tr == PICKUP
+    v = v.withColumn("_ctrl", F.when(is_pickup, F.lit(True)).when((tr == DROPOFF) | voids, F.lit(False)))
     v = _chunk_tracks(v, chunk_rows)
 
     w = Window.partitionBy("taxi_id", "chunk").orderBy(*TRACK_ORDER)
@@ -128,11 +126,11 @@ def track_states(segments: DataFrame,
     out = r.select(
         *SEGMENT_COLUMNS, "chunk",
         (F.col("_pos_before") + F.col("_idx")).cast("bigint").alias("pos"),
-        "transition", "distance_km", "speed_kmh", "voids_trip",
+        tr.alias("transition"), dist.alias("distance_km"), speed.alias("speed_kmh"), voids.alias("voids_trip"),
         open_before.alias("open_before"),
         (F.col("_pickups_before") + F.col("_pickups")).cast("bigint").alias("attempt"),
         (F.col("_new_before") + F.col("_fresh_upto") + lead_bonus).cast("int").alias("trip_seq"),
-        (is_pickup | (open_before & F.col("transition").isin(RIDE, DROPOFF))).alias("in_trip"),
+        (is_pickup | (open_before & tr.isin(RIDE, DROPOFF))).alias("in_trip"),
         F.when(first_in_chunk, F.col("_prev_chunk_end.end_ms")).otherwise(F.col("_prev_end_ms")).alias("prev_end_ms"),
         F.when(first_in_chunk, F.col("_prev_chunk_end.end_lat")).otherwise(F.col("_prev_end_lat")).alias("prev_end_lat"),
         F.when(first_in_chunk, F.col("_prev_chunk_end.end_lon")).otherwise(F.col("_prev_end_lon")).alias("prev_end_lon"),

@@ -5,6 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the session's parallelism.
+
+    A small file with one row group is read by one task, and everything before
+    the first shuffle would then run on one core.  Inputs with enough splits
+    are returned unchanged, so large tables pay no extra shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``data_dir``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
