@@ -67,3 +67,19 @@ def approx_daily_airport_revenue(trips: DataFrame, fraction: float = 0.1, key: t
     return s.groupBy("service_date").agg(
         F.count(F.lit(1)).alias("sampled_trips"), (F.sum("fare") / f).alias("revenue"),
         (F.sqrt((F.lit(1.0) - f) * F.sum(F.col("fare") * F.col("fare"))) / f).alias("std_error"))
+
+
+# Reference SQL (DuckDB dialect): cells holding at least 1% of valid pickups, counted exactly.
+TOP_PICKUP_CELLS_SQL = """
+WITH v AS (
+  SELECT coalesce(end_lat, 0.0) AS lat, coalesce(end_lon, 0.0) AS lon FROM gps_segments
+  WHERE NOT coalesce(start_occupied, false) AND coalesce(end_occupied, false)
+    AND coalesce(start_lat, 0.0) > 30 AND NOT isnan(coalesce(start_lat, 0.0))
+    AND coalesce(end_lat, 0.0) > 30 AND NOT isnan(coalesce(end_lat, 0.0))
+    AND coalesce(start_lon, 0.0) < -100 AND NOT isnan(coalesce(start_lon, 0.0))
+    AND coalesce(end_lon, 0.0) < -100 AND NOT isnan(coalesce(end_lon, 0.0))
+    AND coalesce(end_ms, 0) - coalesce(start_ms, 0) < 3600000),
+c AS (SELECT CAST(floor(lat * 100.0) AS BIGINT) AS lat_cell, CAST(floor(lon * 100.0) AS BIGINT) AS lon_cell,
+             count(*) AS pickups FROM v GROUP BY ALL)
+SELECT * FROM c WHERE pickups >= 0.01 * (SELECT count(*) FROM v)
+"""

@@ -200,3 +200,57 @@ def taxi_utilization(segments: DataFrame, tz: str = DEFAULTS.tz) -> DataFrame:
             .agg(F.sum(dur).alias("active_ms"),
                  F.sum(F.when(F.col("start_occupied"), dur).otherwise(F.lit(0).cast("bigint"))).alias("occupied_ms"))
             .withColumn("utilization", F.col("occupied_ms").cast("double") / F.col("active_ms").cast("double")))
+
+
+# Reference SQL (DuckDB dialect) over a ``gps_segments`` view, stating the same results.
+# NaN compares as the largest double in both engines, hence the explicit isnan tests.
+
+_SQL_DEFAULTED = """
+  taxi_id, coalesce(start_ms, 0) AS start_ms, coalesce(start_lat, 0.0) AS start_lat,
+  coalesce(start_lon, 0.0) AS start_lon, coalesce(start_occupied, false) AS start_occupied,
+  coalesce(end_ms, 0) AS end_ms, coalesce(end_lat, 0.0) AS end_lat, coalesce(end_lon, 0.0) AS end_lon,
+  coalesce(end_occupied, false) AS end_occupied"""
+
+_SQL_OCCUPIED = "(coalesce(start_occupied, false) OR coalesce(end_occupied, false))"
+_SQL_BOUNDS = """(coalesce(start_lat, 0.0) > 30 AND NOT isnan(coalesce(start_lat, 0.0))
+  AND coalesce(end_lat, 0.0) > 30 AND NOT isnan(coalesce(end_lat, 0.0))
+  AND coalesce(start_lon, 0.0) < -100 AND NOT isnan(coalesce(start_lon, 0.0))
+  AND coalesce(end_lon, 0.0) < -100 AND NOT isnan(coalesce(end_lon, 0.0)))"""
+_SQL_DURATION = "(coalesce(end_ms, 0) - coalesce(start_ms, 0) < 3600000)"
+
+FILTER_OCCUPIED_SQL = f"SELECT * FROM gps_segments WHERE {_SQL_OCCUPIED}"
+FILTER_BOUNDS_SQL = f"SELECT * FROM gps_segments WHERE {_SQL_BOUNDS}"
+FILTER_DURATION_SQL = f"SELECT * FROM gps_segments WHERE {_SQL_DURATION}"
+VALID_SEGMENTS_SQL = (f"SELECT {_SQL_DEFAULTED}, received_at FROM gps_segments "
+                      f"WHERE {_SQL_OCCUPIED} AND {_SQL_BOUNDS} AND {_SQL_DURATION}")
+CLASSIFY_TRANSITIONS_SQL = """
+SELECT taxi_id, start_ms, end_ms, so AS start_occupied, eo AS end_occupied,
+       CASE WHEN NOT so AND eo THEN 'pickup' WHEN so AND eo THEN 'ride'
+            WHEN so AND NOT eo THEN 'dropoff' ELSE 'empty' END AS transition
+FROM (SELECT *, coalesce(start_occupied, false) AS so, coalesce(end_occupied, false) AS eo FROM gps_segments)
+"""
+SEGMENT_DISTANCE_SQL = f"""
+SELECT *, 6371.009 * (2 * atan2(sqrt(a), sqrt(1 - a))) AS distance_km FROM (
+  SELECT *, sin(radians(end_lat - start_lat) / 2) * sin(radians(end_lat - start_lat) / 2)
+          + sin(radians(end_lon - start_lon) / 2) * sin(radians(end_lon - start_lon) / 2)
+          * cos(radians(start_lat)) * cos(radians(end_lat)) AS a
+  FROM (SELECT {_SQL_DEFAULTED} FROM gps_segments))
+"""
+WITH_SEGMENT_DISTANCE_SQL = f"SELECT * EXCLUDE (a) FROM ({SEGMENT_DISTANCE_SQL})"
+_SQL_KEY = "taxi_id, start_ms, start_lat, start_lon, start_occupied, end_ms, end_lat, end_lon, end_occupied"
+DEDUPE_SEGMENTS_SQL = f"SELECT {_SQL_KEY}, min(received_at) AS received_at FROM gps_segments GROUP BY ALL"
+DUPLICATE_SEGMENTS_SQL = f"""
+SELECT {_SQL_KEY}, count(*) AS copies, min(received_at) AS first_received, max(received_at) AS last_received
+FROM gps_segments GROUP BY ALL HAVING count(*) > 1
+"""
+LATE_SEGMENTS_SQL = """
+SELECT taxi_id, start_ms, end_ms, received_at, epoch_ms(received_at) - end_ms AS delay_ms
+FROM gps_segments WHERE end_ms IS NOT NULL AND epoch_ms(received_at) - end_ms > 3600000
+"""
+TAXI_SEGMENT_STATS_SQL = f"""
+SELECT taxi_id, count(*) AS segments, count(*) FILTER (WHERE ok) AS valid,
+       coalesce(sum(distance_km) FILTER (WHERE ok AND start_occupied AND end_occupied), 0.0) AS occupied_km,
+       min(start_ms) FILTER (WHERE ok) AS first_start_ms, max(start_ms) FILTER (WHERE ok) AS last_start_ms
+FROM (SELECT d.*, {_SQL_OCCUPIED} AND {_SQL_BOUNDS} AND {_SQL_DURATION} AS ok FROM ({SEGMENT_DISTANCE_SQL}) d)
+GROUP BY taxi_id
+"""
