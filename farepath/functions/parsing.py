@@ -1,7 +1,7 @@
 """Lenient text-to-number and text-to-instant parsing, as Spark expressions.
 
 Bad input never fails a job: unreadable numbers become 0 / 0.0, unreadable
-times become epoch 0, mirroring the defaults of the original feed parser.
+times become epoch 0.
 """
 
 from __future__ import annotations

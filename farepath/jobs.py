@@ -16,7 +16,8 @@ from farepath.plans import pipeline, storage
 from farepath.session import new_output_dir
 from farepath.sources import segment_lines as seglines
 from farepath.sources import trip_lines as triplines
-from farepath.sources.revenue_lines import daily_revenue_line
+from farepath.sources.revenue_lines import daily_revenue_line, read_daily_revenue
+from farepath.sources.text_files import write_text
 from farepath.tables import read_table
 
 
@@ -143,7 +144,11 @@ def airport_revenue_deduplicated(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def write_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return triplines.with_trip_line(_built_trips(spark, data_dir)).select("taxi_id", "trip_seq", "line")
+    """Trips rendered as trip text, written to a new folder and read back as (taxi_id, trip_seq, line)."""
+    path = new_output_dir(spark, "trip-text")
+    write_text(triplines.with_trip_line(_built_trips(spark, data_dir)), "line", path)
+    back = spark.read.text(path).withColumn("line", F.col("value"))
+    return triplines.read_trips(back, keep=("line",)).select("taxi_id", "trip_seq", "line")
 
 
 def trips_near_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,12 +240,22 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.daily_revenue(_read_trips(spark, data_dir))
 
 
+def _written_airport_revenue(spark: SparkSession, data_dir: str) -> str:
+    path = new_output_dir(spark, "daily-revenue")
+    write_text(daily_revenue_line(revenue.airport_revenue(_read_trips(spark, data_dir))), "line", path)
+    return path
+
+
 def airport_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue.airport_revenue(_read_trips(spark, data_dir))
+    """Second stage over the trip lines table: daily airport revenue written as text, read back."""
+    return read_daily_revenue(spark, _written_airport_revenue(spark, data_dir))
 
 
 def write_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_revenue_line(revenue.airport_revenue(_read_trips(spark, data_dir))).select("service_date", "line")
+    """Daily airport revenue lines written to a new folder, read back with their date."""
+    back = spark.read.text(_written_airport_revenue(spark, data_dir))
+    return back.select(F.to_date(F.substring_index("value", "\t", 1)).alias("service_date"),
+                       F.col("value").alias("line"))
 
 
 def revenue_by_local_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def approx_daily_airport_revenue(trips: DataFrame, fraction: float = 0.1, key: t
         (F.sqrt((F.lit(1.0) - f) * F.sum(F.col("fare") * F.col("fare"))) / f).alias("std_error"))
 
 
-# Reference SQL (DuckDB dialect): cells holding at least 1% of valid pickups, counted exactly.
+# The same result in SQL (DuckDB dialect): cells holding at least 1% of valid pickups, counted exactly.
 TOP_PICKUP_CELLS_SQL = """
 WITH v AS (
   SELECT coalesce(end_lat, 0.0) AS lat, coalesce(end_lon, 0.0) AS lon FROM gps_segments

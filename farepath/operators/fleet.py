@@ -145,18 +145,27 @@ def revenue_by_local_hour(trips: DataFrame, tz: str = DEFAULTS.tz) -> DataFrame:
         F.count(F.lit(1)).alias("trips"), F.sum("fare").alias("revenue"))
 
 
-def idle_time_between_trips(trips: DataFrame) -> DataFrame:
+def idle_time_between_trips(trips: DataFrame, chunk_trips: int = 100_000) -> DataFrame:
     """Per taxi, time from each trip's end to the next trip's start (by trip number).
 
-    Trips are far fewer than segments; the per-taxi window over trips is the
-    only place a taxi's rows meet.
+    A taxi's trips are cut into ranges of ``chunk_trips`` trip numbers; the
+    next trip is looked up inside the range, and for the last trip of a range
+    in the first trip of the next non-empty range (a one-row-per-range table),
+    so even a taxi holding a third of all trips is spread over many tasks.
     """
-    w = Window.partitionBy("taxi_id").orderBy("trip_seq")
-    nxt = trips.select("taxi_id", "trip_seq", "end_ms",
-                       F.lead("trip_seq").over(w).alias("next_trip_seq"),
-                       F.lead("start_ms").over(w).alias("_next_start"))
-    return nxt.filter(F.col("next_trip_seq").isNotNull()).select(
-        "taxi_id", "trip_seq", "next_trip_seq", (F.col("_next_start") - F.col("end_ms")).alias("idle_ms"))
+    t = trips.select("taxi_id", "trip_seq", "start_ms", "end_ms",
+                     F.floor(F.col("trip_seq") / F.lit(chunk_trips)).cast("bigint").alias("_chunk"))
+    w = Window.partitionBy("taxi_id", "_chunk").orderBy("trip_seq")
+    local = t.select("taxi_id", "trip_seq", "end_ms", "_chunk",
+                     F.lead("trip_seq").over(w).alias("_next_seq"), F.lead("start_ms").over(w).alias("_next_start"))
+    heads = t.groupBy("taxi_id", "_chunk").agg(F.min_by(F.struct("trip_seq", "start_ms"), "trip_seq").alias("_head"))
+    wc = Window.partitionBy("taxi_id").orderBy("_chunk")
+    following = heads.select("taxi_id", "_chunk", F.lead("_head").over(wc).alias("_after"))
+    joined = local.join(following, ["taxi_id", "_chunk"])
+    nxt_seq = F.coalesce(F.col("_next_seq"), F.col("_after.trip_seq"))
+    nxt_start = F.coalesce(F.col("_next_start"), F.col("_after.start_ms"))
+    return joined.filter(nxt_seq.isNotNull()).select(
+        "taxi_id", "trip_seq", nxt_seq.alias("next_trip_seq"), (nxt_start - F.col("end_ms")).alias("idle_ms"))
 
 
 def driver_shifts(segments: DataFrame, gap_ms: int = 3_600_000, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:

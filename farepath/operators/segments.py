@@ -202,7 +202,7 @@ def taxi_utilization(segments: DataFrame, tz: str = DEFAULTS.tz) -> DataFrame:
             .withColumn("utilization", F.col("occupied_ms").cast("double") / F.col("active_ms").cast("double")))
 
 
-# Reference SQL (DuckDB dialect) over a ``gps_segments`` view, stating the same results.
+# The same results stated in SQL (DuckDB dialect) over a ``gps_segments`` view.
 # NaN compares as the largest double in both engines, hence the explicit isnan tests.
 
 _SQL_DEFAULTED = """

@@ -1,4 +1,4 @@
-"""Spark results against the reference SQL run by DuckDB over the same tables."""
+"""Spark results against the same results stated in SQL and run by DuckDB over the same tables."""
 
 import math
 import os

@@ -134,3 +134,33 @@ def test_line_numbers_across_splits(spark, workdir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert all(r.value == f"line {r.line_no}" for r in rows) and len(rows) == 20000
+
+
+def test_idle_time_is_the_same_in_chunks(spark, folder):
+    built = tracks.build_trips(read_table(spark, folder, "gps_segments"))
+    whole = sorted(fleet.idle_time_between_trips(built).collect())
+    assert sorted(fleet.idle_time_between_trips(built, chunk_trips=2).collect()) == whole
+    by_taxi = {}
+    for t in built.collect():
+        by_taxi.setdefault(t.taxi_id, []).append(t)
+    expected = []
+    for taxi, ts in by_taxi.items():
+        ts.sort(key=lambda t: t.trip_seq)
+        expected += [(taxi, a.trip_seq, b.trip_seq, b.start_ms - a.end_ms) for a, b in zip(ts, ts[1:])]
+    assert [tuple(r) for r in whole] == sorted(expected)
+
+
+def test_stored_trips_are_pruned_by_date(spark, folder, workdir):
+    from farepath.plans.storage import daily_revenue_range, read_stored_trips, store_trips_by_date
+    built = tracks.build_trips(read_table(spark, folder, "gps_segments"))
+    path = f"{workdir}/by-date"
+    store_trips_by_date(built, path)
+    store_trips_by_date(built, path)
+    assert read_stored_trips(spark, path).count() == built.count()
+    ranged = daily_revenue_range(spark, path, "2026-10-19", "2026-10-25")
+    plan = ranged._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(service_date" in plan
+    full = {r.service_date: r.revenue for r in revenue.airport_revenue(built).collect()}
+    got = {r.service_date: r.revenue for r in ranged.collect()}
+    want = {d: v for d, v in full.items() if "2026-10-19" <= d.isoformat() <= "2026-10-25"}
+    assert set(got) == set(want) and all(math.isclose(got[d], want[d], rel_tol=1e-12) for d in want)
