@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farepath.functions.geo import haversine_km
-from farepath.operators.segments import DROPOFF, PICKUP, RIDE, speed_kmh, transition, valid_segments
+from farepath.operators.segments import DROPOFF, speed_kmh, transition, valid_segments
 from farepath.schemas import DEFAULTS, SEGMENT_COLUMNS, TRACK_ORDER
 
 # Rows per chunk of one taxi's track; one chunk is scanned by one task.
@@ -73,12 +73,14 @@ def track_states(segments: DataFrame,
     # Only the segment columns, the chunk and the control event cross the
     # shuffle; both scans of the chunked track then read the same exchange.
     # Measures and labels are recomputed from the segment columns afterwards.
-    tr = transition()
+    so = F.coalesce(F.col("start_occupied"), F.lit(False))
+    eo = F.coalesce(F.col("end_occupied"), F.lit(False))
+    is_pickup, is_ride, is_dropoff = ~so & eo, so & eo, so & ~eo
     dist = haversine_km("start_lat", "start_lon", "end_lat", "end_lon")
     speed = speed_kmh(dist, F.col("start_ms"), F.col("end_ms"))
-    voids = (tr == RIDE) & ~F.isnan(speed) & (speed > F.lit(float(max_speed_kmh)))
-    is_pickup = tr == PICKUP
-    v = v.withColumn("_ctrl", F.when(is_pickup, F.lit(True)).when((tr == DROPOFF) | voids, F.lit(False)))
+    voids = is_ride & ~F.isnan(speed) & (speed > F.lit(float(max_speed_kmh)))
+    v = v.withColumn("_ctrl", F.when(is_pickup, F.lit(True)).when(is_dropoff, F.lit(False))
+                     .when(voids, F.lit(False)))
     v = _chunk_tracks(v, chunk_rows)
 
     w = Window.partitionBy("taxi_id", "chunk").orderBy(*TRACK_ORDER)
@@ -126,11 +128,12 @@ def track_states(segments: DataFrame,
     out = r.select(
         *SEGMENT_COLUMNS, "chunk",
         (F.col("_pos_before") + F.col("_idx")).cast("bigint").alias("pos"),
-        tr.alias("transition"), dist.alias("distance_km"), speed.alias("speed_kmh"), voids.alias("voids_trip"),
+        transition().alias("transition"), dist.alias("distance_km"), speed.alias("speed_kmh"),
+        voids.alias("voids_trip"),
         open_before.alias("open_before"),
         (F.col("_pickups_before") + F.col("_pickups")).cast("bigint").alias("attempt"),
         (F.col("_new_before") + F.col("_fresh_upto") + lead_bonus).cast("int").alias("trip_seq"),
-        (is_pickup | (open_before & tr.isin(RIDE, DROPOFF))).alias("in_trip"),
+        (is_pickup | (open_before & so)).alias("in_trip"),
         F.when(first_in_chunk, F.col("_prev_chunk_end.end_ms")).otherwise(F.col("_prev_end_ms")).alias("prev_end_ms"),
         F.when(first_in_chunk, F.col("_prev_chunk_end.end_lat")).otherwise(F.col("_prev_end_lat")).alias("prev_end_lat"),
         F.when(first_in_chunk, F.col("_prev_chunk_end.end_lon")).otherwise(F.col("_prev_end_lon")).alias("prev_end_lon"),

@@ -1,11 +1,11 @@
 """Trips, daily airport revenue and airport arrivals kept exact while segments arrive late.
 
 A late segment can create, change, renumber or remove trips of its taxi, so
-trips are maintained per taxi bucket: every micro-batch appends its rows to
-a segment store partitioned by (batch, bucket), then rebuilds the trips of
-the buckets it touched from their whole stored track and overwrites those
-bucket partitions of the trip table (dynamic partition overwrite: upserts and
-deletes in one step).  Per-bucket daily revenue partials are rewritten the
+every micro-batch appends its rows to a segment store partitioned by (batch,
+taxi bucket), rebuilds the trips of the taxis it touched from their whole
+stored track, merges them with the other trips of those buckets and
+overwrites the bucket partitions of the trip table (dynamic partition
+overwrite: upserts and deletes in one step).  Per-bucket daily revenue partials are rewritten the
 same way, and the daily table is their sum.  Every write is keyed by the
 batch id or bucket, so a batch re-run after a restart changes nothing.
 """
@@ -20,6 +20,7 @@ from farepath.operators.revenue import priced_trips
 from farepath.operators.trips import filter_trips_near
 from farepath.operators.tracks import DEFAULT_CHUNK_ROWS, build_trips
 from farepath.schemas import SEGMENT_COLUMNS
+from farepath.session import shared_dir
 from farepath.streaming.ingest import segment_stream
 
 TRIP_COLUMNS = ["taxi_id", "trip_seq", "start_ms", "end_ms", "num_stops", "stops"]
@@ -34,6 +35,8 @@ class LiveTrips:
     """The segment store, trip table and daily revenue partials under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64, chunk_rows: int = DEFAULT_CHUNK_ROWS):
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(shared_dir(spark))
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
@@ -51,28 +54,45 @@ class LiveTrips:
     def daily_path(self) -> str:
         return f"{self.root}/daily_partials"
 
+    def _has_trips(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.trips_path)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(path)
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the batch's segments and rebuild everything of the buckets it touched."""
+        """Store the batch's segments and rebuild the trips of the taxis it touched.
+
+        Only the touched taxis' stored tracks are rebuilt; the other trips of
+        their buckets are carried over.  The merged bucket contents are
+        checkpointed before they overwrite the partitions they were read from.
+        """
         rows = batch.select(*SEGMENT_COLUMNS, "received_at").withColumn("bucket", taxi_bucket(self.buckets))
         rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.segments_path}/batch={batch_id}")
-        touched = [r.bucket for r in self.spark.read.parquet(f"{self.segments_path}/batch={batch_id}")
-                   .select("bucket").distinct().collect()]
+        written = self.spark.read.parquet(f"{self.segments_path}/batch={batch_id}")
+        touched = [r.bucket for r in written.select("bucket").distinct().collect()]
         if not touched:
             return
+        taxis = written.select("taxi_id").distinct()
         stored = self.spark.read.parquet(self.segments_path)
         # Only batches already committed by the stream plus this one are read.
         stored = stored.filter((F.col("batch") <= F.lit(batch_id)) & F.col("bucket").isin(touched))
-        trips = build_trips(stored.drop("batch"), chunk_rows=self.chunk_rows) \
+        stored = stored.join(taxis, "taxi_id", "left_semi")
+        rebuilt = build_trips(stored.drop("batch", "bucket"), chunk_rows=self.chunk_rows) \
             .withColumn("bucket", taxi_bucket(self.buckets))
+        merged = rebuilt
+        if self._has_trips():
+            kept = (self.spark.read.parquet(self.trips_path)
+                    .filter(F.col("bucket").isin(touched) & F.col("taxi_id").isNotNull())
+                    .join(taxis, "taxi_id", "left_anti"))
+            merged = rebuilt.unionByName(kept.select(*rebuilt.columns))
         # A placeholder row per touched bucket makes the overwrite replace buckets
         # whose trips all disappeared; readers skip rows without a taxi.
         marks = self.spark.createDataFrame([(b,) for b in touched], "bucket int")
-        trips = trips.unionByName(marks, allowMissingColumns=True)
-        (trips.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
+        merged = merged.unionByName(marks, allowMissingColumns=True).checkpoint()
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
          .parquet(self.trips_path))
-        fresh = self.spark.read.parquet(self.trips_path).filter(
-            F.col("bucket").isin(touched) & F.col("taxi_id").isNotNull())
-        daily = self._bucket_daily(fresh)
+        daily = self._bucket_daily(merged.filter(F.col("taxi_id").isNotNull()))
         daily = daily.unionByName(marks, allowMissingColumns=True)
         (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
          .parquet(self.daily_path))
