@@ -279,7 +279,7 @@ def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """First stage alone over the segment lines table: trips written as trip text, read back with ``line``."""
     lines = read_table(spark, data_dir, "segment_lines")
-    return pipeline.trips_from_lines(spark, lines, new_output_dir(spark, "trips"))
+    return pipeline.trips_from_lines(spark, lines, new_output_dir(spark, "trips"), new_output_dir(spark, "parsed"))
 
 
 def store_trips_by_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """The two-stage application: segment text files -> trip text files -> daily airport revenue text.
 
-Stage one parses feed lines, drops invalid segments, reconstructs trips and
-writes them to ``<out>/pass1``.  Stage two reads only ``pass1``, keeps the
+Stage one parses every feed line once into ``<out>/parsed`` (Parquet,
+partitioned into well-formed segments and malformed lines, counted in the
+same pass), drops invalid segments, reconstructs trips and writes them to
+``<out>/pass1``.  Stage two reads only ``pass1``, keeps the
 trips passing near the airport, prices them and writes per-day totals to
-``<out>/pass2``.  Either stage can be rerun alone; output folders must not
-exist yet.  Malformed lines are counted in the same scan that builds trips
-(``DataFrame.observe``) and written to ``<out>/malformed``.
+``<out>/pass2``.  Each step reads only what the previous one wrote, so a
+stopped run resumes from the last completed folder; output folders must not
+exist yet.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from farepath.operators.revenue import airport_revenue
 from farepath.operators.tracks import DEFAULT_CHUNK_ROWS, build_trips
-from farepath.schemas import DEFAULTS
+from farepath.schemas import DEFAULTS, SEGMENT_COLUMNS
 from farepath.sources import segment_lines as seglines
 from farepath.sources.revenue_lines import daily_revenue_line, read_daily_revenue
 from farepath.sources.text_files import scan_lines, write_text
@@ -31,37 +33,44 @@ class PipelineResult:
     daily: DataFrame
     trips_path: str
     revenue_path: str
-    malformed_path: str
+    parsed_path: str
     lines: int
     malformed_lines: int
 
+    @property
+    def malformed_path(self) -> str:
+        return f"{self.parsed_path}/kind={seglines.MALFORMED}"
 
-def trips_stage(spark: SparkSession, lines: DataFrame, trips_path: str, malformed_path: str | None = None,
-                tz: str = DEFAULTS.tz, max_speed_kmh: float = DEFAULTS.max_speed_kmh,
-                min_lat: float = DEFAULTS.min_lat, max_lon: float = DEFAULTS.max_lon,
-                max_duration_ms: int = DEFAULTS.max_duration_ms,
-                chunk_rows: int = DEFAULT_CHUNK_ROWS) -> tuple[int, int]:
-    """Parse ``lines`` (a ``value`` column), build trips and write them as trip text to ``trips_path``.
 
-    Returns (lines read, malformed lines).  Malformed lines are written to
-    ``malformed_path`` (Parquet) when it is given.
+def parse_stage(spark: SparkSession, lines: DataFrame, parsed_path: str, tz: str = DEFAULTS.tz) -> tuple[int, int]:
+    """Parse every line once into Parquet at ``parsed_path``, partitioned by ``kind``.
+
+    Returns (lines read, malformed lines), counted during the same write.
     """
     obs = Observation("lines")
-    fields = seglines.split_fields(F.col("value"))
-    counted = lines.observe(obs, F.count(F.lit(1)).alias("lines"),
-                            F.sum(F.when(F.size(fields) < seglines.FIELD_COUNT, 1).otherwise(0)).alias("malformed"))
-    parsed = seglines.parse_segments(counted, tz, keep=())
-    trips = build_trips(parsed, max_speed_kmh, min_lat, max_lon, max_duration_ms, chunk_rows)
-    write_text(with_trip_line(trips), "line", trips_path)
+    parsed = seglines.parse_all(lines, tz, keep=tuple(c for c in ("file_name", "line_no") if c in lines.columns))
+    counted = parsed.observe(obs, F.count(F.lit(1)).alias("lines"),
+                             F.sum(F.when(F.col("kind") == seglines.MALFORMED, 1).otherwise(0)).alias("malformed"))
+    counted.write.mode("errorifexists").partitionBy("kind").parquet(parsed_path)
     metrics = obs.get
-    if malformed_path:
-        keep = [c for c in ("file_name", "line_no") if c in lines.columns]
-        bad = lines.withColumn("_f", fields).filter(F.size("_f") < seglines.FIELD_COUNT)
-        bad.select(*keep, "value", F.lit(seglines.TOO_FEW_FIELDS).alias("reason")) \
-            .write.mode("errorifexists").parquet(malformed_path)
     return int(metrics.get("lines") or 0), int(metrics.get("malformed") or 0)
 
 
+def parsed_segments(spark: SparkSession, parsed_path: str) -> DataFrame:
+    """The well-formed segments of a parsed feed (only that partition is read)."""
+    return (spark.read.parquet(parsed_path).filter(F.col("kind") == seglines.SEGMENT)
+            .select(*SEGMENT_COLUMNS))
+
+
+def trips_stage(spark: SparkSession, segments: DataFrame, trips_path: str,
+                max_speed_kmh: float = DEFAULTS.max_speed_kmh, min_lat: float = DEFAULTS.min_lat,
+                max_lon: float = DEFAULTS.max_lon, max_duration_ms: int = DEFAULTS.max_duration_ms,
+                chunk_rows: int = DEFAULT_CHUNK_ROWS) -> None:
+    """Build trips from typed segments and write them as trip text to ``trips_path``."""
+    trips = build_trips(segments, max_speed_kmh, min_lat, max_lon, max_duration_ms, chunk_rows)
+    write_text(with_trip_line(trips), "line", trips_path)
+
+
 def revenue_stage(spark: SparkSession, trips_path: str, revenue_path: str,
                   center_lat: float = DEFAULTS.center_lat, center_lon: float = DEFAULTS.center_lon,
                   radius_km: float = DEFAULTS.radius_km, base_fare: float = DEFAULTS.base_fare,
@@ -85,24 +94,25 @@ def run_pipeline(spark: SparkSession, input_path: str, out_root: str, tz: str =
                  per_km: float = DEFAULTS.per_km, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> PipelineResult:
     """Raw segment text files under ``input_path`` to ``<out_root>/pass1`` and ``<out_root>/pass2``."""
     root = out_root.rstrip("/")
-    trips_path, revenue_path, malformed_path = f"{root}/pass1", f"{root}/pass2", f"{root}/malformed"
-    lines = scan_lines(spark, input_path)
-    n_lines, n_bad = trips_stage(spark, lines, trips_path, malformed_path, tz, max_speed_kmh, min_lat, max_lon,
-                                 max_duration_ms, chunk_rows)
+    trips_path, revenue_path, parsed_path = f"{root}/pass1", f"{root}/pass2", f"{root}/parsed"
+    n_lines, n_bad = parse_stage(spark, scan_lines(spark, input_path), parsed_path, tz)
+    trips_stage(spark, parsed_segments(spark, parsed_path), trips_path, max_speed_kmh, min_lat, max_lon,
+                max_duration_ms, chunk_rows)
     daily = revenue_stage(spark, trips_path, revenue_path, center_lat, center_lon, radius_km, base_fare,
                           per_km, tz)
-    return PipelineResult(daily, trips_path, revenue_path, malformed_path, n_lines, n_bad)
+    return PipelineResult(daily, trips_path, revenue_path, parsed_path, n_lines, n_bad)
 
 
-def trips_from_lines(spark: SparkSession, lines: DataFrame, trips_path: str, tz: str = DEFAULTS.tz,
-                     chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def trips_from_lines(spark: SparkSession, lines: DataFrame, trips_path: str, parsed_path: str,
+                     tz: str = DEFAULTS.tz, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """The first stage alone: write trip text for ``lines`` and return the trips with their ``line``.
 
-    The returned rows are read back from the written folder, so they are
-    exactly what a later revenue stage will see.
+    Lines are parsed once into ``parsed_path`` (malformed ones land in its
+    ``kind=malformed`` partition).  The returned rows are read back from the
+    written trip folder, so they are exactly what a later revenue stage sees.
     """
-    malformed_path = trips_path.rstrip("/") + "-malformed"
-    trips_stage(spark, lines, trips_path, malformed_path, tz, chunk_rows=chunk_rows)
+    parse_stage(spark, lines, parsed_path, tz)
+    trips_stage(spark, parsed_segments(spark, parsed_path), trips_path, chunk_rows=chunk_rows)
     written = spark.read.option("recursiveFileLookup", "true").text(trips_path)
     return read_trips(written.withColumn("line", F.col("value")), keep=("line",)).select(
         "taxi_id", "trip_seq", "start_ms", "end_ms", "num_stops", "stops", "line")

@@ -70,3 +70,35 @@ def normalize_timestamps(lines: DataFrame, tz: str = DEFAULTS.tz) -> DataFrame:
     return f.select("file_name", "line_no",
                     local_text_to_epoch_ms(_field(1), tz).alias("start_ms"),
                     local_text_to_epoch_ms(_field(5), tz).alias("end_ms"))
+
+
+SEGMENT, MALFORMED = "segment", "malformed"
+
+
+def parse_all(lines: DataFrame, tz: str = DEFAULTS.tz, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+    """Every line once: typed segment columns for well-formed lines, the raw value and reason for the rest.
+
+    ``kind`` is 'segment' or 'malformed'; writing the result partitioned by
+    ``kind`` parses a feed exactly once for both the trip job and the report.
+    """
+    f = _with_fields(lines)
+    ok = F.size("_f") >= FIELD_COUNT
+
+    def typed(c: Column) -> Column:
+        return F.when(ok, c)
+
+    return f.select(
+        *keep,
+        F.when(ok, F.lit(SEGMENT)).otherwise(F.lit(MALFORMED)).alias("kind"),
+        typed(lenient_int(_field(0))).alias("taxi_id"),
+        typed(local_text_to_epoch_ms(_field(1), tz)).alias("start_ms"),
+        typed(lenient_double(_field(2))).alias("start_lat"),
+        typed(lenient_double(_field(3))).alias("start_lon"),
+        typed(occupied_flag(_field(4))).alias("start_occupied"),
+        typed(local_text_to_epoch_ms(_field(5), tz)).alias("end_ms"),
+        typed(lenient_double(_field(6))).alias("end_lat"),
+        typed(lenient_double(_field(7))).alias("end_lon"),
+        typed(occupied_flag(_field(8))).alias("end_occupied"),
+        F.when(~ok, F.col("value")).alias("value"),
+        F.when(~ok, F.lit(TOO_FEW_FIELDS)).alias("reason"),
+    )

@@ -164,3 +164,21 @@ def test_stored_trips_are_pruned_by_date(spark, folder, workdir):
     got = {r.service_date: r.revenue for r in ranged.collect()}
     want = {d: v for d, v in full.items() if "2026-10-19" <= d.isoformat() <= "2026-10-25"}
     assert set(got) == set(want) and all(math.isclose(got[d], want[d], rel_tol=1e-12) for d in want)
+
+
+def test_pipeline_parses_once_and_reports_malformed(spark, folder, workdir):
+    from _pipeline_helpers import write_feed
+    from farepath.plans.pipeline import run_pipeline
+    lines = read_table(spark, folder, "segment_lines")
+    feed = write_feed(lines, f"{workdir}/feed")
+    result = run_pipeline(spark, feed, f"{workdir}/out")
+    assert result.lines == lines.count()
+    assert result.malformed_lines == malformed_lines(lines).count()
+    bad = spark.read.parquet(result.malformed_path)
+    assert bad.count() == result.malformed_lines
+    direct = revenue.airport_revenue(tracks.build_trips(parse_segments(lines, keep=())))
+    want = {r.service_date: r.revenue for r in direct.collect()}
+    got = {r.service_date: r.revenue for r in result.daily.collect()}
+    assert set(got) == set(want) and all(math.isclose(got[d], want[d], rel_tol=1e-9) for d in want)
+    with pytest.raises(Exception):
+        run_pipeline(spark, feed, f"{workdir}/out")
