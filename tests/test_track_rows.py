@@ -4,6 +4,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from farepath.operators import fleet, tracks
 from farepath.tables import read_table
@@ -91,3 +92,18 @@ def test_bridged_trips(data):
     assert set(got) == set(want)
     for k in want:
         assert got[k][0] == want[k][0] and math.isclose(got[k][1], want[k][1], rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_hot_taxi_is_spread_over_chunks(spark):
+    # Made-up track: taxi 0 reports 3,000 short segments, taxi 5 reports 10.
+    rows = [(0 if i < 3000 else 5, i * 60_000, 37.6, -122.4, i % 3 != 0, i * 60_000 + 30_000, 37.601, -122.4,
+             i % 3 != 1) for i in range(3010)]
+    df = spark.createDataFrame(rows, "taxi_id int, start_ms bigint, start_lat double, start_lon double, "
+                                     "start_occupied boolean, end_ms bigint, end_lat double, end_lon double, "
+                                     "end_occupied boolean")
+    st = tracks.track_states(df, chunk_rows=100)
+    chunks = {r.taxi_id: r.n for r in st.groupBy("taxi_id").agg(F.countDistinct("chunk").alias("n")).collect()}
+    assert chunks[0] >= 20 and chunks[5] == 1
+    whole = sorted(tracks.build_trips(df).collect())
+    assert sorted(tracks.build_trips(df, chunk_rows=100).collect()) == whole
+    assert len(whole) == len(model.build_trips([dict(zip(df.columns, r)) for r in rows]))
