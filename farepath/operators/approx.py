@@ -13,7 +13,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farepath.functions.geo import grid_cell
@@ -45,8 +45,8 @@ def approx_top_pickup_cells(segments: DataFrame, share: float = 0.01) -> DataFra
     v = valid_segments(segments).filter(transition() == PICKUP)
     cells = v.groupBy(grid_cell(F.col("end_lat")).alias("lat_cell"), grid_cell(F.col("end_lon")).alias("lon_cell")) \
         .agg(F.count(F.lit(1)).alias("pickups"))
-    total = cells.withColumn("_n", F.sum("pickups").over(Window.partitionBy()))
-    return total.filter(F.col("pickups") >= F.col("_n") * F.lit(share)).select("lat_cell", "lon_cell", "pickups")
+    n = cells.agg(F.sum("pickups")).first()[0] or 0
+    return cells.filter(F.col("pickups") >= F.lit(float(n) * share))
 
 
 def sample_trips(trips: DataFrame, fraction: float, key: tuple[str, ...], seed: int = 17) -> DataFrame:

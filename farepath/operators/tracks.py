@@ -48,7 +48,8 @@ def _chunk_tracks(valid: DataFrame, chunk_rows: int) -> DataFrame:
                / F.col("_n").cast("double")).cast("bigint"))
     stats = stats.select("taxi_id", "_t0", width.alias("_w"))
     return (valid.join(stats, "taxi_id")
-            .withColumn("chunk", F.floor((F.col("start_ms") - F.col("_t0")) / F.col("_w")).cast("bigint"))
+            .withColumn("chunk", F.coalesce(F.floor((F.col("start_ms") - F.col("_t0")) / F.col("_w")).cast("bigint"),
+                                            F.lit(0).cast("bigint")))
             .drop("_t0", "_w"))
 
 
@@ -178,12 +179,13 @@ def _attempt_rows(states: DataFrame) -> DataFrame:
 def completed_attempt_rows(states: DataFrame) -> DataFrame:
     """Rows of attempts that a dropoff completes, partitioned by (taxi_id, attempt).
 
-    Completion is known once the dropoff row is seen, so incomplete attempts
-    are dropped by a semi-join before any stop list is collected.
+    A window over each attempt (inside the same exchange; its buffer spills to
+    disk) marks the attempts that hold a dropoff, and the others are dropped
+    before any stop list is collected.
     """
     rows = _attempt_rows(states)
-    done = rows.filter(F.col("transition") == DROPOFF).select("taxi_id", "attempt")
-    return rows.join(done, ["taxi_id", "attempt"], "left_semi")
+    done = F.max(F.when(F.col("transition") == DROPOFF, 1).otherwise(0)).over(Window.partitionBy("taxi_id", "attempt"))
+    return rows.withColumn("_done", done).filter(F.col("_done") == 1).drop("_done")
 
 
 def fold_trips(completed_rows: DataFrame) -> DataFrame:
@@ -224,7 +226,7 @@ def attempt_outcomes(segments: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS)
         F.max("trip_seq").alias("trip_seq"),
         F.bool_or(F.col("transition") == DROPOFF).alias("_done"),
         F.bool_or(F.col("voids_trip")).alias("_void"))
-    last = states.groupBy("taxi_id").agg(F.max("attempt").alias("_last"))
+    last = per_attempt.groupBy("taxi_id").agg(F.max("attempt").alias("_last"))
     outcome = (F.when(F.col("_done"), F.lit("completed")).when(F.col("_void"), F.lit("voided"))
                .when(F.col("attempt") < F.col("_last"), F.lit("replaced")).otherwise(F.lit("unfinished")))
     return (per_attempt.join(last, "taxi_id")
