@@ -106,6 +106,7 @@ def test_imputation_accuracy_on_known_flags(spark, folder):
 
 
 def test_outliers_flag_sign_flips(spark):
+    # A made-up two-segment track whose second fix has its longitude sign flipped.
     rows = [(1, 0, 37.7, -122.4, True, 60000, 37.701, -122.4, True),
             (1, 60000, 37.701, -122.4, True, 120000, 37.702, 122.4, True)]
     df = spark.createDataFrame(rows, "taxi_id int, start_ms bigint, start_lat double, start_lon double, "

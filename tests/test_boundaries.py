@@ -62,6 +62,7 @@ def test_local_times_ignore_session_zone(spark):
 
 
 def seg(spark, rows):
+    # Rows are made up for the tests: positions and times only probe the thresholds.
     return spark.createDataFrame(rows, "taxi_id int, start_ms bigint, start_lat double, start_lon double, "
                                        "start_occupied boolean, end_ms bigint, end_lat double, end_lon double, "
                                        "end_occupied boolean")

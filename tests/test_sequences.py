@@ -12,6 +12,7 @@ FLAGS = {"pickup": (False, True), "ride": (True, True), "fast": (True, True), "d
 
 
 def sequences():
+    # Made-up tracks: one taxi per sequence, evenly spaced fixes along one meridian.
     taxi = 0
     for n in range(1, 8):
         for seq in itertools.product(KINDS, repeat=n):
