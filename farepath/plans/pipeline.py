@@ -16,10 +16,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farepath.operators.revenue import airport_revenue
 from farepath.operators.tracks import DEFAULT_CHUNK_ROWS, build_trips
-from farepath.schemas import DEFAULTS, SEGMENT_COLUMNS
+from farepath.schemas import DEFAULTS, SEGMENT_COLUMNS, SEGMENTS
 from farepath.sources import segment_lines as seglines
 from farepath.sources.revenue_lines import daily_revenue_line, read_daily_revenue
 from farepath.sources.text_files import scan_lines, write_text
@@ -58,7 +59,8 @@ def parse_stage(spark: SparkSession, lines: DataFrame, parsed_path: str, tz: str
 
 def parsed_segments(spark: SparkSession, parsed_path: str) -> DataFrame:
     """The well-formed segments of a parsed feed (only that partition is read)."""
-    return (spark.read.parquet(parsed_path).filter(F.col("kind") == seglines.SEGMENT)
+    schema = T.StructType(SEGMENTS.fields + [T.StructField("kind", T.StringType())])
+    return (spark.read.schema(schema).parquet(parsed_path).filter(F.col("kind") == seglines.SEGMENT)
             .select(*SEGMENT_COLUMNS))
 
 

@@ -75,3 +75,12 @@ def test_row_order_and_partitioning_do_not_matter(lines):
     base = sorted(build_trips(parse_segments(lines)).collect())
     shuffled = lines.repartition(7).orderBy(F.rand(3))
     assert sorted(build_trips(parse_segments(shuffled)).collect()) == base
+
+
+def test_empty_feed_folder_gives_no_rows(spark, workdir):
+    import os
+    from farepath.plans.pipeline import run_pipeline
+    os.makedirs(f"{workdir}/in")
+    open(f"{workdir}/in/empty.csv", "w").close()
+    result = run_pipeline(spark, f"{workdir}/in", f"{workdir}/out")
+    assert result.daily.count() == 0 and result.lines == 0 and result.malformed_lines == 0
