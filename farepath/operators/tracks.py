@@ -31,26 +31,39 @@ DEFAULT_CHUNK_ROWS = 2_000_000
 _UNBOUNDED = Window.unboundedPreceding
 
 
-def _chunk_tracks(valid: DataFrame, chunk_rows: int) -> DataFrame:
-    """Add ``chunk``: a start-time bucket of the taxi's track holding about ``chunk_rows`` rows.
+# Start-time buckets of the row-count histogram that places chunk boundaries.
+CHUNK_BUCKET_MS = 86_400_000
+# Multiplier that keeps (group, part) chunk numbers ordered within one BIGINT.
+_PART_SPAN = 1 << 31
 
-    The bucket width is the taxi's start-time span scaled by chunk_rows / rows,
-    so ordinary taxis have a single chunk and a hot taxi gets many.  Buckets
-    are contiguous in start time, so the track order is (chunk, row order).
-    The per-taxi statistics table has one row per taxi; adaptive execution
+
+def _chunk_tracks(valid: DataFrame, chunk_rows: int, bucket_ms: int = CHUNK_BUCKET_MS) -> DataFrame:
+    """Add ``chunk``: a contiguous piece of the taxi's track holding about ``chunk_rows`` rows.
+
+    Rows are counted per (taxi, day of start); a running sum over each taxi's
+    days (a small table) groups consecutive days into chunks of about
+    ``chunk_rows`` rows, and a day holding more rows than that is cut into
+    equal time slices, so bursts are split too.  Chunk numbers grow with start
+    time, so the track order is (chunk, row order).  Ordinary taxis get a
+    single chunk.  The histogram has one row per taxi-day; adaptive execution
     broadcasts it when its measured size is small and shuffles otherwise.
     """
-    stats = valid.groupBy("taxi_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("start_ms").alias("_t0"), F.max("start_ms").alias("_t1"))
-    width = F.greatest(
-        F.lit(1).cast("bigint"),
-        F.ceil((F.col("_t1") - F.col("_t0") + 1).cast("double") * F.lit(float(chunk_rows))
-               / F.col("_n").cast("double")).cast("bigint"))
-    stats = stats.select("taxi_id", "_t0", width.alias("_w"))
-    return (valid.join(stats, "taxi_id")
-            .withColumn("chunk", F.coalesce(F.floor((F.col("start_ms") - F.col("_t0")) / F.col("_w")).cast("bigint"),
-                                            F.lit(0).cast("bigint")))
-            .drop("_t0", "_w"))
+    bucket = F.floor(F.col("start_ms") / F.lit(bucket_ms)).cast("bigint")
+    hist = valid.groupBy("taxi_id", bucket.alias("_b")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("start_ms").alias("_lo"), F.max("start_ms").alias("_hi"))
+    before = F.coalesce(F.sum("_n").over(
+        Window.partitionBy("taxi_id").orderBy("_b").rowsBetween(_UNBOUNDED, -1)), F.lit(0))
+    parts = F.when(F.col("_n") > F.lit(chunk_rows), F.ceil(F.col("_n") / F.lit(float(chunk_rows)))).otherwise(F.lit(1))
+    hist = (hist.withColumn("_group", F.floor(before / F.lit(float(chunk_rows))).cast("bigint"))
+            .withColumn("_parts", parts.cast("bigint"))
+            .withColumn("_w", F.greatest(F.lit(1).cast("bigint"),
+                                         F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.col("_parts")).cast("bigint")))
+            .select("taxi_id", "_b", "_group", "_parts", "_lo", "_w"))
+    part = F.when(F.col("_parts") > 1, F.floor((F.col("start_ms") - F.col("_lo")) / F.col("_w"))).otherwise(F.lit(0))
+    chunk = F.col("_group") * F.lit(_PART_SPAN) + part.cast("bigint")
+    return (valid.withColumn("_b", bucket).join(hist, ["taxi_id", "_b"])
+            .withColumn("chunk", F.coalesce(chunk, F.lit(0).cast("bigint")))
+            .drop("_b", "_group", "_parts", "_lo", "_w"))
 
 
 def track_states(segments: DataFrame,
