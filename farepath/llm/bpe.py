@@ -18,19 +18,24 @@ import json
 import re
 import unicodedata
 from array import array
-from collections.abc import Iterable, Iterator
-from functools import cached_property, lru_cache
+from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from farepath.llm.frames import add_columns
 
-#: Words whose ids a worker keeps at most; past it the store starts afresh.
-KEPT_WORDS = 1_000_000
+#: Words whose ids a worker keeps at most; later ones are encoded again in each batch.
+KEPT_WORDS = 600_000
+#: Texts whose ids are put together at a time.
+TEXTS = 500
+#: Opens the names of special tokens among the words; no word holds these two characters.
+MARK = "\n\x1c"
 
 
 def _of(kind: str) -> str:
@@ -41,6 +46,7 @@ def _of(kind: str) -> str:
 # Splits Latin text as the vocabulary's own splitter does. Other text goes through the library's splitter.
 _PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_of('L')}]+|[{_of('N')}]|[^\\s{_of('L')}{_of('N')}]+")
 _NOT_LATIN = re.compile("[^\x00-\x1b\x20-\u012f\u0131-\u017f]")
+_NOT_LATIN_RE2 = r"[^\x00-\x1b\x20-\x{12f}\x{131}-\x{17f}]"
 
 
 @lru_cache
@@ -61,48 +67,63 @@ class WordEncoder:
         self.splits = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.known: dict[str, bytes] = {}
 
-    @cached_property
-    def tokens(self) -> dict[int, str]:
-        """Each id's spelling."""
-        return {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
-
     def piece_ids(self, pieces: list[bytes]) -> list[bytes]:
         """The ids of each piece, as little-endian 32-bit integers."""
         spell, encode = dict(enumerate(_byte_characters())), self.tokenizer.model.tokenize
         return [array("I", [t.id for t in encode(p.decode("latin-1").translate(spell))]).tobytes() for p in pieces]
 
     def _words(self, text: str) -> list[str]:
-        """The text between white space, or between the splitter's cuts where the text is not Latin."""
-        if _NOT_LATIN.search(text):
-            normal = self.tokenizer.normalizer.normalize_str(text)
-            return [normal[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
-        return text.lower().split()
-
-    def _learn(self, words: set[str]) -> None:
-        """Stores the ids of new words."""
-        parts = {w: [w.encode()] if _NOT_LATIN.search(w) else [p.encode() for p in _PIECES.findall(w)] for w in words}
-        pieces = list({p for own in parts.values() for p in own})
+        """The words of a text that may hold special tokens or more than Latin characters."""
+        words = []
+        for n, part in enumerate(self.splits.split(text) if self.splits else [text]):
+            if n % 2:
+                words.append(MARK + part)
+            elif _NOT_LATIN.search(part):
+                normal = self.tokenizer.normalizer.normalize_str(part)
+                words += [normal[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+            else:
+                words += part.lower().split()
+        return words
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each of the distinct words, new ones among them kept for later batches."""
+        new = [w for w in words if w not in self.known]
+        parts = [[] if w.startswith(MARK) else [w.encode()] if _NOT_LATIN.search(w) else [p.encode() for p in _PIECES.findall(w)] for w in new]
+        pieces = list({p for own in parts for p in own})
         ids = dict(zip(pieces, self.piece_ids(pieces), strict=True))
-        self.known.update((w, b"".join([ids[p] for p in own])) for w, own in parts.items())
-
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers; null has none."""
-        split: list[list[str | bytes]] = []
-        for text in texts:
-            words: list[str | bytes] = []
-            if text and self.splits and "<" in text:
-                for n, part in enumerate(self.splits.split(text)):
-                    words += [np.uint32(self.special[part]).tobytes()] if n % 2 else self._words(part)
-            elif text:
-                words = self._words(text)
-            split.append(words)
-        met = {w for words in split for w in words}
-        if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        self.known.update((w, w) for w in met if isinstance(w, bytes))
-        self._learn({w for w in met if w not in self.known})
-        known = self.known
-        return [b"".join([known[w] for w in words]) for words in split]
+        made = {w: b"".join([ids[p] for p in own]) for w, own in zip(new, parts, strict=True)}
+        made |= {w: np.uint32(self.special[w[2:]]).tobytes() for w in new if w.startswith(MARK)}
+        self.known.update(islice(made.items(), max(0, KEPT_WORDS - len(self.known))))
+        return [made[w] if w in made else self.known[w] for w in words]
+
+    def _encode_lists(self, texts: pa.ListArray) -> list[pa.ListArray]:
+        """The ids of texts given as lists of words."""
+        coded = texts.flatten().dictionary_encode()
+        found = self._encode_words(coded.dictionary.to_pylist())
+        ids, sizes = np.frombuffer(b"".join(found), np.int32), np.fromiter(map(len, found), np.int32, len(found)) // 4
+        starts = np.cumsum(sizes) - sizes
+        number, ends = coded.indices.to_numpy(), texts.offsets.to_numpy() - texts.offsets[0].as_py()
+        out = []
+        for at in range(0, len(texts), TEXTS):
+            rows = ends[at : at + TEXTS + 1]
+            own = number[rows[0] : rows[-1]]
+            n = sizes[own]
+            before = np.append(0, np.cumsum(n))
+            place = np.repeat(starts[own] - before[:-1], n) + np.arange(before[-1])
+            out.append(pa.ListArray.from_arrays(pa.array(before[rows - rows[0]].astype(np.int32)), pa.array(ids[place])))
+        return out
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; null has none."""
+        texts = pc.fill_null(texts.cast(pa.string()), "")
+        odd = pc.or_(pc.match_substring_regex(texts, _NOT_LATIN_RE2), pc.match_substring(texts, "<|"))
+        plain = pc.utf8_split_whitespace(pc.utf8_lower(texts.filter(pc.invert(odd))))
+        others = pa.array(map(self._words, texts.filter(odd).to_pylist()), pa.list_(pa.string()))
+        made = pa.concat_arrays([*self._encode_lists(plain), *self._encode_lists(others), pa.array([], pa.list_(pa.int32()))])
+        if not len(others):
+            return made
+        order = np.argsort(odd.to_numpy(zero_copy_only=False), kind="stable")
+        return made.take(pa.array(np.argsort(order)))
 
 
 class PairIndexEncoder(WordEncoder):
@@ -141,13 +162,16 @@ class PairIndexEncoder(WordEncoder):
         ranks = self._ranks(symbols, np.arange(n), after)
         order = np.argsort(ranks, kind="stable")
         active, starts = np.unique(ranks[order], return_index=True)
-        index = {r: [p] for r, p in zip(active.tolist(), np.split(order, starts[1:]), strict=True) if r >= 0}
+        index = {r: p for r, p in zip(active.tolist(), np.split(order, starts[1:]), strict=True) if r >= 0}
+        added: dict[int, list[int]] = {}  # positions of pairs that merges have made
         waiting = list(index)
         heapq.heapify(waiting)
         while waiting:
             rank = heapq.heappop(waiting)
             a, b = self.left[rank], self.right[rank]
-            at = np.unique(np.hstack(index.pop(rank)))
+            at = index.pop(rank, None)  # in ascending order
+            if (later := added.pop(rank, None)) is not None:
+                at = np.unique(later if at is None else np.append(at, later))
             following = after[at]
             still = (symbols[at] == a) & (symbols[following] == b)
             at, following = at[still], following[still]
@@ -168,10 +192,12 @@ class PairIndexEncoder(WordEncoder):
             ranks = self._ranks(symbols, touched, after)
             for r, p in zip(ranks.tolist(), touched.tolist(), strict=True):
                 if r >= 0:
-                    if r not in index:
-                        index[r] = []
-                        heapq.heappush(waiting, r)
-                    index[r].append(p)
+                    if r in added:
+                        added[r].append(p)
+                    else:
+                        added[r] = [p]
+                        if r not in index:
+                            heapq.heappush(waiting, r)
         alive = symbols[:n] >= 0
         ids = symbols[:n][alive].astype("<u4").tobytes()
         cuts = [0, *(np.cumsum(alive)[ends - 1] * 4).tolist()]
@@ -193,10 +219,8 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``docs`` with ``ids array<int>``, the token ids of each whole text; null and empty texts have none."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def ids(batch: pa.RecordBatch) -> Iterator[pa.Array]:
-        found = encoder(PairIndexEncoder, shared.value).encode(batch.column("text").to_pylist())
-        offsets = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
-        yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
+    def ids(batch: pa.RecordBatch) -> list[pa.Array]:
+        return [encoder(PairIndexEncoder, shared.value).encode(batch.column("text"))]
 
     return add_columns(docs, ids, "ids array<int>")
 
@@ -206,14 +230,16 @@ def decode_ids(tokens: DataFrame, vocabulary: str) -> DataFrame:
 
     Ids outside the vocabulary are left out; null ids give an empty text.
     """
-    shared = tokens.sparkSession.sparkContext.broadcast(vocabulary)
+    content = json.loads(vocabulary)
+    spelled = content["model"]["vocab"] | {t["content"]: t["id"] for t in content["added_tokens"]}
+    shared = tokens.sparkSession.sparkContext.broadcast({i: t for t, i in spelled.items()})
 
-    def decoded(batch: pa.RecordBatch) -> Iterator[pa.Array]:
-        spelled = encoder(PairIndexEncoder, shared.value).tokens
+    def decoded(batch: pa.RecordBatch) -> list[pa.Array]:
+        spelling = shared.value
         texts = []
         for ids in batch.column("ids"):
             own = ids.values.to_numpy(zero_copy_only=False).tolist() if ids.is_valid else []
-            texts.append(" ".join([spelled[i] for i in own if i in spelled]))
-        yield pa.array(texts, pa.string())
+            texts.append(" ".join([spelling[i] for i in own if i in spelling]))
+        return [pa.array(texts, pa.string())]
 
     return add_columns(tokens, decoded, "decoded string")

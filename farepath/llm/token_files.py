@@ -39,8 +39,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int, block
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(WordEncoder, shared.value)
-        width = 2 if max(end_id, *own.tokens) < 1 << 16 else 4
-        last = np.uint32(end_id).tobytes()
+        width = 2 if max(end_id, own.tokenizer.get_vocab_size()) < 1 << 16 else 4
         names: list[int | None] = []
         texts: list[np.ndarray] = []
         size = number = 0
@@ -56,9 +55,11 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int, block
         schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("n_ids", pa.int64()), ("n_unnamed", pa.int32()), ("first_doc", pa.int64()),
                             ("docs", pa.binary()), ("ends", pa.binary()), ("width", pa.int32()), ("ids", pa.binary())])
         for batch in batches:
-            for name, ids in zip(batch.column(0).to_pylist(), own.encode(batch.column(1).to_pylist()), strict=True):
+            found = own.encode(batch.column(1))
+            ids, cuts = found.values.to_numpy().astype(f"<u{width}"), found.offsets.to_numpy().tolist()
+            for name, a, b in zip(batch.column(0).to_pylist(), cuts, cuts[1:], strict=False):
                 names.append(name)
-                texts.append(np.frombuffer(ids + last, "<u4").astype(f"<u{width}"))
+                texts.append(np.append(ids[a:b], ids.dtype.type(end_id)))
                 size += len(texts[-1])
                 if size >= block_ids:
                     yield block()

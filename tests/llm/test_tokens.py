@@ -2,6 +2,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -29,7 +30,7 @@ def vocabulary():
 def test_words_split_and_merge_as_in_the_library(library, vocabulary):
     texts = [f"x{chr(c)}Yz 1{chr(c)}2 {chr(c)}'s" for c in range(0x2100)]
     for kind in (WordEncoder, PairIndexEncoder):
-        got = [np.frombuffer(x, np.uint32).tolist() for x in kind(vocabulary).encode(texts)]
+        got = kind(vocabulary).encode(pa.array(texts)).to_pylist()
         assert got == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
 
 
@@ -38,7 +39,7 @@ def test_words_split_and_merge_as_in_the_library(library, vocabulary):
 def test_any_text_encodes_as_in_the_library(texts):
     made = _encoders()
     for e in made[1:]:
-        assert [np.frombuffer(x, np.uint32).tolist() for x in e.encode(texts)] == [made[0].encode(t, add_special_tokens=False).ids for t in texts]
+        assert e.encode(pa.array(texts, pa.string())).to_pylist() == [made[0].encode(t, add_special_tokens=False).ids for t in texts]
 
 
 def _encoders(made=[]):
