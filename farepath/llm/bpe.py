@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 from farepath.llm.frames import add_columns
 
 #: Words whose ids a worker keeps at most; later ones are encoded again in each batch.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 200_000
 #: Texts whose ids are put together at a time.
 TEXTS = 500
 #: Opens the names of special tokens among the words; no word holds these two characters.
@@ -62,7 +62,6 @@ class WordEncoder:
 
     def __init__(self, content: str):
         self.tokenizer = Tokenizer.from_str(content)
-        self.model = json.loads(content)["model"]
         self.special = {t["content"]: t["id"] for t in json.loads(content)["added_tokens"]}
         self.splits = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.known: dict[str, bytes] = {}
@@ -131,10 +130,11 @@ class PairIndexEncoder(WordEncoder):
 
     def __init__(self, content: str):
         super().__init__(content)
-        vocab, end = self.model["vocab"], self.model["end_of_word_suffix"]
+        model = json.loads(content)["model"]
+        vocab, end = model["vocab"], model["end_of_word_suffix"]
         self.inner = np.array([vocab[c] for c in _byte_characters()], np.int64)
         self.last = np.array([vocab[c + end] for c in _byte_characters()], np.int64)
-        merges = [(vocab[a], vocab[b], vocab[a + b]) for a, b in self.model["merges"]]
+        merges = [(vocab[a], vocab[b], vocab[a + b]) for a, b in model["merges"]]
         self.left, self.right, self.made = np.array(merges, np.int64).T
         self.size = len(vocab) + 1
         keys = self.left * self.size + self.right

@@ -11,6 +11,10 @@ from pyspark.sql import types as T
 from farepath.session import new_output_dir
 
 
+#: Rows that Python works on at a time; Spark's own batches can hold several times as many long texts.
+ROWS = 2_500
+
+
 def utf8(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """The texts of an Arrow column as UTF-8 bytes, null as empty."""
     return [t or b"" for t in column.cast(pa.large_binary()).to_pylist()]
@@ -27,8 +31,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of at most ROWS rows."""
+    for at in range(0, len(batch), ROWS):
+        yield batch.slice(at, ROWS)
+
+
 def add_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], Iterable], fields: str) -> DataFrame:
-    """``df`` with the columns that ``compute`` returns for each Arrow batch.
+    """``df`` with the columns that ``compute`` returns for each part of an Arrow batch.
 
     ``fields`` is a DDL string naming them; columns of the same names are replaced.
     """
@@ -38,7 +48,7 @@ def add_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], Iterable], fi
     schema = T.StructType(kept + new.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             columns = [batch.column(batch.schema.get_field_index(n)) for n in names]
             yield pa.RecordBatch.from_arrays([*columns, *compute(batch)], names=schema.names)
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from farepath.llm import elias_fano
 from farepath.llm.bpe import WordEncoder, encoder
+from farepath.llm.frames import slices
 
 #: Ids after which a block ends.
 BLOCK_IDS = 1 << 20
@@ -54,7 +55,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int, block
 
         schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("n_ids", pa.int64()), ("n_unnamed", pa.int32()), ("first_doc", pa.int64()),
                             ("docs", pa.binary()), ("ends", pa.binary()), ("width", pa.int32()), ("ids", pa.binary())])
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             found = own.encode(batch.column(1))
             ids, cuts = found.values.to_numpy().astype(f"<u{width}"), found.offsets.to_numpy().tolist()
             for name, a, b in zip(batch.column(0).to_pylist(), cuts, cuts[1:], strict=False):
