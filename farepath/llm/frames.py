@@ -6,11 +6,14 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farepath.session import new_output_dir
 
 
+#: Rows of two or three numbers that may be sent to every executor.
+BROADCAST_ROWS = 1_000_000
 #: Rows that Python works on at a time; Spark's own batches can hold several times as many long texts.
 ROWS = 2_500
 
@@ -31,6 +34,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hinted(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df``, written and marked for broadcasting where it has at most ``rows`` rows; joined by a shuffle otherwise."""
+    df = written(df, "keys")
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The batch in parts of at most ROWS rows."""
     for at in range(0, len(batch), ROWS):

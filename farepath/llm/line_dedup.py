@@ -108,6 +108,28 @@ def _suspects(docs: DataFrame, bits: int) -> DataFrame:
     return docs.select("_row", "text").mapInArrow(find, "_row string, _line int, _key binary, _first boolean")
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a string "doc_id:hash of the text"; equal rows have equal keys."""
+    return docs.withColumn("_row", F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.xxhash64("text").cast("string")))
+
+
+def without_lines(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs`` without the lines listed in ``gone`` (_row, _line), with ``n_lines`` (before) and ``n_dropped``."""
+    def rebuild(batch: pa.RecordBatch) -> list[pa.Array]:
+        texts, sizes, dropped = [], [], []
+        for text, lines in zip(utf8(batch.column("text")), batch.column("_gone").to_pylist(), strict=True):
+            own, out = text.split(b"\n"), set(lines or ())
+            texts.append(b"\n".join([x for i, x in enumerate(own) if i not in out]) if out else text)
+            sizes.append(len(own))
+            dropped.append(len(out))
+        return [pa.array(texts, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int64()), pa.array(dropped, pa.int64())]
+
+    by_row = gone.groupBy("_row").agg(F.collect_set("_line").alias("_gone"))
+    order = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    result = add_columns(with_row_key(docs).join(by_row, "_row", "left"), rebuild, "text string, n_lines bigint, n_dropped bigint")
+    return result.select(*order, "n_lines", "n_dropped")
+
+
 def drop_repeated_lines(docs: DataFrame, min_docs: int = 2, min_chars: int = 1, keep_first: bool = True,
                         filter_bits: int = FILTER_BITS) -> DataFrame:
     """``docs`` without the lines whose key occurs in at least ``min_docs`` documents.
@@ -121,7 +143,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 2, min_chars: int = 1,
     The filters take at most 2**filter_bits bits each. A corpus that fills them
     is still counted exactly; more of its lines are then shuffled.
     """
-    keyed = docs.withColumn("_row", F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.xxhash64("text").cast("string")))
+    keyed = with_row_key(docs)
     lines = written(_suspects(keyed, filter_bits), "suspect-lines")
     counted = lines.filter(F.char_length(F.col("_key").cast("string")) >= min_chars).groupBy("_key")
     place = F.struct(F.substring_index("_row", ":", 1).try_cast("bigint").alias("doc"), "_row", "_line")
@@ -129,17 +151,4 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 2, min_chars: int = 1,
     gone = lines.join(repeated, "_key")
     if keep_first:
         gone = gone.filter((F.col("_row") != F.col("_kept._row")) | (F.col("_line") != F.col("_kept._line")))
-    gone = gone.groupBy("_row").agg(F.collect_set("_line").alias("_gone"))
-
-    def rebuild(batch: pa.RecordBatch) -> list[pa.Array]:
-        texts, sizes, dropped = [], [], []
-        for text, gone in zip(utf8(batch.column("text")), batch.column("_gone").to_pylist(), strict=True):
-            own, out = text.split(b"\n"), set(gone or ())
-            texts.append(b"\n".join([x for i, x in enumerate(own) if i not in out]) if out else text)
-            sizes.append(len(own))
-            dropped.append(len(out))
-        return [pa.array(texts, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int64()), pa.array(dropped, pa.int64())]
-
-    order = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    result = add_columns(keyed.join(gone, "_row", "left"), rebuild, "text string, n_lines bigint, n_dropped bigint")
-    return result.select(*order, "n_lines", "n_dropped")
+    return without_lines(docs, gone)
