@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from farepath.llm.bpe import decode_ids, encode_texts, read_vocabulary
 from farepath.llm.decontamination import mark_benchmark_text
 from farepath.llm.frames import add_columns
+from farepath.llm.jaccard_join import link_similar
 from farepath.llm.line_dedup import drop_repeated_lines
+from farepath.llm.paragraph_dedup import drop_similar_paragraphs
 from farepath.llm.quality_rules import judge_documents
 from farepath.llm.sharding import assign_shards
 from farepath.llm.token_files import read_tokens, write_tokens
@@ -82,3 +84,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
     judged = judge_documents(read_documents(spark, data_dir).select("doc_id", "text"), labels)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with the group of near copies that each belongs to, named by its lowest doc_id."""
+    return link_similar(read_documents(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without paragraphs that nearly repeat an earlier one: counts and a digest of what stays."""
+    kept = drop_similar_paragraphs(read_documents(spark, data_dir).select("doc_id", "text"))
+    return kept.select("doc_id", "n_paragraphs", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

@@ -8,7 +8,7 @@ and never a line.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +42,7 @@ def _seen_twice(docs: DataFrame, bits: int) -> dict[int, bytes]:
         for batch in batches:
             keys: list[int] = []
             for text in utf8(batch.column(0)):
-                keys.extend(map(xxhash.xxh3_64_intdigest, {line_key(x) for x in text.split(b"\n")}))
+                keys.extend(map(xxhash.xxh3_64_intdigest, {line_key(x) for x in split_lines(text)}))
             found.append(np.array(keys, np.uint64))
         positions, counts = np.unique(_positions(np.concatenate(found), bits), return_counts=True)
         segments = positions >> SEGMENT_BITS
@@ -89,7 +89,7 @@ def _suspects(docs: DataFrame, bits: int) -> DataFrame:
         for batch in batches:
             keys, rows, numbers = [], [], []
             for row, text in enumerate(utf8(batch.column(1))):
-                own = [line_key(x) for x in text.split(b"\n")]
+                own = [line_key(x) for x in split_lines(text)]
                 keys += own
                 rows += [row] * len(own)
                 numbers += range(len(own))
@@ -103,9 +103,9 @@ def _suspects(docs: DataFrame, bits: int) -> DataFrame:
             own_rows = pa.array([rows[i] for i in at], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(own_rows), pa.array([numbers[i] for i in at], pa.int32()), pa.array([keys[i] for i in at], pa.binary()), pa.array(first, pa.bool_())],
-                names=["_row", "_line", "_key", "_first"])
+                names=["_row", "_part", "_key", "_first"])
 
-    return docs.select("_row", "text").mapInArrow(find, "_row string, _line int, _key binary, _first boolean")
+    return docs.select("_row", "text").mapInArrow(find, "_row string, _part int, _key binary, _first boolean")
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
@@ -113,21 +113,30 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_row", F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.xxhash64("text").cast("string")))
 
 
-def without_lines(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """``docs`` without the lines listed in ``gone`` (_row, _line), with ``n_lines`` (before) and ``n_dropped``."""
+def split_lines(text: bytes) -> list[bytes]:
+    """The lines of a text; an empty text is one empty line."""
+    return text.split(b"\n")
+
+
+def without_parts(docs: DataFrame, gone: DataFrame, split: Callable[[bytes], list[bytes]], glue: bytes, total: str) -> DataFrame:
+    """``docs`` without the parts of texts listed in ``gone`` (_row, _part: its number).
+
+    ``split`` cuts a text and ``glue`` joins what stays. The number of parts
+    before is added as column ``total``, that of the dropped ones as ``n_dropped``.
+    """
     def rebuild(batch: pa.RecordBatch) -> list[pa.Array]:
         texts, sizes, dropped = [], [], []
-        for text, lines in zip(utf8(batch.column("text")), batch.column("_gone").to_pylist(), strict=True):
-            own, out = text.split(b"\n"), set(lines or ())
-            texts.append(b"\n".join([x for i, x in enumerate(own) if i not in out]) if out else text)
+        for text, parts in zip(utf8(batch.column("text")), batch.column("_gone").to_pylist(), strict=True):
+            own, out = split(text), set(parts or ())
+            texts.append(glue.join([x for i, x in enumerate(own) if i not in out]) if out else text)
             sizes.append(len(own))
             dropped.append(len(out))
         return [pa.array(texts, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int64()), pa.array(dropped, pa.int64())]
 
-    by_row = gone.groupBy("_row").agg(F.collect_set("_line").alias("_gone"))
-    order = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    result = add_columns(with_row_key(docs).join(by_row, "_row", "left"), rebuild, "text string, n_lines bigint, n_dropped bigint")
-    return result.select(*order, "n_lines", "n_dropped")
+    by_row = gone.groupBy("_row").agg(F.collect_set("_part").alias("_gone"))
+    order = [c for c in docs.columns if c not in (total, "n_dropped")]
+    result = add_columns(with_row_key(docs).join(by_row, "_row", "left"), rebuild, f"text string, {total} bigint, n_dropped bigint")
+    return result.select(*order, total, "n_dropped")
 
 
 def drop_repeated_lines(docs: DataFrame, min_docs: int = 2, min_chars: int = 1, keep_first: bool = True,
@@ -146,9 +155,9 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 2, min_chars: int = 1,
     keyed = with_row_key(docs)
     lines = written(_suspects(keyed, filter_bits), "suspect-lines")
     counted = lines.filter(F.char_length(F.col("_key").cast("string")) >= min_chars).groupBy("_key")
-    place = F.struct(F.substring_index("_row", ":", 1).try_cast("bigint").alias("doc"), "_row", "_line")
+    place = F.struct(F.substring_index("_row", ":", 1).try_cast("bigint").alias("doc"), "_row", "_part")
     repeated = counted.agg(F.count_if("_first").alias("_docs"), F.min(place).alias("_kept")).filter(F.col("_docs") >= min_docs)
     gone = lines.join(repeated, "_key")
     if keep_first:
-        gone = gone.filter((F.col("_row") != F.col("_kept._row")) | (F.col("_line") != F.col("_kept._line")))
-    return without_lines(docs, gone)
+        gone = gone.filter((F.col("_row") != F.col("_kept._row")) | (F.col("_part") != F.col("_kept._part")))
+    return without_parts(docs, gone, split_lines, b"\n", "n_lines")

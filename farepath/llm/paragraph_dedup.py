@@ -1,5 +1,8 @@
 """Dropping paragraphs that nearly repeat another one.
 
+A paragraph ends at a line feed or at the end of a sentence, so that a passage
+is also found where it was pasted into the middle of other text.
+
 Paragraphs whose MinHash values agree in a whole band meet; the exact Jaccard
 similarity of those that meet decides, and of each connected group the first
 paragraph stays.
@@ -8,6 +11,7 @@ paragraph stays.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,15 +22,22 @@ from pyspark.sql import functions as F
 
 from farepath.llm.frames import hinted, slices, utf8, written
 from farepath.llm.jaccard_join import meeting_sets, similar_groups
-from farepath.llm.line_dedup import with_row_key, without_lines
+from farepath.llm.line_dedup import with_row_key, without_parts
 from farepath.llm.shingles import mixed, shingle_set
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-MIN_WORDS = 20
+MIN_WORDS = 8
 RECALL = 0.995
 #: Unlike paragraphs, of this similarity, should seldom meet.
-UNLIKE, SELDOM = 0.3, 0.1
+UNLIKE, SELDOM = 0.3, 0.2
+
+_ENDS = re.compile(rb"(?<=[.!?])(?=\s)|(?<=\n)")
+
+
+def split_paragraphs(text: bytes) -> list[bytes]:
+    """The paragraphs of a text; joined, they are the text."""
+    return _ENDS.split(text)
 
 
 def tune_bands(similarity: float, recall: float = RECALL) -> tuple[int, int]:
@@ -52,13 +63,12 @@ def drop_similar_paragraphs(docs: DataFrame, percent: int = PERCENT, shingle_wor
                             min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without paragraphs that nearly repeat an earlier one.
 
-    A paragraph is a line of at least ``min_words`` words; shorter ones stay.
-    Two are alike where their sets of ``shingle_words``-word shingles have a
+    Paragraphs of fewer than ``min_words`` words stay. Two are alike where their sets of ``shingle_words``-word shingles have a
     Jaccard similarity of ``percent`` / 100 or more. Of paragraphs connected by
-    likeness, the one with the lowest (doc_id, line number) stays. A pair just
+    likeness, the one with the lowest (doc_id, number in its text) stays. A pair just
     alike enough is found with probability RECALL, closer pairs more surely,
-    and equal sets always. ``text`` becomes what stays; ``n_lines`` (before) and
-    ``n_dropped`` are added or replaced. Null texts become empty ones.
+    and equal sets always. ``text`` becomes what stays; ``n_paragraphs`` (before)
+    and ``n_dropped`` are added or replaced. Null texts become empty ones.
     """
     bands, rows = tune_bands(percent / 100)
 
@@ -66,7 +76,7 @@ def drop_similar_paragraphs(docs: DataFrame, percent: int = PERCENT, shingle_wor
         for batch in (part for whole in batches for part in slices(whole)):
             owners, numbers, names, found = [], [], [], []
             for owner, text in enumerate(utf8(batch.column(1))):
-                for number, line in enumerate(text.split(b"\n")):
+                for number, line in enumerate(split_paragraphs(text)):
                     if len(line.split()) >= min_words:
                         shingles = shingle_set(line, shingle_words)
                         owners.append(owner)
@@ -75,34 +85,34 @@ def drop_similar_paragraphs(docs: DataFrame, percent: int = PERCENT, shingle_wor
                         found.append(band_hashes(shingles, bands, rows).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(owners, pa.int64())), pa.array(numbers, pa.int32()), pa.array(np.array(names, np.uint64).view(np.int64)), pa.array(found, pa.list_(pa.int64()))],
-                names=["_row", "_line", "set", "parts"])
+                names=["_row", "_part", "set", "parts"])
 
     keyed = with_row_key(docs).select("_row", "text")
-    lines = written(keyed.mapInArrow(describe, "_row string, _line int, set bigint, parts array<bigint>"), "paragraphs")
+    lines = written(keyed.mapInArrow(describe, "_row string, _part int, set bigint, parts array<bigint>"), "paragraphs")
     meeting = meeting_sets(lines.groupBy("set").agg(F.first("parts").alias("parts")))
-    wanted = lines.join(hinted(meeting.select("set").distinct()), "set", "left_semi").groupBy("set").agg(F.min(F.struct("_row", "_line")).alias("at"))
+    wanted = lines.join(hinted(meeting.select("set").distinct()), "set", "left_semi").groupBy("set").agg(F.min(F.struct("_row", "_part")).alias("at"))
     groups = similar_groups(meeting, _shingle_table(keyed, wanted, shingle_words), percent)
 
-    grouped = lines.join(groups.withColumnRenamed("node", "set"), "set", "left").select("_row", "_line", F.coalesce("component", "set").alias("group"))
-    place = F.struct(F.substring_index("_row", ":", 1).try_cast("bigint").alias("doc"), "_line", "_row")
+    grouped = lines.join(groups.withColumnRenamed("node", "set"), "set", "left").select("_row", "_part", F.coalesce("component", "set").alias("group"))
+    place = F.struct(F.substring_index("_row", ":", 1).try_cast("bigint").alias("doc"), "_part", "_row")
     first = grouped.groupBy("group").agg(F.min(place).alias("kept"), F.count("*").alias("n")).filter("n > 1")
-    gone = grouped.join(first, "group").filter((F.col("_row") != F.col("kept._row")) | (F.col("_line") != F.col("kept._line")))
-    return without_lines(docs, gone.select("_row", "_line"))
+    gone = grouped.join(first, "group").filter((F.col("_row") != F.col("kept._row")) | (F.col("_part") != F.col("kept._part")))
+    return without_parts(docs, gone.select("_row", "_part"), split_paragraphs, b"", "n_paragraphs")
 
 
 def _shingle_table(keyed: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """The shingles of the sets in ``wanted`` (set, at: row and line of a paragraph that has it)."""
+    """The shingles of the sets in ``wanted`` (set, at: row and number of a paragraph that has it)."""
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
             names, found = [], []
             for text, own in zip(utf8(batch.column(0)), batch.column(1).to_pylist(), strict=True):
-                lines = text.split(b"\n")
+                lines = split_paragraphs(text)
                 for line in own:
                     names.append(line["set"])
-                    found.append(shingle_set(lines[line["_line"]], size).view(np.int64))
+                    found.append(shingle_set(lines[line["_part"]], size).view(np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(found, pa.list_(pa.int64()))], names=["set", "shingles"])
 
-    places = wanted.select("at._row", F.struct("at._line", "set").alias("line")).groupBy("_row").agg(F.collect_list("line").alias("lines"))
+    places = wanted.select("at._row", F.struct("at._part", "set").alias("line")).groupBy("_row").agg(F.collect_list("line").alias("lines"))
     texts = keyed.join(hinted(places), "_row").select("text", "lines")
     # Rows that are equal in id and text give the same sets again.
     return written(texts.mapInArrow(shingles, "set bigint, shingles array<bigint>").dropDuplicates(["set"]), "shingle-sets")

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -11,9 +12,13 @@ def shingles(line):
     return frozenset(tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4)))
 
 
-def expected(rows, percent=80, least=20):
-    """Lines of each document that stay, from all pairs of paragraphs."""
-    lines = sorted((i, n, x) for i, t in rows for n, x in enumerate((t or "").split("\n")) if len(x.encode().split()) >= least)
+def split(text):
+    return re.split(r"(?<=[.!?])(?=[ \t\n\v\f\r])|(?<=\n)", text or "")
+
+
+def expected(rows, percent=80, least=8):
+    """Paragraphs of each document that stay, from all pairs of paragraphs."""
+    lines = sorted((i, n, x) for i, t in rows for n, x in enumerate(split(t)) if len(x.encode().split()) >= least)
     sets = [shingles(x) for *_, x in lines]
     group = list(range(len(lines)))
     inverted = {}
@@ -25,7 +30,7 @@ def expected(rows, percent=80, least=20):
         for x in s:
             inverted.setdefault(x, []).append(k)
     gone = {lines[k][:2] for k, g in enumerate(group) if g != k}
-    return {i: "\n".join(x for n, x in enumerate((t or "").split("\n")) if (i, n) not in gone) for i, t in rows}
+    return {i: "".join(x for n, x in enumerate(split(t)) if (i, n) not in gone) for i, t in rows}
 
 
 def test_equals_all_pairs(make_docs, sample_docs):
@@ -45,11 +50,17 @@ def test_equals_all_pairs(make_docs, sample_docs):
 def test_odd_rows(make_docs):
     long = " ".join(f"w{i}" for i in range(30))
     rows = [(1, None), (2, ""), (3, "short\nshort"), (4, f"{long}\n{long.upper()}"), (5, f"x\n{long}"), (6, "a " * 40_000), (None, long)]
-    got = {r.doc_id: (r.n_lines, r.n_dropped, r.text) for r in drop_similar_paragraphs(make_docs(rows)).collect()}
-    assert got == {1: (1, 0, ""), 2: (1, 0, ""), 3: (2, 0, "short\nshort"), 4: (2, 2, ""), 5: (2, 1, "x"), 6: (1, 0, "a " * 40_000), None: (1, 0, long)}
+    got = {r.doc_id: (r.n_paragraphs, r.n_dropped, r.text) for r in drop_similar_paragraphs(make_docs(rows)).collect()}
+    assert got == {1: (1, 0, ""), 2: (1, 0, ""), 3: (2, 0, "short\nshort"), 4: (2, 2, ""), 5: (2, 1, "x\n"), 6: (1, 0, "a " * 40_000), None: (1, 0, long)}
     assert drop_similar_paragraphs(make_docs([])).collect() == []
 
 
+def test_a_passage_inside_a_line_is_dropped(make_docs):
+    passage = "It was the best of times for the made up passage. It ran on for more than eight words here."
+    got = {r.doc_id: r.text for r in drop_similar_paragraphs(make_docs([(1, f"One. {passage} End."), (2, f"Two other words. {passage} And so on")])).collect()}
+    assert got == {1: f"One. {passage} End.", 2: "Two other words. And so on"}
+
+
 def test_bands_reach_their_recall():
     rng = np.random.default_rng(1)
     bands, rows = tune_bands(0.8)
