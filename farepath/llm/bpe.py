@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 from farepath.llm.frames import add_columns
 
 #: Words whose ids a worker keeps at most; later ones are encoded again in each batch.
-KEPT_WORDS = 200_000
+KEPT_WORDS = 100_000
 #: Texts whose ids are put together at a time.
 TEXTS = 500
 #: Opens the names of special tokens among the words; no word holds these two characters.
@@ -62,7 +62,7 @@ class WordEncoder:
 
     def __init__(self, content: str):
         self.tokenizer = Tokenizer.from_str(content)
-        self.special = {t["content"]: t["id"] for t in json.loads(content)["added_tokens"]}
+        self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.splits = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.known: dict[str, bytes] = {}
 

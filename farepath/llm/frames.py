@@ -15,7 +15,7 @@ from farepath.session import new_output_dir
 #: Rows of two or three numbers that may be sent to every executor.
 BROADCAST_ROWS = 1_000_000
 #: Rows that Python works on at a time; Spark's own batches can hold several times as many long texts.
-ROWS = 2_500
+ROWS = 1_000
 
 
 def utf8(column: pa.Array | pa.ChunkedArray) -> list[bytes]:

@@ -1,12 +1,11 @@
 """Joining documents with near-equal sets of word shingles, exactly.
 
-Similar sets are first put into groups through members that they resemble. A
-matrix of shingles and groups then bounds how much of a set any member of a
-group can share; only groups that reach the threshold are opened and compared
-member by member.
-
-Which sets and groups meet at all follows from cutting each set into more parts
-than two similar sets can differ in: such sets agree in at least one whole part.
+Each set is cut into more parts than two similar sets can differ in, so similar
+sets agree in whole parts, the more the closer they are. The parts are the
+tokens of the join: similar sets are first put into groups through members that
+they resemble, and a matrix holds the union of each group's tokens. How many
+tokens of a set a group can offer bounds the similarity to all of its members;
+only groups that offer enough are opened and compared member by member.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from farepath.llm.components import connected_components
@@ -38,6 +38,25 @@ def _class_bounds() -> np.ndarray:
     return np.array(bounds)
 
 
+def _schemes(size: int, percent: int) -> list[tuple[int, int, int]]:
+    """The ways in which a set of ``size`` is cut: (size class, parts, spare parts)."""
+    bounds, found = _class_bounds(), []
+    own = int(np.searchsorted(bounds, size, "right")) - 1
+    # A smaller partner may lie in the class below and is then cut by that class's number of parts.
+    for number in (own, own - 1) if own > 0 and percent * size < 100 * bounds[own] else (own,):
+        differing = (100 - percent) * (int(bounds[number + 1]) - 1) // percent
+        if size and differing:
+            spare = min(3, differing // 10)
+            found.append((number, differing + 1 + spare, spare))
+    return found
+
+
+def shared_parts(size: int, percent: int) -> int:
+    """How many parts a set of ``size`` has at least in common with any set that is as similar as ``percent``."""
+    most = (100 - percent) * size // percent
+    return max(1, min((parts - spare - most for _, parts, spare in _schemes(size, percent)), default=1))
+
+
 def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the parts of a set, of which two sets as similar as ``percent`` share at least one.
 
@@ -46,22 +65,15 @@ def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     the same in both. Parts without shingles say little, so a few spare parts
     are cut, and empty ones count only where a set has more than those.
     """
-    size, bounds = len(shingles), _class_bounds()
-    own = int(np.searchsorted(bounds, size, "right")) - 1
     found = [np.empty(0, np.uint64)]
-    # A smaller partner may lie in the class below and is then cut by that class's number of parts.
-    for number in (own, own - 1) if own > 0 and percent * size < 100 * bounds[own] else (own,):
-        differing = (100 - percent) * (int(bounds[number + 1]) - 1) // percent
-        if size and differing:
-            spare = min(3, differing // 10)
-            parts = differing + 1 + spare
-            place = (shingles % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(place, kind="stable")
-            filled, starts = np.unique(place[order], return_index=True)
-            sums = np.zeros(parts, np.uint64)
-            sums[filled] = np.add.reduceat(mixed(shingles[order]), starts)
-            signatures = mixed(sums + np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(number << 40))
-            found.append(signatures if parts - len(filled) > spare else signatures[filled])
+    for number, parts, spare in _schemes(len(shingles), percent):
+        place = (shingles % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(place, kind="stable")
+        filled, starts = np.unique(place[order], return_index=True)
+        sums = np.zeros(parts, np.uint64)
+        sums[filled] = np.add.reduceat(mixed(shingles[order]), starts)
+        signatures = mixed(sums + np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(number << 40))
+        found.append(signatures if parts - len(filled) > spare else signatures[filled])
     return np.concatenate(found)
 
 
@@ -73,15 +85,16 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.filter(100 * F.col("_both") >= percent * (F.size("_a") + F.size("_b") - F.col("_both"))).select("a", "b")
 
 
-def _shingle_table(docs: DataFrame, keys: DataFrame, size: int) -> DataFrame:
-    """The shingles of the sets listed in ``keys`` (set, _text: hash of a text that has the set)."""
+def _shingle_table(docs: DataFrame, keys: DataFrame, size: int, percent: int) -> DataFrame:
+    """The shingles, and the parts ``needed`` in common with a similar set, of the sets listed in ``keys`` (set, _text: hash of a text that has the set)."""
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
             found = [shingle_set(t, size).view(np.int64) for t in utf8(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["set", "shingles"])
+            needed = pa.array([shared_parts(len(x), percent) for x in found], pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64())), needed], names=["set", "shingles", "needed"])
 
     texts = docs.select("text", F.xxhash64("text").alias("_text")).join(hinted(keys), "_text").groupBy("set").agg(F.first("text").alias("text"))
-    return written(texts.mapInArrow(shingles, "set bigint, shingles array<bigint>"), "shingle-sets")
+    return written(texts.mapInArrow(shingles, "set bigint, shingles array<bigint>, needed int"), "shingle-sets")
 
 
 def link_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -107,7 +120,7 @@ def link_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int = S
 
     meeting = meeting_sets(described.filter("set IS NOT NULL").groupBy("set").agg(F.first("parts").alias("parts")))
     keys = described.join(hinted(meeting.select("set").distinct()), "set", "left_semi").groupBy("set").agg(F.min("_text").alias("_text"))
-    groups = similar_groups(meeting, _shingle_table(docs, keys, shingle_words), percent)
+    groups = similar_groups(meeting, _shingle_table(docs, keys, shingle_words, percent), percent)
 
     named = described.join(groups.withColumnRenamed("node", "set"), "set", "left").select("doc_id", "_text", "n_shingles", F.coalesce("component", "set").alias("_group"))
     lowest = named.filter("_group IS NOT NULL").groupBy("_group").agg(F.min("doc_id").alias("_lowest"))
@@ -117,12 +130,17 @@ def link_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int = S
 def meeting_sets(sets: DataFrame) -> DataFrame:
     """Sets that share one of their ``parts`` with another set (part, set), and the ``first`` of each part, a partner for the rest."""
     members = sets.select("set", F.explode("parts").alias("part"))
-    ends = members.groupBy("part").agg(F.min("set").alias("first"), F.max("set").alias("last")).filter("first <> last")
-    return written(members.join(ends.select("part", "first"), "part"), "shared-parts")
+    same = W.partitionBy("part")
+    ends = members.withColumns({"first": F.min("set").over(same), "last": F.max("set").over(same)})
+    return written(ends.filter("first <> last").drop("last"), "shared-parts")
 
 
 def similar_groups(meeting: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
-    """Sets connected by similarity (node, component), given which sets meet and their shingles (set, shingles)."""
+    """Sets connected by similarity (node, component), given which sets meet.
+
+    ``tokens`` has the shingles of each such set and ``needed``, how many
+    parts it has at least in common with a similar set (set, shingles, needed).
+    """
     first = meeting.filter("first <> set").select(F.col("first").alias("a"), F.col("set").alias("b")).distinct()
     links = written(_similar(first, tokens, percent), "links")
     groups = connected_components(links)
@@ -135,15 +153,12 @@ def _open_groups(meeting: DataFrame, tokens: DataFrame, groups: DataFrame, perce
     grouped = meeting.join(groups.withColumnRenamed("node", "set"), "set", "left").select("part", "set", F.coalesce("component", "set").alias("group"))
     mixed_parts = grouped.groupBy("part").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high").select("part")
     grouped = written(grouped.join(mixed_parts, "part"), "unsettled-parts")
-    # A set is held against the groups, not the members, that it shares parts with.
-    held = grouped.select("part", F.col("set").alias("a"), F.col("group").alias("own"))
-    others = grouped.select("part", F.col("group")).distinct()
-    against = held.join(others, "part").filter("own <> group").select("a", "group").distinct()
-    matrix = (grouped.select("set", "group").distinct().join(tokens, "set")
-              .select("group", F.explode("shingles").alias("shingle")).distinct())
-    asked = against.join(tokens.withColumnRenamed("set", "a"), "a").select("a", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    bound = asked.join(matrix, ["group", "shingle"]).groupBy("a", "group").agg(F.count("*").alias("shared"), F.first("size").alias("size"))
-    opened = bound.filter(100 * F.col("shared") >= percent * F.col("size")).select("a", "group")
-    candidates = (held.select("part", "a").join(grouped.select("part", F.col("set").alias("b"), "group"), "part")
-                  .join(opened, ["a", "group"]).filter("a < b").select("a", "b").distinct())
+    matrix = grouped.select("part", "group").distinct()
+    offered = (grouped.select("part", F.col("set").alias("a"), F.col("group").alias("own")).join(matrix, "part").filter("own <> group")
+               .groupBy("a", "group").agg(F.count("*").alias("offered")))
+    sizes = tokens.select("set", F.size("shingles").alias("size"), "needed")
+    opened = offered.join(sizes.withColumnRenamed("set", "a"), "a").filter("offered >= needed").select("a", "group", F.col("size").alias("asked"))
+    members = grouped.select(F.col("set").alias("b"), "group").distinct().join(sizes.select(F.col("set").alias("b"), "size"), "b")
+    near = (100 * F.col("size") >= percent * F.col("asked")) & (100 * F.col("asked") >= percent * F.col("size"))
+    candidates = opened.join(members, "group").filter(near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     return written(_similar(candidates, tokens, percent), "links")

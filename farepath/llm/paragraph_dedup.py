@@ -115,4 +115,4 @@ def _shingle_table(keyed: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     places = wanted.select("at._row", F.struct("at._part", "set").alias("line")).groupBy("_row").agg(F.collect_list("line").alias("lines"))
     texts = keyed.join(hinted(places), "_row").select("text", "lines")
     # Rows that are equal in id and text give the same sets again.
-    return written(texts.mapInArrow(shingles, "set bigint, shingles array<bigint>").dropDuplicates(["set"]), "shingle-sets")
+    return written(texts.mapInArrow(shingles, "set bigint, shingles array<bigint>").dropDuplicates(["set"]).withColumn("needed", F.lit(1)), "shingle-sets")
