@@ -15,6 +15,7 @@ from farepath.llm.bpe import decode_ids, encode_texts, read_vocabulary
 from farepath.llm.decontamination import mark_benchmark_text
 from farepath.llm.frames import add_columns
 from farepath.llm.jaccard_join import link_similar
+from farepath.llm.licence_scan import known_licences, with_licence
 from farepath.llm.line_dedup import drop_repeated_lines
 from farepath.llm.paragraph_dedup import drop_similar_paragraphs
 from farepath.llm.quality_rules import judge_documents
@@ -95,3 +96,9 @@ def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without paragraphs that nearly repeat an earlier one: counts and a digest of what stays."""
     kept = drop_similar_paragraphs(read_documents(spark, data_dir).select("doc_id", "text"))
     return kept.select("doc_id", "n_paragraphs", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licence that each document is the text of, if any."""
+    found = with_licence(read_documents(spark, data_dir).select("doc_id", "text"), known_licences(spark))
+    return found.select("doc_id", "licence", "licence_digest")

@@ -10,18 +10,17 @@ the next one is grown.
 from __future__ import annotations
 
 import math
+import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farepath.llm.frames import written
-
 SPACE = r"[\\x20\\x09-\\x0D]"
 WORD = r"[^\\x20\\x09-\\x0D]"
 SYMBOLS = "[#*$%&|<>]"
 
-#: How many labelled rows the list is learned from at most, chosen by a hash of the id.
+#: How many labelled rows the list is learned from at most.
 LEARNING_ROWS = 20_000
 #: How often a rule may err on the rows that it was not grown on.
 PRECISION = 0.95
@@ -175,18 +174,24 @@ def rejected(rules: list[Rule]) -> Column:
     return verdict.otherwise(False)
 
 
+def rules_from_labels(docs: DataFrame, labels: DataFrame, learning_rows: int = LEARNING_ROWS) -> list[Rule]:
+    """Rules learned from at most ``learning_rows`` rows of ``labels``, those with the lowest hashes of their ids."""
+    known = (labels.select(F.col("doc_id").alias("_id"), (F.col("quality") == 0).alias("_bad")).dropna()
+             .orderBy(F.xxhash64("_id"), "_id", "_bad").limit(learning_rows))
+    texts = docs.select("doc_id", "text").join(F.broadcast(known), F.col("doc_id") == F.col("_id"))
+    passed = with_text_statistics(texts).filter(~base_failed())
+    rows = passed.select("_bad", "_id", *(F.expr(v).alias(k) for k, v in FEATURES.items())).collect()
+    rows.sort(key=lambda r: tuple(r))
+    return learn_rules([({k: r[k] for k in FEATURES}, r["_bad"]) for r in random.Random(0).sample(rows, len(rows))])
+
+
 def judge_documents(docs: DataFrame, labels: DataFrame, learning_rows: int = LEARNING_ROWS) -> DataFrame:
-    """Statistics of each document, ``base_failed`` and ``kept`` (false where a fixed or a learned rule rejects).
+    """``docs`` with text statistics, ``base_failed`` and ``kept`` (false where a fixed or a learned rule rejects).
 
     ``labels`` (doc_id, quality: 1 good, 0 bad) covers some documents; rows with
-    a null in either column teach nothing. At most ``learning_rows`` labelled
-    documents that pass the fixed rules are learned from. The text column is
-    dropped; all others stay.
+    a null in either column teach nothing. Without usable labels the fixed rules
+    decide alone.
     """
-    judged = written(with_text_statistics(docs).drop("text").withColumn("base_failed", base_failed()), "text-statistics")
-    known = labels.select(F.col("doc_id").alias("_id"), (F.col("quality") == 0).alias("_bad")).dropna()
-    sample = (judged.filter(~F.col("base_failed")).join(known, F.col("doc_id") == F.col("_id"))
-              .select("_bad", "_id", *(F.expr(v).alias(k) for k, v in FEATURES.items()))
-              .orderBy(F.xxhash64("_id"), "_id", "_bad", *FEATURES).limit(learning_rows))
-    rules = learn_rules([({k: r[k] for k in FEATURES}, r["_bad"]) for r in sample.collect()])
+    rules = rules_from_labels(docs, labels, learning_rows)
+    judged = with_text_statistics(docs).withColumn("base_failed", base_failed())
     return judged.withColumn("kept", ~F.col("base_failed") & ~rejected(rules))
