@@ -20,6 +20,7 @@ from farepath.llm.line_dedup import drop_repeated_lines
 from farepath.llm.paragraph_dedup import drop_similar_paragraphs
 from farepath.llm.quality_rules import judge_documents
 from farepath.llm.sharding import assign_shards
+from farepath.llm.substring_dedup import remove_repeated_strings
 from farepath.llm.token_files import read_tokens, write_tokens
 from farepath.session import new_output_dir
 
@@ -102,3 +103,9 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known licence that each document is the text of, if any."""
     found = with_licence(read_documents(spark, data_dir).select("doc_id", "text"), known_licences(spark))
     return found.select("doc_id", "licence", "licence_digest")
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What 200-byte strings that occur more than once take from each document."""
+    left = remove_repeated_strings(read_documents(spark, data_dir).select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("remaining", 256).alias("kept_sha256"))

@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farepath.llm.frames import written
+
 SPACE = r"[\\x20\\x09-\\x0D]"
 WORD = r"[^\\x20\\x09-\\x0D]"
 SYMBOLS = "[#*$%&|<>]"
@@ -179,7 +181,8 @@ def rules_from_labels(docs: DataFrame, labels: DataFrame, learning_rows: int = L
     known = (labels.select(F.col("doc_id").alias("_id"), (F.col("quality") == 0).alias("_bad")).dropna()
              .orderBy(F.xxhash64("_id"), "_id", "_bad").limit(learning_rows))
     texts = docs.select("doc_id", "text").join(F.broadcast(known), F.col("doc_id") == F.col("_id"))
-    passed = with_text_statistics(texts).filter(~base_failed())
+    # Written first, or the filter would be evaluated on all documents before the join.
+    passed = with_text_statistics(written(texts, "labelled-texts")).filter(~base_failed())
     rows = passed.select("_bad", "_id", *(F.expr(v).alias(k) for k, v in FEATURES.items())).collect()
     rows.sort(key=lambda r: tuple(r))
     return learn_rules([({k: r[k] for k in FEATURES}, r["_bad"]) for r in random.Random(0).sample(rows, len(rows))])
