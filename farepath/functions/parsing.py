@@ -17,10 +17,10 @@ INTEGER_PATTERN = r"^([+-]?[0-9]+)$"
 # sign, surrounded by optional spaces or control characters (group 1).
 DOUBLE_PATTERN = (r"^[\x00-\x20]*([+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
                   r"|[+-]?NaN|[+-]?Infinity)[\x00-\x20]*$")
-# Local wall-clock time y-M-d H:m:s; text after the seconds is ignored.  Part widths
-# are capped so that every rolled-over value stays inside the timestamp range.
-LOCAL_TIME_PATTERN = (r"^([0-9]{1,5})-([0-9]{1,6})-([0-9]{1,7}) "
-                      r"([0-9]{1,8}):([0-9]{1,9}):([0-9]{1,10})")
+# Local wall-clock time y-M-d H:m:s; text after the seconds is ignored.  Leading
+# zeros do not count; the widths of the numbers proper are capped so that every rolled-over value stays inside the timestamp range.
+LOCAL_TIME_PATTERN = (r"^0*([0-9]{1,5})-0*([0-9]{1,6})-0*([0-9]{1,7}) "
+                      r"0*([0-9]{1,8}):0*([0-9]{1,9}):0*([0-9]{1,10})")
 
 
 def _col(c) -> Column:

@@ -73,14 +73,15 @@ def trip_duration_model(trips: DataFrame, max_iter: int = 30, seed: int = 5,
     """Held-out trips with their actual and predicted durations.
 
     Trips with clock errors (non-positive or longer than ``max_duration_ms``)
-    are neither learned from nor scored.  The model fits log duration, which
+    are not learned from; every held-out trip is scored.  The model fits log duration, which
     keeps long trips from dominating the loss.  Columns: taxi_id, trip_seq,
     duration_ms, predicted_ms, abs_error_ms, baseline_error_ms (error of
     predicting the training median).
     """
-    f = trip_features(trips).filter((F.col("duration_ms") > 0) & (F.col("duration_ms") <= F.lit(float(max_duration_ms))))
+    f = trip_features(trips)
+    plausible = (F.col("duration_ms") > 0) & (F.col("duration_ms") <= F.lit(float(max_duration_ms)))
     f = f.withColumn("_log", F.log1p("duration_ms")).withColumn("_test", holdout_flag(("taxi_id", "trip_seq")))
-    train, test = f.filter(~F.col("_test")), f.filter(F.col("_test"))
+    train, test = f.filter(~F.col("_test") & plausible), f.filter(F.col("_test"))
     cols = ["pickup_lat_cell", "pickup_lon_cell", "local_hour", "straight_km"]
     pipe = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="features"),
                             GBTRegressor(featuresCol="features", labelCol="_log", maxIter=max_iter,
@@ -159,10 +160,10 @@ def hourly_pickup_counts(trips: DataFrame, tz: str = DEFAULTS.tz) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("pickups"))
 
 
-def demand_forecast(trips: DataFrame, history_days: int = 28, tz: str = DEFAULTS.tz) -> DataFrame:
+def demand_forecast(trips: DataFrame, history_days: int | None = None, tz: str = DEFAULTS.tz) -> DataFrame:
     """Forecast pickups per cell and local hour for the day after the last trip date.
 
-    The forecast is the mean over the last ``history_days`` days (days without
+    The forecast is the mean over all days, or the last ``history_days`` (days without
     pickups count as zero) of that cell's pickups in that hour.
     """
     counts = hourly_pickup_counts(trips, tz)
@@ -170,7 +171,7 @@ def demand_forecast(trips: DataFrame, history_days: int = 28, tz: str = DEFAULTS
     if last is None:
         return counts.select(F.col("local_date").alias("forecast_date"), "lat_cell", "lon_cell", "local_hour",
                              F.col("pickups").cast("double").alias("expected_pickups"))
-    scoped = counts.filter(F.col("local_date") > F.date_sub(F.lit(last), history_days))
+    scoped = counts if history_days is None else counts.filter(F.col("local_date") > F.date_sub(F.lit(last), history_days))
     days = scoped.agg(F.countDistinct("local_date")).first()[0]
     per = scoped.groupBy("lat_cell", "lon_cell", "local_hour").agg(F.sum("pickups").alias("_sum"))
     return per.select(

@@ -55,8 +55,9 @@ def bounds_test(min_lat: float = DEFAULTS.min_lat, max_lon: float = DEFAULTS.max
 
 
 def duration_test(max_duration_ms: int = DEFAULTS.max_duration_ms) -> Column:
-    """Strictly shorter than ``max_duration_ms``; zero and negative durations pass."""
-    return (_defaulted("end_ms") - _defaulted("start_ms")) < F.lit(max_duration_ms)
+    """Strictly shorter than ``max_duration_ms``; zero and negative durations pass, whatever their size."""
+    start, end = _defaulted("start_ms"), _defaulted("end_ms")
+    return F.coalesce(F.try_subtract(end, start) < F.lit(max_duration_ms), end < start)
 
 
 def filter_occupied(segments: DataFrame) -> DataFrame:

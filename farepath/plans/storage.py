@@ -89,18 +89,21 @@ class RevenueTable:
     def merged_files(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/files")
 
-    def merge_batch(self, lines: DataFrame, version: int, **kwargs) -> None:
-        """Merge the airport revenue of trip ``lines`` as version ``version`` (1-based batch number)."""
-        if self._complete(version):
+    def merge_batch(self, lines: DataFrame, **kwargs) -> None:
+        """Merge the airport revenue of trip ``lines`` of files (``_source``) that no version holds yet."""
+        version = self.latest_version() + 1
+        if version > 1:
+            merged = self.merged_files().filter(F.col("version") < version)
+            lines = lines.join(merged.select(F.col("file").alias("_source")), "_source", "left_anti")
+        if lines.isEmpty():
             return
         batch = airport_revenue(read_trips(lines, keep=()), with_counts=True, **kwargs)
         prior = self.spark.read.parquet(f"{self.path}/v={version - 1}") if version > 1 else None
         merged = batch if prior is None else (
             prior.unionByName(batch).groupBy("service_date")
             .agg(F.sum("revenue").alias("revenue"), F.sum("trips").cast("bigint").alias("trips")))
-        if "_source" in lines.columns:
-            (lines.select(F.col("_source").alias("file")).distinct().withColumn("version", F.lit(version))
-             .write.mode("overwrite").parquet(f"{self.path}/files/v={version}"))
+        (lines.select(F.col("_source").alias("file")).distinct().withColumn("version", F.lit(version))
+         .write.mode("overwrite").parquet(f"{self.path}/files/v={version}"))
         merged.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/v={version}")
 
 
@@ -109,7 +112,7 @@ def incremental_daily_revenue(spark: SparkSession, source_dir: str, table_path:
     """Merge trip text files arriving under ``source_dir`` into the revenue table, one file per batch.
 
     A file stream picks up each new file once (oldest first); the stream's
-    checkpoint and the table's versions make restarts exact.  Runs until the
+    checkpoint and the names of merged files make restarts exact, also with a new checkpoint.  Runs until the
     files present have been merged and returns the table.
     """
     table = RevenueTable(spark, table_path)
@@ -118,7 +121,7 @@ def incremental_daily_revenue(spark: SparkSession, source_dir: str, table_path:
               .withColumn("_source", F.col("_metadata.file_path")))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge_batch(batch, batch_id + 1, **kwargs)
+        table.merge_batch(batch, **kwargs)
 
     q = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
          .trigger(availableNow=True).start())
