@@ -1,11 +1,14 @@
 """Joining documents with near-equal sets of word shingles, exactly.
 
 Each set is cut into more parts than two similar sets can differ in, so similar
-sets agree in whole parts, the more the closer they are. The parts are the
-tokens of the join: similar sets are first put into groups through members that
-they resemble, and a matrix holds the union of each group's tokens. How many
-tokens of a set a group can offer bounds the similarity to all of its members;
-only groups that offer enough are opened and compared member by member.
+sets agree in at least one whole part. All sets that agree with one set, the
+centre, in a part form a group. A group is kept by what is particular about its
+members: the shingles that most members have are its common ground, and a matrix
+of the group's other tokens says how many members share each of them. Members
+differ from each other exactly where their differences from the common ground
+do, so the tokens that a member can share with the rest of its group bound its
+similarity to all of them. Only members within that bound are compared, and only
+with those that share a rare enough token.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -51,12 +54,6 @@ def _schemes(size: int, percent: int) -> list[tuple[int, int, int]]:
     return found
 
 
-def shared_parts(size: int, percent: int) -> int:
-    """How many parts a set of ``size`` has at least in common with any set that is as similar as ``percent``."""
-    most = (100 - percent) * size // percent
-    return max(1, min((parts - spare - most for _, parts, spare in _schemes(size, percent)), default=1))
-
-
 def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the parts of a set, of which two sets as similar as ``percent`` share at least one.
 
@@ -85,16 +82,15 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.filter(100 * F.col("_both") >= percent * (F.size("_a") + F.size("_b") - F.col("_both"))).select("a", "b")
 
 
-def _shingle_table(docs: DataFrame, keys: DataFrame, size: int, percent: int) -> DataFrame:
-    """The shingles, and the parts ``needed`` in common with a similar set, of the sets listed in ``keys`` (set, _text: hash of a text that has the set)."""
+def _shingle_table(docs: DataFrame, keys: DataFrame, size: int) -> DataFrame:
+    """The shingles of the sets listed in ``keys`` (set, _text: hash of a text that has the set)."""
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
             found = [shingle_set(t, size).view(np.int64) for t in utf8(batch.column(1))]
-            needed = pa.array([shared_parts(len(x), percent) for x in found], pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64())), needed], names=["set", "shingles", "needed"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["set", "shingles"])
 
     texts = docs.select("text", F.xxhash64("text").alias("_text")).join(hinted(keys), "_text").groupBy("set").agg(F.first("text").alias("text"))
-    return written(texts.mapInArrow(shingles, "set bigint, shingles array<bigint>, needed int"), "shingle-sets")
+    return written(texts.mapInArrow(shingles, "set bigint, shingles array<bigint>"), "shingle-sets")
 
 
 def link_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -120,7 +116,7 @@ def link_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int = S
 
     meeting = meeting_sets(described.filter("set IS NOT NULL").groupBy("set").agg(F.first("parts").alias("parts")))
     keys = described.join(hinted(meeting.select("set").distinct()), "set", "left_semi").groupBy("set").agg(F.min("_text").alias("_text"))
-    groups = similar_groups(meeting, _shingle_table(docs, keys, shingle_words, percent), percent)
+    groups = similar_groups(meeting, _shingle_table(docs, keys, shingle_words), percent)
 
     named = described.join(groups.withColumnRenamed("node", "set"), "set", "left").select("doc_id", "_text", "n_shingles", F.coalesce("component", "set").alias("_group"))
     lowest = named.filter("_group IS NOT NULL").groupBy("_group").agg(F.min("doc_id").alias("_lowest"))
@@ -135,30 +131,72 @@ def meeting_sets(sets: DataFrame) -> DataFrame:
     return written(ends.filter("first <> last").drop("last"), "shared-parts")
 
 
-def similar_groups(meeting: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
-    """Sets connected by similarity (node, component), given which sets meet.
+def _differing(a: str, b: str) -> Column:
+    """The elements that only one of two arrays has."""
+    return F.concat(F.array_except(a, b), F.array_except(b, a))
+
 
-    ``tokens`` has the shingles of each such set and ``needed``, how many
-    parts it has at least in common with a similar set (set, shingles, needed).
+def _alike(differing: Column, sizes: Column, percent: int) -> Column:
+    """Whether two sets, of these sizes together, are similar with so many elements in only one of them."""
+    return (100 + percent) * differing <= (100 - percent) * sizes
+
+
+def similar_groups(meeting: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+    """Sets connected by similarity (node, component), given which sets meet and the shingles of each (set, shingles)."""
+    centres = tokens.select(F.col("set").alias("group"), F.col("shingles").alias("centre"))
+    pairs = meeting.filter("first <> set").select(F.col("first").alias("group"), "set").distinct()
+    members = written(pairs.join(centres, "group").join(tokens, "set").select(
+        "group", "set", F.size("shingles").alias("size"), F.size("centre").alias("centre_size"), _differing("shingles", "centre").alias("differs")), "groups")
+    near = _alike(F.size("differs"), F.col("size") + F.col("centre_size"), percent)
+    links = written(members.filter(near).select(F.col("group").alias("a"), F.col("set").alias("b")), "links")
+    components = connected_components(links)
+    more = _links_inside(members, tokens, components, percent)
+    return components if more.isEmpty() else connected_components(links.union(more))
+
+
+def _links_inside(members: DataFrame, tokens: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar members of each group, beyond those that ``components`` connects already."""
+    known = members.join(components.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    unsettled = known.groupBy("group").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+    known = written(known.join(hinted(unsettled.select("group", "members")), "group"), "groups")
+
+    # Differences from the centre become differences from what most members have.
+    usual = (known.select("group", "members", F.explode("differs").alias("token")).groupBy("group", "members", "token").agg(F.count("*").alias("n"))
+             .filter("2 * n > members").groupBy("group").agg(F.collect_list("token").alias("usual")))
+    own = known.join(usual, "group", "left").withColumn("usual", F.coalesce("usual", F.array().cast("array<bigint>")))
+    own = written(own.select("group", "set", "component", "size", _differing("differs", "usual").alias("differs")), "groups")
+
+    links = _close_to_usual(own, percent).union(_similar(_sharing_rare_tokens(own, percent), tokens, percent))
+    return written(links.distinct(), "links")
+
+
+def _close_to_usual(own: DataFrame, percent: int) -> DataFrame:
+    """Links between members that differ so little from the common ground that they must be similar.
+
+    Each is linked with the closest member of each size, which connects all of them.
     """
-    first = meeting.filter("first <> set").select(F.col("first").alias("a"), F.col("set").alias("b")).distinct()
-    links = written(_similar(first, tokens, percent), "links")
-    groups = connected_components(links)
-    more = _open_groups(meeting, tokens, groups, percent)
-    return groups if more.isEmpty() else connected_components(links.union(more))
-
-
-def _open_groups(meeting: DataFrame, tokens: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Links between sets of different groups that share a part."""
-    grouped = meeting.join(groups.withColumnRenamed("node", "set"), "set", "left").select("part", "set", F.coalesce("component", "set").alias("group"))
-    mixed_parts = grouped.groupBy("part").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high").select("part")
-    grouped = written(grouped.join(mixed_parts, "part"), "unsettled-parts")
-    matrix = grouped.select("part", "group").distinct()
-    offered = (grouped.select("part", F.col("set").alias("a"), F.col("group").alias("own")).join(matrix, "part").filter("own <> group")
-               .groupBy("a", "group").agg(F.count("*").alias("offered")))
-    sizes = tokens.select("set", F.size("shingles").alias("size"), "needed")
-    opened = offered.join(sizes.withColumnRenamed("set", "a"), "a").filter("offered >= needed").select("a", "group", F.col("size").alias("asked"))
-    members = grouped.select(F.col("set").alias("b"), "group").distinct().join(sizes.select(F.col("set").alias("b"), "size"), "b")
-    near = (100 * F.col("size") >= percent * F.col("asked")) & (100 * F.col("asked") >= percent * F.col("size"))
-    candidates = opened.join(members, "group").filter(near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return written(_similar(candidates, tokens, percent), "links")
+    one = own.select("group", "size", F.size("differs").alias("n"), "set", "component")
+    closest = one.groupBy("group", "size").agg(F.min(F.struct("n", "set", "component")).alias("to")).select("group", F.col("size").alias("to_size"), "to")
+    sure = _alike(F.col("n") + F.col("to.n"), F.col("size") + F.col("to_size"), percent)
+    return one.join(closest, "group").filter(sure & (F.col("component") != F.col("to.component"))).select(F.col("set").alias("a"), F.col("to.set").alias("b"))
+
+
+def _sharing_rare_tokens(own: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of members that can only be similar through differences that they share, and share enough as far as the matrix tells."""
+    single = own.select("group", "set", "component", "size", F.size("differs").alias("n"), F.explode("differs").alias("token"))
+    matrix = single.groupBy("group", "token").agg(F.count("*").alias("sharing")).filter("sharing > 1")
+    member = W.partitionBy("group", "set")
+    placed = single.join(matrix, ["group", "token"], "left").withColumns({
+        "place": F.row_number().over(member.orderBy(F.col("sharing").asc_nulls_first(), "token")) - 1, "offered": F.count("sharing").over(member)})
+    # A similar set differs in at most this much, so it shares the rest of the differences.
+    needed = F.greatest(F.lit(1), F.col("n") - F.floor((100 - percent) * F.col("size") / percent))
+    opened = placed.filter(F.col("sharing").isNotNull() & (F.col("offered") >= needed) & (F.col("place") <= F.col("n") - needed))
+    opened = written(opened.select("group", "token", "set", "component", "size", "n", "place"), "opened-groups")
+
+    a, b = opened.alias("a"), opened.alias("b")
+    total, sizes = F.col("a.n") + F.col("b.n"), F.col("a.size") + F.col("b.size")
+    # Tokens are met in ascending order, so the first shared one leaves no more than this to share.
+    most = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
+    same = (F.col("a.group") == F.col("b.group")) & (F.col("a.token") == F.col("b.token")) & (F.col("a.set") < F.col("b.set"))
+    open_pair = (F.col("a.component") != F.col("b.component")) & ~_alike(total, sizes, percent) & _alike(total - 2 * most, sizes, percent)
+    return a.join(b, same & open_pair).select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct()

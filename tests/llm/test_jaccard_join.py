@@ -56,6 +56,19 @@ def test_chains_and_borders_of_similarity(make_docs):
     assert got(make_docs(rows), percent=80, shingle_words=5) == expected(rows, 80, 5)
 
 
+def test_many_copies_edited_apart(make_docs):
+    rng = random.Random(8)
+    words = [f"w{n}" for n in range(150)]
+    rows = []
+    for doc in range(240):  # made-up copies of one text, each with its own edits, some of them at favourite places
+        own = list(words)
+        for _ in range(rng.randrange(1, 9)):
+            own[rng.choice([rng.randrange(150), 7 * rng.randrange(5)])] = f"x{rng.randrange(9)}"
+        rows.append((doc, " ".join(own[rng.randrange(4) :])))
+    assert got(make_docs(rows)) == expected(rows)
+    assert len({group for _, _, group in expected(rows)}) > 20
+
+
 def test_odd_rows(make_docs):
     rows = [(5, "a b"), (3, "A  b"), (4, None), (6, ""), (7, " \n"), (None, "a b"), (None, "only here"), (8, "x y z " * 20_000), (2, "x y z " * 9), (2, "one"), (2, "one")]
     assert got(make_docs(rows)) == expected(rows)
