@@ -33,7 +33,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the lowest doc_id of each group of near copies, and all documents without words."""
-    linked = link_similar(docs)
+    linked = link_similar(docs, percent=80, shingle_words=5)
     copies = linked.filter("n_shingles > 0 AND component_id IS NOT NULL AND doc_id IS DISTINCT FROM component_id").select("doc_id", "text_hash").distinct()
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
     rest = docs.join(copies.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")), same, "left_anti")

@@ -13,6 +13,7 @@ with those that share a rare enough token.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -41,6 +42,17 @@ def _class_bounds() -> np.ndarray:
     return np.array(bounds)
 
 
+@lru_cache
+def _spare_parts(least: int, differing: int) -> int:
+    """How many parts to cut beyond ``differing`` + 1, so that a set of ``least`` elements or more seldom has more empty ones than that."""
+    for spare in range(differing + 1):
+        parts = differing + 1 + spare
+        empty = parts * math.exp(-least / parts)
+        if spare >= empty + 3 * math.sqrt(empty):
+            break
+    return spare
+
+
 def _schemes(size: int, percent: int) -> list[tuple[int, int, int]]:
     """The ways in which a set of ``size`` is cut: (size class, parts, spare parts)."""
     bounds, found = _class_bounds(), []
@@ -49,7 +61,7 @@ def _schemes(size: int, percent: int) -> list[tuple[int, int, int]]:
     for number in (own, own - 1) if own > 0 and percent * size < 100 * bounds[own] else (own,):
         differing = (100 - percent) * (int(bounds[number + 1]) - 1) // percent
         if size and differing:
-            spare = min(3, differing // 10)
+            spare = _spare_parts(int(bounds[number]), differing)
             found.append((number, differing + 1 + spare, spare))
     return found
 
@@ -59,7 +71,7 @@ def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
 
     In sets with Jaccard similarity of t or more, at most (1 - t) / t of the
     smaller set's size lies in one set only. With more parts than that, one is
-    the same in both. Parts without shingles say little, so a few spare parts
+    the same in both. Parts without shingles say little, so spare parts
     are cut, and empty ones count only where a set has more than those.
     """
     found = [np.empty(0, np.uint64)]
