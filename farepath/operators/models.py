@@ -96,11 +96,11 @@ def trip_duration_model(trips: DataFrame, max_iter: int = 30, seed: int = 5,
 
 
 def _segment_context(segments: DataFrame, bucket_ms: int = 600_000) -> DataFrame:
-    """Segments with features and the previous and next segment's flags of the same taxi.
+    """Segments with features and the flags of the same taxi's previous and next segment, where that starts within ``bucket_ms``.
 
-    Neighbours are looked up within (taxi, 10-minute start bucket) windows, so no taxi's
-    track is gathered in one task; a segment at a bucket edge has no neighbour
-    on that side.
+    Neighbours are looked up within (taxi, start bucket) windows, so no taxi's
+    track is gathered in one task. The first and last segment of each bucket
+    are carried to the adjoining buckets, for the rows at their edges.
     """
     d = segments.select(*SEGMENT_COLUMNS, F.col("start_occupied").alias("so_raw"),
                         F.col("end_occupied").alias("eo_raw"))
@@ -112,13 +112,28 @@ def _segment_context(segments: DataFrame, bucket_ms: int = 600_000) -> DataFrame
     dist = haversine_km("start_lat", "start_lon", "end_lat", "end_lon")
     filled = filled.withColumn("distance_km", dist).withColumn(
         "speed_kmh", speed_kmh(F.col("distance_km"), F.col("start_ms"), F.col("end_ms")))
-    w = Window.partitionBy("taxi_id", F.floor(F.col("start_ms") / F.lit(bucket_ms))).orderBy("start_ms", "end_ms")
-
-    def flag(c):
-        return F.coalesce(c.cast("double"), F.lit(-1.0))
-
-    return filled.select(
-        "*", flag(F.lag("eo_raw").over(w)).alias("prev_end_flag"), flag(F.lead("so_raw").over(w)).alias("next_start_flag"))
+    filled = filled.withColumn("_bucket", F.floor(F.col("start_ms") / F.lit(bucket_ms)))
+    order = ("start_ms", "end_ms", "so_raw", "eo_raw")
+    row = F.struct(*order)
+    w = Window.partitionBy("taxi_id", "_bucket").orderBy(*order)
+
+    none = F.lit(None).cast("struct<start_ms: bigint, end_ms: bigint, so_raw: boolean, eo_raw: boolean>")
+    ends = filled.groupBy("taxi_id", "_bucket").agg(F.min(row).alias("first"), F.max(row).alias("last"))
+    carried = ends.select("taxi_id", F.inline(F.array(
+        F.struct((F.col("_bucket") + 1).alias("to"), F.col("last").alias("before"), none.alias("after")),
+        F.struct((F.col("_bucket") - 1).alias("to"), none.alias("before"), F.col("first").alias("after")))))
+    edges = carried.groupBy(F.col("taxi_id").alias("_taxi"), "to").agg(F.max("before").alias("_before"), F.max("after").alias("_after"))
+
+    def flag(neighbour, name):
+        near = F.abs(neighbour["start_ms"] - F.col("start_ms")) < F.lit(bucket_ms)
+        return F.coalesce(F.when(near, neighbour[name]).cast("double"), F.lit(-1.0))
+
+    placed = filled.withColumns({"_prev": F.lag(row).over(w), "_next": F.lead(row).over(w)})
+    joined = placed.join(edges, F.col("taxi_id").eqNullSafe(F.col("_taxi")) & (F.col("_bucket") == F.col("to")), "left")
+    return joined.select(
+        *[c for c in filled.columns if c != "_bucket"],
+        flag(F.coalesce("_prev", "_before"), "eo_raw").alias("prev_end_flag"),
+        flag(F.coalesce("_next", "_after"), "so_raw").alias("next_start_flag"))
 
 
 def occupancy_imputation(segments: DataFrame, num_trees: int = 30, seed: int = 3) -> DataFrame:

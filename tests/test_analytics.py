@@ -126,3 +126,14 @@ def test_forecast_is_for_the_next_day(built):
     f = models.demand_forecast(built)
     last = fleet.priced_trips(built).agg(F.max("service_date")).first()[0]
     assert {r.forecast_date for r in f.select("forecast_date").distinct().collect()} == {last + __import__("datetime").timedelta(days=1)}
+
+
+def test_neighbour_flags_cross_bucket_edges(spark):
+    minute = 60_000
+    rows = [(taxi, m * minute, (m + 1) * minute, flag, flag) for taxi, m, flag in
+            [(1, 8, True), (1, 9, False), (1, 10, None), (1, 21, True), (1, 29, True), (2, 11, True), (None, 9, True), (None, 10, False)]]
+    segments = spark.createDataFrame(rows, "taxi_id int, start_ms bigint, end_ms bigint, start_occupied boolean, end_occupied boolean").selectExpr(
+        "*", *[f"37.0D AS {c}" for c in ("start_lat", "start_lon", "end_lat", "end_lon")])
+    got = {(r.taxi_id, r.start_ms // minute): (r.prev_end_flag, r.next_start_flag) for r in models._segment_context(segments).collect()}
+    assert got == {(1, 8): (-1, 0), (1, 9): (1, -1), (1, 10): (0, -1), (1, 21): (-1, 1), (1, 29): (1, -1), (2, 11): (-1, -1),
+                   (None, 9): (-1, 0), (None, 10): (1, -1)}
