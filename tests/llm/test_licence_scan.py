@@ -1,3 +1,6 @@
+import re
+import textwrap
+
 from farepath.llm.licence_scan import known_licences, with_licence
 
 
@@ -15,3 +18,22 @@ def test_layout_spelling_and_owner_make_no_difference(spark, make_docs):
 def test_every_licence_has_its_own_digest(spark):
     known = known_licences(spark)
     assert [r.licence == r.name for r in with_licence(known.selectExpr("licence AS name", "text"), known).collect()] == [True] * known.count()
+
+
+def test_line_breaks_make_no_difference(spark):
+    known = known_licences(spark)
+    rows = []
+    for r in known.collect():
+        paragraphs = [" ".join(x.split()) for x in re.split(r"\n\s*\n", r.text)]
+        for width in (50, 60, 66, 72, 79, 100, 10_000):
+            rows.append((r.licence, width, "\n\n".join(textwrap.fill(x, width, break_long_words=False, break_on_hyphens=False) for x in paragraphs)))
+    found = with_licence(spark.createDataFrame(rows, "name string, width int, text string"), known)
+    assert [(r.name, r.width) for r in found.filter("licence IS DISTINCT FROM name").collect()] == []
+
+
+def test_only_notices_are_left_out(spark, make_docs):
+    isc = {r.licence: r.text for r in known_licences(spark).collect()}["ISC"]
+    blank = "Copyright (c) <year> <copyright holders>"
+    notices = ["Copyright 2020 Made Up Owner", "(c) 2020 Made Up Owner. All rights reserved.", "Copyright © Made Up Owner", "Copyright The Made Up Owners, 2019-2020"]
+    rows = [(i, isc.replace(blank, x)) for i, x in enumerate(notices)] + [(9, isc + "\ncopyright law applies too")]
+    assert {r.doc_id: r.licence for r in with_licence(make_docs(rows), known_licences(spark)).collect()} == {0: "ISC", 1: "ISC", 2: "ISC", 3: "ISC", 9: None}
