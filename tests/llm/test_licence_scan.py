@@ -37,3 +37,8 @@ def test_only_notices_are_left_out(spark, make_docs):
     notices = ["Copyright 2020 Made Up Owner", "(c) 2020 Made Up Owner. All rights reserved.", "Copyright © Made Up Owner", "Copyright The Made Up Owners, 2019-2020"]
     rows = [(i, isc.replace(blank, x)) for i, x in enumerate(notices)] + [(9, isc + "\ncopyright law applies too")]
     assert {r.doc_id: r.licence for r in with_licence(make_docs(rows), known_licences(spark)).collect()} == {0: "ISC", 1: "ISC", 2: "ISC", 3: "ISC", 9: None}
+
+
+def test_common_licences_are_known(spark):
+    names = {r.licence for r in known_licences(spark).collect()}
+    assert names >= {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0"}
