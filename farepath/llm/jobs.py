@@ -94,8 +94,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents without paragraphs that nearly repeat an earlier one: counts and a digest of what stays."""
-    kept = drop_similar_paragraphs(read_documents(spark, data_dir).select("doc_id", "text"))
+    """Documents without passages that nearly repeat earlier paragraphs: counts and a digest of what stays."""
+    kept = drop_similar_paragraphs(read_documents(spark, data_dir).select("doc_id", "text"), whole_passages=True)
     return kept.select("doc_id", "n_paragraphs", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 

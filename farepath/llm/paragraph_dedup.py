@@ -6,6 +6,10 @@ is also found where it was pasted into the middle of other text.
 Paragraphs whose MinHash values agree in a whole band meet; the exact Jaccard
 similarity of those that meet decides, and of each connected group the first
 paragraph stays.
+
+A passage seldom begins and ends with a paragraph, and its short sentences say
+too little alone. So a dropped paragraph can take along the words around it that
+also stand around the paragraph that stays.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farepath.llm.frames import hinted, slices, utf8, written
+from farepath.llm.frames import add_columns, hinted, slices, utf8, written
 from farepath.llm.jaccard_join import meeting_sets, similar_groups
 from farepath.llm.line_dedup import with_row_key, without_parts
 from farepath.llm.shingles import mixed, shingle_set
@@ -29,6 +33,10 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 MIN_WORDS = 8
 RECALL = 0.995
+#: Fewer words than this, equal at the edge of a longer sentence, can be so by chance.
+EDGE_WORDS = 3
+#: Surroundings of paragraphs that may be sent to every executor.
+SENT_TEXTS = 50_000
 #: Unlike paragraphs, of this similarity, should seldom meet.
 UNLIKE, SELDOM = 0.3, 0.2
 
@@ -60,7 +68,7 @@ def band_hashes(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 
 def drop_similar_paragraphs(docs: DataFrame, percent: int = PERCENT, shingle_words: int = SHINGLE_WORDS,
-                            min_words: int = MIN_WORDS) -> DataFrame:
+                            min_words: int = MIN_WORDS, whole_passages: bool = False) -> DataFrame:
     """``docs`` without paragraphs that nearly repeat an earlier one.
 
     Paragraphs of fewer than ``min_words`` words stay. Two are alike where their sets of ``shingle_words``-word shingles have a
@@ -69,6 +77,9 @@ def drop_similar_paragraphs(docs: DataFrame, percent: int = PERCENT, shingle_wor
     alike enough is found with probability RECALL, closer pairs more surely,
     and equal sets always. ``text`` becomes what stays; ``n_paragraphs`` (before)
     and ``n_dropped`` are added or replaced. Null texts become empty ones.
+
+    With ``whole_passages``, equal words around a dropped paragraph and the one that
+    stays go too: short paragraphs, and EDGE_WORDS or more words of the next longer one.
     """
     bands, rows = tune_bands(percent / 100)
 
@@ -97,9 +108,76 @@ def drop_similar_paragraphs(docs: DataFrame, percent: int = PERCENT, shingle_wor
     place = F.struct(F.substring_index("_row", ":", 1).try_cast("bigint").alias("doc"), "_part", "_row")
     first = grouped.groupBy("group").agg(F.min(place).alias("kept"), F.count("*").alias("n")).filter("n > 1")
     gone = grouped.join(first, "group").filter((F.col("_row") != F.col("kept._row")) | (F.col("_part") != F.col("kept._part")))
+    if whole_passages:
+        return _without_passages(docs, keyed, written(gone.select("_row", "_part", F.col("kept._row").alias("_at"), F.col("kept._part").alias("_at_part")), "repeated"), min_words)
     return without_parts(docs, gone.select("_row", "_part"), split_paragraphs, b"", "n_paragraphs")
 
 
+def _words(text: bytes) -> list[bytes]:
+    return text.lower().split()
+
+
+def _around(parts: list[bytes], number: int, step: int, min_words: int) -> bytes:
+    """The text on one side of a paragraph, up to the end of the next one that is not short."""
+    end = number + step
+    while 0 <= end < len(parts) and len(parts[end].split()) < min_words:
+        end += step
+    return b"".join(parts[number + 1 : end + 1] if step > 0 else parts[max(end, 0) : number])
+
+
+def _extend(parts: list[bytes], gone: set[int], number: int, step: int, other: bytes) -> None:
+    """Takes from ``parts`` the words next to a dropped paragraph that ``other`` has there too; whole paragraphs join ``gone``."""
+    beside, at = _words(other)[::step], number + step
+    while 0 <= at < len(parts) and at not in gone:
+        own = _words(parts[at])[::step]
+        equal = next((i for i, (a, b) in enumerate(zip(own, beside)) if a != b), min(len(own), len(beside)))
+        if equal < len(own):
+            if equal >= EDGE_WORDS:
+                text = parts[at]
+                if step > 0:
+                    parts[at] = text[: len(text) - len(text.lstrip())] + text.split(None, equal)[-1]
+                else:
+                    parts[at] = text.rsplit(None, equal)[0] + text[len(text.rstrip()) :]
+            return
+        if own:
+            gone.add(at)
+        beside, at = beside[equal:], at + step
+
+
+def _without_passages(docs: DataFrame, keyed: DataFrame, gone: DataFrame, min_words: int) -> DataFrame:
+    """``docs`` without the paragraphs in ``gone`` (_row, _part; _at, _at_part: the one that stays) and the equal words around them."""
+    def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole)):
+            rows = []
+            for row, text, numbers in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2).to_pylist(), strict=True):
+                parts = split_paragraphs(text)
+                rows += [(row, n, _around(parts, n, -1, min_words), _around(parts, n, 1, min_words)) for n in numbers]
+            columns = list(zip(*rows, strict=True)) or [()] * 4
+            kinds = (pa.string(), pa.int32(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["_at", "_at_part", "before", "after"])
+
+    def rebuild(batch: pa.RecordBatch) -> list[pa.Array]:
+        texts, sizes, dropped = [], [], []
+        for text, found in zip(utf8(batch.column("text")), batch.column("_gone").to_pylist(), strict=True):
+            parts = split_paragraphs(text)
+            out = {x["_part"] for x in found or ()}
+            for x in sorted(found or (), key=lambda x: x["_part"]):
+                _extend(parts, out, x["_part"], -1, x["before"])
+                _extend(parts, out, x["_part"], 1, x["after"])
+            texts.append(b"".join([x for i, x in enumerate(parts) if i not in out]))
+            sizes.append(len(parts))
+            dropped.append(len(out))
+        return [pa.array(texts, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int64()), pa.array(dropped, pa.int64())]
+
+    places = gone.groupBy(F.col("_at").alias("_row")).agg(F.collect_set("_at_part").alias("numbers"))
+    staying = keyed.join(places, "_row").select("_row", "text", "numbers").mapInArrow(surround, "_at string, _at_part int, before binary, after binary")
+    beside = hinted(staying.dropDuplicates(["_at", "_at_part"]), SENT_TEXTS)
+    by_row = gone.distinct().join(beside, ["_at", "_at_part"]).groupBy("_row").agg(F.collect_list(F.struct("_part", "before", "after")).alias("_gone"))
+    order = [c for c in docs.columns if c not in ("n_paragraphs", "n_dropped")]
+    result = add_columns(with_row_key(docs).join(by_row, "_row", "left"), rebuild, "text string, n_paragraphs bigint, n_dropped bigint")
+    return result.select(*order, "n_paragraphs", "n_dropped")
+
+
 def _shingle_table(keyed: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """The shingles of the sets in ``wanted`` (set, at: row and number of a paragraph that has it)."""
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

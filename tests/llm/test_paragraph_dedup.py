@@ -61,6 +61,14 @@ def test_a_passage_inside_a_line_is_dropped(make_docs):
     assert got == {1: f"One. {passage} End.", 2: "Two other words. And so on"}
 
 
+def test_whole_passages_go_with_their_short_and_cut_off_sentences(make_docs):
+    # A made-up passage, pasted into the middle of sentences.
+    passage = "ends of the first sentence. So it was. It ran on for more than eight words in the made up passage. Yes! And then it was cut off"
+    rows = [(1, f"One begins with {passage} in one. So it was."), (2, f"Two has other {passage} for two. So it was. The end."), (3, "So it was. Yes!")]
+    got = {r.doc_id: r.text for r in drop_similar_paragraphs(make_docs(rows), whole_passages=True).collect()}
+    assert got == {1: rows[0][1], 2: "Two has other for two. So it was. The end.", 3: rows[2][1]}
+
+
 def test_bands_reach_their_recall():
     rng = np.random.default_rng(1)
     bands, rows = tune_bands(0.8)
