@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from weakref import WeakKeyDictionary
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +20,8 @@ BROADCAST_ROWS = 1_000_000
 #: Rows that Python works on at a time; Spark's own batches can hold several times as many long texts.
 ROWS = 1_000
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def utf8(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """The texts of an Arrow column as UTF-8 bytes, null as empty."""
@@ -31,7 +36,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_output_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[back] = path
+    return back
+
+
+def discard(*tables: DataFrame) -> None:
+    """Deletes the files of tables that ``written`` returned; nothing may read them afterwards."""
+    for table in tables:
+        jvm = table.sparkSession._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        folder.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
 def hinted(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -46,6 +61,14 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(at, ROWS)
 
 
+def parts(batch: pa.RecordBatch, sizes: pa.Array | pa.ChunkedArray, limit: int) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows whose ``sizes`` (null: 0) add up to about ``limit``; a larger row is a run of its own or ends one."""
+    total = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(np.concatenate([[0], total[:-1]]) // limit, prepend=-1)).tolist() if len(batch) else []
+    for at, to in zip(cuts, [*cuts[1:], len(batch)], strict=True):
+        yield batch.slice(at, to - at)
+
+
 def add_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], Iterable], fields: str) -> DataFrame:
     """``df`` with the columns that ``compute`` returns for each part of an Arrow batch.
 

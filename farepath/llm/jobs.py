@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farepath.llm.bpe import decode_ids, encode_texts, read_vocabulary
+from farepath.llm.collocations import find_collocations
 from farepath.llm.decontamination import mark_benchmark_text
 from farepath.llm.frames import add_columns
 from farepath.llm.jaccard_join import link_similar
@@ -21,7 +22,9 @@ from farepath.llm.paragraph_dedup import drop_similar_paragraphs
 from farepath.llm.quality_rules import judge_documents
 from farepath.llm.sharding import assign_shards
 from farepath.llm.substring_dedup import remove_repeated_strings
+from farepath.llm.token_alignment import TokenizerFiles, align_tokenizers
 from farepath.llm.token_files import read_tokens, write_tokens
+from farepath.llm.toxicity import learn_toxicity, with_toxicity
 from farepath.session import new_output_dir
 
 
@@ -109,3 +112,26 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What 200-byte strings that occur more than once take from each document."""
     left = remove_repeated_strings(read_documents(spark, data_dir).select("doc_id", "text"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("remaining", 256).alias("kept_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level and the piece vocabulary cut every document, and how usual the token pairs are that they link."""
+    folder = os.environ["TOKENIZER_DIR"]
+    files = TokenizerFiles.read(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    found = align_tokenizers(read_documents(spark, data_dir).select("doc_id", "text"), files)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
+
+
+def usual_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep company most, with the counts behind them."""
+    return find_collocations(read_documents(spark, data_dir))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """A toxicity score for every document; a quarter of the labels is held out to measure the model by."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    scored = with_toxicity(docs, learn_toxicity(docs, labels, learn_from=~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= threshold).cast("int").alias("predicted"))
