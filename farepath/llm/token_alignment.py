@@ -14,6 +14,7 @@ import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from farepath.llm.bpe import _byte_characters
 from farepath.llm.frames import discard, parts, written
 
 #: Bytes of text, or tokens, that are aligned at a time; a longer text is a part of its own.
-PART = 2_000_000
+PART = 500_000
 #: Counted pairs that a task holds before it passes them on.
 HELD_PAIRS = 1_000_000
 #: Counted pairs that are sent to every executor at a time, 17 bytes each; more take several passes.
@@ -55,15 +56,28 @@ class TokenizerFiles:
 
 @dataclass(frozen=True)
 class _Side:
-    """One tokenizer: its encoder, and the bytes and lengths of its tokens by id."""
+    """One tokenizer: its encoder, from texts to lists of ids, and the bytes and lengths of its tokens by id."""
 
-    encode: Callable[[list[str]], list]
+    ids_of: Callable[[list[str]], list]
     token_bytes: pa.Array
     lengths: pa.Array
 
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and how many each has."""
+        found = self.ids_of(texts)
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.int32, sizes.sum()), sizes
 
-def _side(encode: Callable[[list[str]], list], tokens: list[bytes]) -> _Side:
-    return _Side(encode, pa.array(tokens, pa.large_binary()), pa.array([len(t) for t in tokens], pa.int64()))
+    def gives_back(self, ids: np.ndarray, sizes: np.ndarray, texts: list[bytes]) -> np.ndarray:
+        """Which texts, with a space before them, equal the joined bytes of their tokens."""
+        joined = self.token_bytes.take(pa.array(ids))
+        ends = np.frombuffer(joined.buffers()[1], np.int64, len(ids) + 1)[np.concatenate([[0], np.cumsum(sizes)])]
+        data = memoryview(joined.buffers()[2] or b"").cast("B")
+        return np.array([data[a:b] == b" " + t for a, b, t in zip(ends[:-1], ends[1:], texts, strict=True)], bool)
+
+
+def _side(ids_of: Callable[[list[str]], list], tokens: list[bytes]) -> _Side:
+    return _Side(ids_of, pa.array(tokens, pa.large_binary()), pa.array([len(t) for t in tokens], pa.int64()))
 
 
 @lru_cache(1)
@@ -71,34 +85,21 @@ def _sides(files: TokenizerFiles) -> tuple[_Side, _Side]:
     model = json.loads(files.byte_level)
     own = {c: i for i, c in enumerate(_byte_characters())}
     special = {t["id"] for t in model["added_tokens"] if t["special"]}
-    names = dict(sorted((i, t) for t, i in model["model"]["vocab"].items()))
-    a_bytes = [b"" if i in special or i not in names else bytes(own[c] for c in names[i]) for i in range(max(names) + 1)]
+    names = {i: t for t, i in model["model"]["vocab"].items() if i not in special}
+    a_bytes = [bytes(own[c] for c in names.get(i, "")) for i in range(max(names) + 1)]
     # Ids follow the order of merges in such vocabularies, so they serve as ranks.
-    ranks = {t: i for i, t in enumerate(a_bytes) if t}
-    a = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    a = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks={t: i for i, t in enumerate(a_bytes) if t}, special_tokens={})
     b = sentencepiece.SentencePieceProcessor(model_proto=files.pieces)
-    b_bytes = [
-        bytes([int(b.id_to_piece(i)[3:-1], 16)]) if b.is_byte(i) else b"" if b.is_control(i) or b.is_unknown(i)
-        else b.id_to_piece(i).replace("▁", " ").encode() for i in range(b.get_piece_size())]
+    pieces = [b.id_to_piece(i) for i in range(b.get_piece_size())]
+    b_bytes = [bytes([int(p[3:-1], 16)]) if b.is_byte(i) else b"" if b.is_control(i) or b.is_unknown(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
     return (_side(lambda texts: [a.encode_ordinary(" " + t) for t in texts], a_bytes),
             _side(lambda texts: b.encode(texts, num_threads=1), b_bytes))
 
 
-def _ids(lists: list, whole: np.ndarray) -> pa.Array:
-    """Lists of ids as Arrow, empty where the tokens do not give back the text."""
-    kept = [x if ok else () for x, ok in zip(lists, whole, strict=True)]
-    offsets = np.cumsum([0, *map(len, kept)])
-    flat = np.fromiter((i for x in kept for i in x), np.int32, offsets[-1])
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))
-
-
-def _gives_back(lists: list, side: _Side, texts: list[bytes]) -> np.ndarray:
-    """Which texts, with a space before them, equal the joined bytes of their tokens."""
-    flat = np.fromiter((i for x in lists for i in x), np.int32, sum(map(len, lists)))
-    joined = side.token_bytes.take(pa.array(flat))
-    ends = np.frombuffer(joined.buffers()[1], np.int64, len(flat) + 1)[np.cumsum([0, *map(len, lists)])]
-    data = memoryview(joined.buffers()[2] or b"").cast("B")
-    return np.array([data[a:b] == b" " + t for a, b, t in zip(ends[:-1], ends[1:], texts, strict=True)], bool)
+def _ids(ids: np.ndarray, sizes: np.ndarray, kept: np.ndarray) -> pa.Array:
+    """Lists of ids as Arrow, empty where a text is not kept."""
+    offsets = np.concatenate([[0], np.cumsum(sizes * kept)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, ids if kept.all() else ids[np.repeat(kept, sizes)])
 
 
 def encode_both(docs: DataFrame, files: TokenizerFiles) -> DataFrame:
@@ -119,9 +120,9 @@ def encode_both(docs: DataFrame, files: TokenizerFiles) -> DataFrame:
                 raw = [t.encode() for t in texts]
                 both = [side.encode(texts) for side in (a, b)]
                 same = np.array([len(t) > 0 for t in raw], bool)
-                for side, lists in zip((a, b), both, strict=True):
-                    same &= _gives_back(lists, side, raw)
-                yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), *(_ids(x, same) for x in both)], names=schema.names)
+                for side, found in zip((a, b), both, strict=True):
+                    same &= side.gives_back(*found, raw)
+                yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), *(_ids(*found, same) for found in both)], names=schema.names)
 
     return docs.mapInArrow(run, schema)
 

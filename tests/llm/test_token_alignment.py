@@ -14,7 +14,7 @@ from farepath.llm.token_alignment import TokenizerFiles, align_tokenizers
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 pytestmark = pytest.mark.skipif(not os.path.exists(f"{FOLDER}/piece_bpe_32k.model"), reason="TOKENIZER_DIR holds no piece_bpe_32k.model")
 # Made up for the test: marks that a piece vocabulary spells as spaces, special tokens as text, control characters, rare scripts.
-ODD = [None, "", " ", "a", "a▁b", "x<|endoftext|>y </s> <s>", "tab\tand\r\nlines\n\n", "éà 東京 🚕🚕 ç", "nul\x00 \x1c\x85", "  two  spaces ", "word " * 3000, "z" * 5000, "a", "①ﬁ"]
+ODD = [None, "", " ", "a", "a▁b", "x<|endoftext|>y </s> <s>", "tab\tand\r\nlines\n\n", "éà 東京 🚕🚕 ç", "nul\x00 \x1c\x85", "  two  spaces ", "word " * 3000, "z" * 5000, "a", "①ﬁ", "a ", "!\x1c! \n  b\u3000 c\n\n", "\n", "x\u2003\u2003y  \t z"]
 
 
 @pytest.fixture(scope="module")
