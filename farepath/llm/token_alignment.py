@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from farepath.llm.bpe import _byte_characters
 from farepath.llm.frames import discard, parts, written
 
-#: Bytes of text, or tokens, that are aligned at a time; a longer text is a part of its own.
+#: Bytes of text, or of ids, that are worked on at a time; a longer text is a part of its own.
 PART = 500_000
 #: Counted pairs that a task holds before it passes them on.
 HELD_PAIRS = 1_000_000
@@ -68,6 +68,10 @@ class _Side:
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.int32, sizes.sum()), sizes
 
+    def id_type(self) -> np.dtype:
+        """The narrowest type that holds all ids."""
+        return np.dtype(np.uint16 if len(self.lengths) <= 1 << 16 else np.uint32)
+
     def gives_back(self, ids: np.ndarray, sizes: np.ndarray, texts: list[bytes]) -> np.ndarray:
         """Which texts, with a space before them, equal the joined bytes of their tokens."""
         joined = self.token_bytes.take(pa.array(ids))
@@ -96,21 +100,31 @@ def _sides(files: TokenizerFiles) -> tuple[_Side, _Side]:
             _side(lambda texts: b.encode(texts, num_threads=1), b_bytes))
 
 
-def _ids(ids: np.ndarray, sizes: np.ndarray, kept: np.ndarray) -> pa.Array:
-    """Lists of ids as Arrow, empty where a text is not kept."""
-    offsets = np.concatenate([[0], np.cumsum(sizes * kept)]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, ids if kept.all() else ids[np.repeat(kept, sizes)])
+def _packed(ids: np.ndarray, sizes: np.ndarray, kept: np.ndarray, side: _Side) -> pa.Array:
+    """The ids of each text as bytes, two for an id where the vocabulary allows; none where a text is not kept."""
+    width = side.id_type()
+    offsets = np.concatenate([[0], np.cumsum(sizes * kept * width.itemsize)]).astype(np.int32)
+    flat = (ids if kept.all() else ids[np.repeat(kept, sizes)]).astype(width)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(flat)])
+
+
+def _unpacked(packed: pa.Array, side: _Side) -> pa.Array:
+    """Lists of ids from their bytes."""
+    width = side.id_type()
+    offsets = np.frombuffer(packed.buffers()[1], np.int32, len(packed) + 1, packed.offset * 4)
+    flat = np.frombuffer(packed.buffers()[2] or b"", width, (offsets[-1] - offsets[0]) // width.itemsize, offsets[0])
+    return pa.ListArray.from_arrays((offsets - offsets[0]) // width.itemsize, flat.astype(np.int32))
 
 
 def encode_both(docs: DataFrame, files: TokenizerFiles) -> DataFrame:
-    """``docs`` with ``a_ids`` and ``b_ids`` in place of ``text``: the ids of a space and the text.
+    """``docs`` with ``a_ids`` and ``b_ids`` in place of ``text``: the ids of a space and the text, as bytes.
 
     Strings of special tokens in a text are plain text. Null and empty texts,
     and texts that the tokens of either side do not give back byte for byte,
     have no ids.
     """
     kept = [f for f in docs.schema.fields if f.name not in ("text", "a_ids", "b_ids")]
-    schema = T.StructType(kept + T.StructType.fromDDL("a_ids array<int>, b_ids array<int>").fields)
+    schema = T.StructType(kept + T.StructType.fromDDL("a_ids binary, b_ids binary").fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = _sides(files)
@@ -122,7 +136,7 @@ def encode_both(docs: DataFrame, files: TokenizerFiles) -> DataFrame:
                 same = np.array([len(t) > 0 for t in raw], bool)
                 for side, found in zip((a, b), both, strict=True):
                     same &= side.gives_back(*found, raw)
-                yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), *(_ids(*found, same) for found in both)], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), *(_packed(*found, same, side) for found, side in zip(both, (a, b), strict=True))], names=schema.names)
 
     return docs.mapInArrow(run, schema)
 
@@ -158,9 +172,12 @@ def link_tokens(a_ids: pa.Array, b_ids: pa.Array, files: TokenizerFiles) -> Link
     return Links(*flat)
 
 
-def _token_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _token_parts(batches: Iterator[pa.RecordBatch], files: TokenizerFiles) -> Iterator[tuple[pa.RecordBatch, pa.Array, pa.Array]]:
+    """Parts of the batches with the ids of both sides as lists."""
+    sides = _sides(files)
     for whole in batches:
-        yield from parts(whole, pc.list_value_length(whole.column("a_ids")), PART)
+        for part in parts(whole, pc.binary_length(whole.column("a_ids")), PART):
+            yield part, *(_unpacked(part.column(c), side) for c, side in zip(("a_ids", "b_ids"), sides, strict=True))
 
 
 def pair_counts(tokens: DataFrame, files: TokenizerFiles) -> DataFrame:
@@ -168,8 +185,8 @@ def pair_counts(tokens: DataFrame, files: TokenizerFiles) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
         rows = 0
-        for part in _token_parts(batches):
-            links = link_tokens(part.column("a_ids"), part.column("b_ids"), files)
+        for _, a_ids, b_ids in _token_parts(batches, files):
+            links = link_tokens(a_ids, b_ids, files)
             held.append(pa.table({"pair": links.pair}).group_by("pair", use_threads=False).aggregate([([], "count_all")]).rename_columns(["pair", "n"]))
             rows += len(held[-1])
             if rows > HELD_PAIRS:
@@ -261,8 +278,7 @@ def _with_links(tokens: DataFrame, known: Broadcast, files: TokenizerFiles, last
     schema = T.StructType(kept + T.StructType.fromDDL(more).fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _token_parts(batches):
-            a_ids, b_ids = part.column("a_ids"), part.column("b_ids")
+        for part, a_ids, b_ids in _token_parts(batches, files):
             links = link_tokens(a_ids, b_ids, files)
             new = [part.column(c).to_numpy() + x for c, x in zip(counted, _score(known.value, links, len(part)), strict=True)]
             if last:
