@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farepath.operators import approx, fleet, models, revenue, segments, tracks, trips, zones
+from farepath.operators import approx, fleet, models, revenue, roads, segments, sharing, tracks, trips, vehicles, waits, zones
 from farepath.plans import pipeline, storage
 from farepath.session import new_output_dir
+from farepath.sources import arrivals
 from farepath.sources import segment_lines as seglines
 from farepath.sources import trip_lines as triplines
 from farepath.sources.revenue_lines import daily_revenue_line, read_daily_revenue
@@ -133,6 +134,21 @@ def idle_time_between_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.idle_time_between_trips(_built_trips(spark, data_dir))
 
 
+def unknown_taxi_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of the single vehicles behind device number 0."""
+    return vehicles.unknown_taxi_trips(_gps(spark, data_dir))
+
+
+def airport_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long taxis waited at the airport for the passengers that they picked up there."""
+    return waits.waits_near(_gps(spark, data_dir))
+
+
+def traffic_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic speed by area and hour of day."""
+    return roads.traffic_speeds(_gps(spark, data_dir))
+
+
 # Revenue from typed segments.
 
 def airport_revenue_from_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,6 +171,26 @@ def trips_near_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.trips_near_places(_built_trips(spark, data_dir), read_table(spark, data_dir, "places"))
 
 
+def stop_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time that each trip spent inside each place of interest."""
+    return trips.dwell_times(tracks.timed_stops(_gps(spark, data_dir)), read_table(spark, data_dir, "places"))
+
+
+def shared_ride_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that could have shared a taxi with others."""
+    return sharing.shared_ride_matches(_built_trips(spark, data_dir))
+
+
+def detour_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips driven much further than usual between the same areas."""
+    return roads.detour_trips(_built_trips(spark, data_dir))
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily airport revenue as first reported and as it is now known."""
+    return revenue.revenue_restatements(_gps(spark, data_dir))
+
+
 def place_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.place_daily_revenue(_built_trips(spark, data_dir), read_table(spark, data_dir, "places"))
 
@@ -276,6 +312,13 @@ def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return seglines.normalize_timestamps(read_table(spark, data_dir, "segment_lines"))
 
 
+def segment_lines_with_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines stored in the order of arrival, for streams to replay, and read back with their number in it."""
+    path = new_output_dir(spark, "arrivals")
+    arrivals.store_arrivals(read_table(spark, data_dir, "segment_lines"), read_table(spark, data_dir, "feed_deliveries"), path)
+    return arrivals.read_arrivals(spark, path)
+
+
 def trips_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """First stage alone over the segment lines table: trips written as trip text, read back with ``line``."""
     lines = read_table(spark, data_dir, "segment_lines")

@@ -82,7 +82,7 @@ def longest_trips(trips: DataFrame, k: int = 100) -> DataFrame:
                       "taxi_id", "trip_seq", "num_stops", "duration_ms", "distance_km", "fare")
 
 
-def _first_last_cells(trips: DataFrame) -> DataFrame:
+def first_last_cells(trips: DataFrame) -> DataFrame:
     first, last = F.get(F.col("stops"), 0), F.get(F.col("stops"), F.size("stops") - 1)
     return trips.select(
         "*", grid_cell(first["lat"]).alias("o_lat_cell"), grid_cell(first["lon"]).alias("o_lon_cell"),
@@ -91,14 +91,14 @@ def _first_last_cells(trips: DataFrame) -> DataFrame:
 
 def od_matrix(trips: DataFrame) -> DataFrame:
     """Trips and fares per (origin cell, destination cell) on a 0.01-degree grid."""
-    p = _first_last_cells(priced_trips(trips))
+    p = first_last_cells(priced_trips(trips))
     return p.groupBy("o_lat_cell", "o_lon_cell", "d_lat_cell", "d_lon_cell").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("fare").alias("revenue"))
 
 
 def pickup_hotspots(trips: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` grid cells where most trips begin, with distinct taxis."""
-    c = _first_last_cells(trips)
+    c = first_last_cells(trips)
     per_cell = c.groupBy(F.col("o_lat_cell").alias("lat_cell"), F.col("o_lon_cell").alias("lon_cell")).agg(
         F.count(F.lit(1)).alias("trips"), F.countDistinct("taxi_id").alias("taxis"))
     order = [F.col("trips").desc(), F.col("lat_cell").asc(), F.col("lon_cell").asc()]

@@ -37,7 +37,7 @@ CHUNK_BUCKET_MS = 86_400_000
 _PART_SPAN = 1 << 31
 
 
-def _chunk_tracks(valid: DataFrame, chunk_rows: int, bucket_ms: int = CHUNK_BUCKET_MS) -> DataFrame:
+def chunk_tracks(valid: DataFrame, chunk_rows: int, bucket_ms: int = CHUNK_BUCKET_MS) -> DataFrame:
     """Add ``chunk``: a contiguous piece of the taxi's track holding about ``chunk_rows`` rows.
 
     Rows are counted per (taxi, day of start); a running sum over each taxi's
@@ -95,7 +95,7 @@ def track_states(segments: DataFrame,
     voids = is_ride & ~F.isnan(speed) & (speed > F.lit(float(max_speed_kmh)))
     v = v.withColumn("_ctrl", F.when(is_pickup, F.lit(True)).when(is_dropoff, F.lit(False))
                      .when(voids, F.lit(False)))
-    v = _chunk_tracks(v, chunk_rows)
+    v = chunk_tracks(v, chunk_rows)
 
     w = Window.partitionBy("taxi_id", "chunk").orderBy(*TRACK_ORDER)
     upto = w.rowsBetween(_UNBOUNDED, Window.currentRow)
@@ -230,6 +230,19 @@ def build_trips(segments: DataFrame,
     return fold_trips(completed_attempt_rows(states))
 
 
+def timed_stops(segments: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """The stops of all trips with their times, each with the next stop of its trip.
+
+    Columns: taxi_id, trip_seq, lat, lon, ms, next_lat, next_lon, next_ms (null
+    at the trip's end). A stop's time is the end of the segment that it ends.
+    """
+    rows = completed_attempt_rows(track_states(segments, chunk_rows=chunk_rows))
+    after = F.lead(F.struct("end_lat", "end_lon", "end_ms")).over(Window.partitionBy("taxi_id", "attempt").orderBy("pos"))
+    return rows.withColumn("_next", after).select(
+        "taxi_id", "trip_seq", F.col("end_lat").alias("lat"), F.col("end_lon").alias("lon"), F.col("end_ms").alias("ms"),
+        F.col("_next.end_lat").alias("next_lat"), F.col("_next.end_lon").alias("next_lon"), F.col("_next.end_ms").alias("next_ms"))
+
+
 def attempt_outcomes(segments: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Every trip attempt with its fate: completed, voided, replaced or unfinished."""
     states = track_states(segments, chunk_rows=chunk_rows)

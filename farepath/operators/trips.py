@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farepath.functions.geo import grid_cell, haversine_km
-from farepath.functions.localtime import local_date, local_hour
+from farepath.functions.localtime import local_date
 from farepath.schemas import DEFAULTS
 
 
@@ -79,6 +79,12 @@ def trip_stops(trips: DataFrame, keys: tuple[str, ...] = ("taxi_id", "trip_seq")
 _KM_PER_DEGREE = 110.0
 
 
+def _usual_lon(lon) -> Column:
+    """The longitude between -180 and 180 of the same place; those in that range stay as they are."""
+    c = F.col(lon) if isinstance(lon, str) else lon
+    return F.when(F.abs(c) <= 180, c).otherwise(F.pmod(c + 180, F.lit(360.0)) - 180)
+
+
 def place_cells(places: DataFrame, cells_per_degree: float = 100.0) -> DataFrame:
     """Grid cells that each place's geofence disc can touch, one row per (place, cell).
 
@@ -101,6 +107,15 @@ def _finite(c: Column) -> Column:
     return ~F.isnan(c) & (F.abs(c) < F.lit(math.inf))
 
 
+def _stops_in_places(stops: DataFrame, places: DataFrame, cells_per_degree: float = 100.0) -> DataFrame:
+    """``stops`` (with lat and lon) joined to each place whose radius they lie strictly within; adds the place's columns and ``distance_km``."""
+    finite = stops.filter(_finite(F.col("lat")) & _finite(F.col("lon")))
+    keyed = finite.withColumns({"lat_cell": grid_cell("lat", cells_per_degree), "lon_cell": grid_cell(_usual_lon("lon"), cells_per_degree)})
+    dist = haversine_km("place_lat", "place_lon", "lat", "lon")
+    return (keyed.join(place_cells(places, cells_per_degree), ["lat_cell", "lon_cell"]).withColumn("distance_km", dist)
+            .filter(~F.isnan("distance_km") & (F.col("distance_km") < F.col("radius_km"))))
+
+
 def trips_near_places(trips: DataFrame, places: DataFrame, carry: tuple[str, ...] = (),
                       cells_per_degree: float = 100.0) -> DataFrame:
     """Every (trip, place) where some stop lies strictly within the place's radius.
@@ -110,24 +125,25 @@ def trips_near_places(trips: DataFrame, places: DataFrame, carry: tuple[str, ...
     ``distance_km`` its distance.  Columns in ``carry`` (per-trip values such
     as the fare) are passed through.
     """
-    stops = trips.select("taxi_id", "trip_seq", *carry, F.posexplode("stops").alias("_i", "_p"))
-    stops = stops.filter(_finite(F.col("_p.lat")) & _finite(F.col("_p.lon"))).select(
-        "taxi_id", "trip_seq", *carry, (F.col("_i") + 1).cast("int").alias("stop_no"),
-        F.col("_p.lat").alias("lat"), F.col("_p.lon").alias("lon"),
-        grid_cell(F.col("_p.lat"), cells_per_degree).alias("lat_cell"),
-        grid_cell(F.col("_p.lon"), cells_per_degree).alias("lon_cell"))
-    cells = place_cells(places, cells_per_degree)
-    dist = haversine_km("place_lat", "place_lon", "lat", "lon")
-    hits = (stops.join(cells, ["lat_cell", "lon_cell"])
-            .withColumn("distance_km", dist)
-            .filter(~F.isnan("distance_km") & (F.col("distance_km") < F.col("radius_km"))))
+    stops = trips.select("taxi_id", "trip_seq", *carry, F.posexplode("stops").alias("_i", "_p")).select(
+        "taxi_id", "trip_seq", *carry, (F.col("_i") + 1).cast("int").alias("stop_no"), "_p.lat", "_p.lon")
     first = F.min_by(F.struct("stop_no", "distance_km"), "stop_no")
-    agg = hits.groupBy("taxi_id", "trip_seq", "place_id").agg(
+    agg = _stops_in_places(stops, places, cells_per_degree).groupBy("taxi_id", "trip_seq", "place_id").agg(
         first.alias("_f"), *[F.first(c).alias(c) for c in carry])
     return agg.select("taxi_id", "trip_seq", "place_id", F.col("_f.stop_no").alias("first_stop_no"),
                       F.col("_f.distance_km").alias("distance_km"), *carry)
 
 
-def with_local_hour(trips: DataFrame, tz: str = DEFAULTS.tz) -> DataFrame:
-    """Add ``local_hour`` (0-23) of the trip's start."""
-    return trips.withColumn("local_hour", local_hour(F.col("start_ms"), tz))
+def dwell_times(timed_stops: DataFrame, places: DataFrame, max_step_ms: int = DEFAULTS.max_duration_ms) -> DataFrame:
+    """Time that each trip spent inside each place it has a stop in: taxi_id, trip_seq, place_id, dwell_ms.
+
+    ``timed_stops`` has one row per stop: taxi_id, trip_seq, lat, lon, ms and
+    the following stop of the trip (next_lat, next_lon, next_ms; null at its
+    end). The time between two stops in a row counts where both are inside;
+    steps backwards in time, or of ``max_step_ms`` and more, count nothing.
+    """
+    inside = _stops_in_places(timed_stops, places)
+    after = haversine_km("place_lat", "place_lon", "next_lat", "next_lon")
+    step = F.try_subtract("next_ms", "ms")
+    spent = F.when(~F.isnan(after) & (after < F.col("radius_km")) & (step >= 0) & (step < max_step_ms), step).otherwise(0)
+    return inside.groupBy("taxi_id", "trip_seq", "place_id").agg(F.sum(spent).alias("dwell_ms"))
