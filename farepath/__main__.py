@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import argparse
 import time
+from uuid import uuid4
 
-from farepath.plans.pipeline import parse_stage, parsed_segments, revenue_stage, trips_stage
+from farepath.plans.pipeline import parse_stage, parsed_segments, revenue_stage, skipped_trip_lines, trips_stage
 from farepath.session import build_session
 from farepath.sources.text_files import scan_lines
 
@@ -26,13 +27,15 @@ def main(argv: list[str] | None = None) -> int:
     root = args.output.rstrip("/")
     if args.stage in ("all", "trips"):
         t0 = time.time()
-        lines, bad = parse_stage(spark, scan_lines(spark, args.input), f"{root}/parsed")
-        trips_stage(spark, parsed_segments(spark, f"{root}/parsed"), f"{root}/pass1")
+        parsed = f"{root}/parsed-{uuid4().hex}"
+        lines, bad = parse_stage(spark, scan_lines(spark, args.input, line_numbers=False, keep_bom=False), parsed)
+        trips_stage(spark, parsed_segments(spark, parsed), f"{root}/pass1")
         print(f"Trip construction finished in {time.time() - t0:.0f} seconds ({lines} lines, {bad} malformed).")
     if args.stage in ("all", "revenue"):
         t0 = time.time()
         days = revenue_stage(spark, f"{root}/pass1", f"{root}/pass2").count()
-        print(f"Revenue calculation finished in {time.time() - t0:.0f} seconds ({days} days).")
+        skipped = skipped_trip_lines(spark, f"{root}/pass1")
+        print(f"Revenue calculation finished in {time.time() - t0:.0f} seconds ({days} days, {skipped} malformed trip lines).")
     spark.stop()
     return 0
 

@@ -17,10 +17,11 @@ INTEGER_PATTERN = r"^([+-]?[0-9]+)$"
 # sign, surrounded by optional spaces or control characters (group 1).
 DOUBLE_PATTERN = (r"^[\x00-\x20]*([+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
                   r"|[+-]?NaN|[+-]?Infinity)[\x00-\x20]*$")
-# Local wall-clock time y-M-d H:m:s; text after the seconds is ignored.  Leading
-# zeros do not count; the widths of the numbers proper are capped so that every rolled-over value stays inside the timestamp range.
+# Local wall-clock time y-M-d H:m:s; text after the seconds is ignored.  The widths
+# (without leading zeros) keep every rolled-over value inside the timestamp range;
+# text with a wider number does not match, so no number is ever cut.
 LOCAL_TIME_PATTERN = (r"^0*([0-9]{1,5})-0*([0-9]{1,6})-0*([0-9]{1,7}) "
-                      r"0*([0-9]{1,8}):0*([0-9]{1,9}):0*([0-9]{1,10})")
+                      r"0*([0-9]{1,8}):0*([0-9]{1,10}):0*([0-9]{1,12})(?![0-9])")
 
 
 def _col(c) -> Column:
@@ -58,7 +59,7 @@ def local_text_to_epoch_ms(c, tz: str = DEFAULTS.tz) -> Column:
     day's 01); characters after the seconds are ignored.  A wall time that
     occurs twice (clocks falling back) reads as the later, standard-time
     instant; a skipped wall time (clocks springing forward) reads as standard
-    time.  Unreadable text, including null, gives 0.  The result does not
+    time.  Unreadable text, null, and numbers too large for a timestamp give 0.  The result does not
     depend on the session time zone.
     """
     c = _col(c)

@@ -11,13 +11,14 @@ from farepath.tables import stored
 _PLACE_BITS = 33
 
 
-def in_ranges(df: DataFrame, *order: Column | str, place: str = "_place") -> DataFrame:
-    """``df`` in ascending order, cut into ranges, with each row's range and place in ``place`` (a BIGINT that rises with the order).
+def in_ranges(df: DataFrame, *order: Column | str, ranges: int | None = None, place: str = "_place") -> DataFrame:
+    """``df`` in ascending order, cut into ``ranges`` (by default as many as suit its size), with each row's range and place in ``place`` (a BIGINT that rises with the order).
 
     Store the result before using ``place`` twice: a second run may cut the
     ranges elsewhere.
     """
-    return df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(place, F.monotonically_increasing_id())
+    cut = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
+    return cut.sortWithinPartitions(*order).withColumn(place, F.monotonically_increasing_id())
 
 
 def range_starts(ranged: DataFrame, within: tuple[str, ...] = (), place: str = "_place") -> DataFrame:

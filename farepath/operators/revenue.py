@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farepath.functions.localtime import local_date
 from farepath.operators.tracks import DEFAULT_CHUNK_ROWS, build_trips
-from farepath.operators.trips import filter_trips_near, trips_near_places, with_fare, with_service_date
+from farepath.operators.trips import fare, filter_trips_near, passes_near, path_length_km, trips_near_places, with_fare, with_service_date
 from farepath.schemas import DEFAULTS, SEGMENT_COLUMNS
 
 
@@ -34,12 +34,14 @@ def airport_revenue(trips: DataFrame, center_lat: float = DEFAULTS.center_lat,
                     tz: str = DEFAULTS.tz, with_counts: bool = False) -> DataFrame:
     """Daily revenue of the trips with a stop strictly within ``radius_km`` of the center.
 
-    The geofence runs before the shuffle, and only (date, partial sum) rows are
-    exchanged.  Columns: ``service_date``, ``revenue`` (and ``trips`` when
-    ``with_counts``).
+    Only (date, partial sum) rows are exchanged.  The geofence is part of the
+    price instead of a filter, which an optimizer would push below the parsing
+    of trip text and so parse it again.  Columns: ``service_date``, ``revenue``
+    (and ``trips`` when ``with_counts``).
     """
-    near = filter_trips_near(trips.select("start_ms", "stops"), center_lat, center_lon, radius_km)
-    out = daily_revenue(near, base_fare, per_km, tz)
+    price = F.when(passes_near("stops", center_lat, center_lon, radius_km), fare(path_length_km("stops"), base_fare, per_km))
+    priced = trips.select(local_date("start_ms", tz).alias("service_date"), price.alias("fare"))
+    out = priced.groupBy("service_date").agg(F.sum("fare").alias("revenue"), F.count("fare").alias("trips")).filter("trips > 0")
     return out if with_counts else out.select("service_date", "revenue")
 
 

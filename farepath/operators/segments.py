@@ -96,8 +96,9 @@ def speed_kmh(distance_km: Column, start_ms: Column, end_ms: Column) -> Column:
     Zero duration gives +Infinity when the segment moved and NaN when it did
     not (or its distance is NaN); negative durations give negative speeds.
     """
-    duration = end_ms - start_ms
-    hours = duration.cast("double") / F.lit(3_600_000.0)
+    # Instants too far apart for a BIGINT are subtracted as doubles.
+    duration = F.coalesce(F.try_subtract(end_ms, start_ms).cast("double"), end_ms.cast("double") - start_ms.cast("double"))
+    hours = duration / F.lit(3_600_000.0)
     at_zero = F.when(distance_km > 0, F.lit(float("inf"))).otherwise(F.lit(float("nan")))
     return F.when(duration == 0, at_zero).otherwise(distance_km / hours)
 
@@ -149,10 +150,11 @@ def duplicate_segments(segments: DataFrame) -> DataFrame:
 
 
 def late_segments(segments: DataFrame, lateness_ms: int = 3_600_000) -> DataFrame:
-    """Rows that reached the gateway more than ``lateness_ms`` after the segment ended."""
-    received_ms = F.unix_millis(F.col("received_at"))
-    delay = received_ms - F.col("end_ms")
-    return (segments.filter(F.col("end_ms").isNotNull() & (delay > F.lit(lateness_ms)))
+    """Rows that reached the gateway more than ``lateness_ms`` after the segment ended, with the delay in whole ms."""
+    delay = F.try_subtract(F.unix_millis(F.col("received_at")), F.col("end_ms"))
+    # The arrival may lie within a millisecond.
+    rest = F.pmod(F.unix_micros(F.col("received_at")), F.lit(1000))
+    return (segments.filter(F.col("end_ms").isNotNull() & ((delay > lateness_ms) | ((delay == lateness_ms) & (rest > 0))))
             .select("taxi_id", "start_ms", "end_ms", "received_at", delay.alias("delay_ms")))
 
 

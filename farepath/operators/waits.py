@@ -37,7 +37,7 @@ def waits_near(segments: DataFrame, center_lat: float = DEFAULTS.center_lat, cen
     def begins(prev: str, start_ms: str) -> Column:
         """Whether a waiting row begins a wait after the row ``prev``; a row that starts where nothing waits ends what was before."""
         p = F.col(prev)
-        return p.isNull() | ~p["waiting"] | p["end_occupied"] | (F.col(start_ms) - p["end_ms"] >= max_gap_ms)
+        return p.isNull() | ~p["waiting"] | p["end_occupied"] | F.coalesce(F.try_subtract(start_ms, p["end_ms"]) >= max_gap_ms, F.col(start_ms) > p["end_ms"])
 
     local = rows.withColumns({"prev": F.lag(this).over(track), "place": F.row_number().over(track), "this": this})
     # The first row of a chunk is judged below, where the row before it is known.

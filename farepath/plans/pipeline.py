@@ -13,6 +13,7 @@ exist yet.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from farepath.schemas import DEFAULTS, SEGMENT_COLUMNS, SEGMENTS
 from farepath.sources import segment_lines as seglines
 from farepath.sources.revenue_lines import daily_revenue_line, read_daily_revenue
 from farepath.sources.text_files import scan_lines, write_text
-from farepath.sources.trip_lines import read_trips, with_trip_line
+from farepath.sources.trip_lines import malformed_trip_lines, read_trips, with_trip_line
 
 
 @dataclass
@@ -38,6 +39,11 @@ class PipelineResult:
     lines: int
     malformed_lines: int
 
+    @property
+    def malformed_trip_lines(self) -> int:
+        """How many lines of trip text the revenue stage skipped; read anew from the trip folder."""
+        return skipped_trip_lines(self.daily.sparkSession, self.trips_path)
+
     @property
     def malformed_path(self) -> str:
         return f"{self.parsed_path}/kind={seglines.MALFORMED}"
@@ -73,6 +79,12 @@ def trips_stage(spark: SparkSession, segments: DataFrame, trips_path: str,
     write_text(with_trip_line(trips), "line", trips_path)
 
 
+def skipped_trip_lines(spark: SparkSession, trips_path: str) -> int:
+    """How many lines of the trip text under ``trips_path`` are malformed, and so earn nothing."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(trips_path)
+    return malformed_trip_lines(lines.select(F.lit(None).alias("file_name"), F.lit(None).alias("line_no"), "value")).count()
+
+
 def revenue_stage(spark: SparkSession, trips_path: str, revenue_path: str,
                   center_lat: float = DEFAULTS.center_lat, center_lon: float = DEFAULTS.center_lon,
                   radius_km: float = DEFAULTS.radius_km, base_fare: float = DEFAULTS.base_fare,
@@ -94,10 +106,14 @@ def run_pipeline(spark: SparkSession, input_path: str, out_root: str, tz: str =
                  center_lat: float = DEFAULTS.center_lat, center_lon: float = DEFAULTS.center_lon,
                  radius_km: float = DEFAULTS.radius_km, base_fare: float = DEFAULTS.base_fare,
                  per_km: float = DEFAULTS.per_km, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> PipelineResult:
-    """Raw segment text files under ``input_path`` to ``<out_root>/pass1`` and ``<out_root>/pass2``."""
+    """Raw segment text files under ``input_path`` to ``<out_root>/pass1`` and ``<out_root>/pass2``.
+
+    Parsed segments go to a new folder of ``out_root`` for each run, so what a
+    stopped run left behind blocks no later one.
+    """
     root = out_root.rstrip("/")
-    trips_path, revenue_path, parsed_path = f"{root}/pass1", f"{root}/pass2", f"{root}/parsed"
-    n_lines, n_bad = parse_stage(spark, scan_lines(spark, input_path), parsed_path, tz)
+    trips_path, revenue_path, parsed_path = f"{root}/pass1", f"{root}/pass2", f"{root}/parsed-{uuid4().hex}"
+    n_lines, n_bad = parse_stage(spark, scan_lines(spark, input_path, line_numbers=False, keep_bom=False), parsed_path, tz)
     trips_stage(spark, parsed_segments(spark, parsed_path), trips_path, max_speed_kmh, min_lat, max_lon,
                 max_duration_ms, chunk_rows)
     daily = revenue_stage(spark, trips_path, revenue_path, center_lat, center_lon, radius_km, base_fare,

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farepath.operators.ranks import in_ranges, numbered, range_starts
@@ -37,31 +37,31 @@ def with_arrival(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     return found.withColumn("_by", by).select(*lines.columns, F.col("_by.received_at").alias("received_at"), F.col("_by.delivery_id").alias("delivery_id"))
 
 
-def store_in_order(df: DataFrame, path: str, *order) -> None:
-    """Writes ``df`` in parallel as files that each hold one range of the order, for a stream to read one after the other.
+def store_in_order(df: DataFrame, path: str, *order: Column | str, files: int | None = None) -> None:
+    """Writes ``df`` in parallel as ``files`` files that each hold one range of the order, for a stream to read one after the other.
 
     File streams read by modification time, so the files get times that rise
     with the order. The store must let times be set, as HDFS and local disks do.
     """
     spark = df.sparkSession
-    in_ranges(df, *order).write.parquet(path)
+    in_ranges(df, *order, ranges=files).write.parquet(path)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    names = sorted(s.getPath().getName() for s in files.listStatus(folder) if s.getPath().getName().startswith("part-"))
+    store = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    names = sorted(s.getPath().getName() for s in store.listStatus(folder) if s.getPath().getName().startswith("part-"))
     now = int(time.time()) * 1000
     for i, name in enumerate(names):
-        files.setTimes(spark._jvm.org.apache.hadoop.fs.Path(folder, name), now - 1000 * (len(names) - i), -1)
+        store.setTimes(spark._jvm.org.apache.hadoop.fs.Path(folder, name), now - 1000 * (len(names) - i), -1)
 
 
-def store_arrivals(lines: DataFrame, deliveries: DataFrame, path: str) -> None:
-    """Stores every line with its arrival time in the order of arrival.
+def store_arrivals(lines: DataFrame, deliveries: DataFrame, path: str, files: int | None = None) -> None:
+    """Stores every line with its arrival time in the order of arrival, in ``files`` files (by default as many as suit the size).
 
     The order is received_at, delivery_id, line_no; lines that no delivery
     brought come last, by file_name and line_no.
     """
     late = F.col("received_at").isNull()
     known = [F.when(late, F.col("file_name")), *(F.col(c) for c in _ORDER)]
-    store_in_order(with_arrival(lines, deliveries), path, late, *known)
+    store_in_order(with_arrival(lines, deliveries), path, late, *known, files=files)
 
 
 def _numbered(rows: DataFrame, stored_rows: DataFrame) -> DataFrame:

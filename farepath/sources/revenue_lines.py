@@ -9,8 +9,11 @@ from farepath.functions.text import double_text
 
 
 def daily_revenue_line(daily: DataFrame) -> DataFrame:
-    """Add ``line``: ``yyyy-MM-dd``, a tab and the unrounded revenue."""
-    return daily.withColumn(
+    """Add ``line``: ``yyyy-MM-dd``, a tab and the unrounded revenue.
+
+    Revenue of trips whose start no DATE can hold has no line.
+    """
+    return daily.filter("service_date IS NOT NULL").withColumn(
         "line", F.concat(F.col("service_date").cast("string"), F.lit("\t"), double_text("revenue")))
 
 

@@ -7,6 +7,8 @@ with fewer than four fields or fewer points than ``num_stops`` are malformed.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,9 +51,14 @@ def malformed_trip_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_trips(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """Nested trip rows from the well-formed trip lines; ``keep`` columns pass through."""
-    p = _parts(lines)
-    p = p.filter(_reason().isNull())
+    """Nested trip rows from the well-formed trip lines; ``keep`` columns pass through.
+
+    Listeners are told how many lines were read and how many malformed ones left out.
+    """
+    # Counting between the split and the filter also keeps the filter from repeating the split.
+    p = _parts(lines).withColumn("_bad", _reason().isNotNull()).observe(
+        f"trip-lines-{uuid4().hex}", F.count(F.lit(1)).alias("lines"), F.count_if("_bad").alias("malformed"))
+    p = p.filter("NOT _bad")
     n = _num_stops()
     f = F.col("_f")
     # Pair the coordinate fields with array functions whose lambdas only see their

@@ -174,6 +174,7 @@ def test_pipeline_parses_once_and_reports_malformed(spark, folder, workdir):
     result = run_pipeline(spark, feed, f"{workdir}/out")
     assert result.lines == lines.count()
     assert result.malformed_lines == malformed_lines(lines).count()
+    assert result.malformed_trip_lines == 0
     bad = spark.read.parquet(result.malformed_path)
     assert bad.count() == result.malformed_lines
     direct = revenue.airport_revenue(tracks.build_trips(parse_segments(lines, keep=())))
