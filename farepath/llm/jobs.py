@@ -3,18 +3,13 @@
 from __future__ import annotations
 
 import os
-import zlib
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farepath.llm.bpe import decode_ids, encode_texts, read_vocabulary
 from farepath.llm.collocations import find_collocations
 from farepath.llm.decontamination import mark_benchmark_text
-from farepath.llm.frames import add_columns
 from farepath.llm.jaccard_join import link_similar
 from farepath.llm.licence_scan import known_licences, with_licence
 from farepath.llm.line_dedup import drop_repeated_lines
@@ -23,7 +18,7 @@ from farepath.llm.quality_rules import judge_documents
 from farepath.llm.sharding import assign_shards
 from farepath.llm.substring_dedup import remove_repeated_strings
 from farepath.llm.token_alignment import TokenizerFiles, align_tokenizers
-from farepath.llm.token_files import read_tokens, write_tokens
+from farepath.llm.token_files import token_checksums, write_tokens
 from farepath.llm.toxicity import learn_toxicity, with_toxicity
 from farepath.session import new_output_dir
 
@@ -57,14 +52,7 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the corpus as token files and reports, from the files, where each document lies and a checksum."""
     path = new_output_dir(spark, "tokens")
     write_tokens(read_documents(spark, data_dir), path, word_vocabulary(), end_id=2)
-
-    def checksum(batch: pa.RecordBatch) -> list[pa.Array]:
-        ids = batch.column("ids")
-        values, offsets = ids.values.to_numpy(), ids.offsets.to_numpy()
-        return [pa.array(np.diff(offsets).astype(np.int64)), pa.array([zlib.crc32(values[a:b]) for a, b in pairwise(offsets.tolist())], pa.int64())]
-
-    found = add_columns(read_tokens(spark, path), checksum, "n_tokens bigint, ids_crc32 bigint")
-    return found.select("doc_id", "start", "n_tokens", "ids_crc32")
+    return token_checksums(spark, path)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,9 @@ lost task leaves nothing behind and any storage that Spark reaches will do.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +81,33 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int, block
     inside.join(parts, "part").select("part", "block", (F.col("_before") + F.col("_inside")).alias("start")).write.parquet(f"{path}/starts")
 
 
+def _names(row: dict) -> list[int | None]:
+    """The doc_ids of a block, those without one first."""
+    named = elias_fano.Reader(row["docs"]).values + np.uint64((row["first_doc"] or 0) % (1 << 64))
+    return [None] * row["n_unnamed"] + named.view(np.int64).tolist()
+
+
+def token_checksums(spark: SparkSession, path: str) -> DataFrame:
+    """Where each document of a token folder lies: doc_id, ``start``, ``n_tokens`` and ``ids_crc32`` (of 32-bit ids), end id included.
+
+    Offsets are selected from the stored boundaries, and no ids leave the task
+    that reads them.
+    """
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            names, ends = _names(row), elias_fano.Reader(row["ends"])
+            cuts = [0, *map(ends.select, range(ends.size))]
+            ids = memoryview(np.frombuffer(row["ids"], f"<u{row['width']}").astype("<u4"))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row["part"]] * len(names), pa.int32()), pa.array([row["block"]] * len(names), pa.int32()), pa.array(names, pa.int64()),
+                 pa.array(cuts[:-1], pa.int64()), pa.array(np.diff(cuts), pa.int64()), pa.array([zlib.crc32(ids[a:b]) for a, b in pairwise(cuts)], pa.int64())],
+                names=["part", "block", "doc_id", "_inside", "n_tokens", "ids_crc32"])
+
+    found = spark.read.parquet(f"{path}/blocks").mapInArrow(describe, "part int, block int, doc_id bigint, _inside bigint, n_tokens bigint, ids_crc32 bigint")
+    starts = spark.read.parquet(f"{path}/starts")
+    return found.join(starts, ["part", "block"]).select("doc_id", (F.col("start") + F.col("_inside")).alias("start"), "n_tokens", "ids_crc32")
+
+
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """The documents of a token folder: doc_id, ``start`` (ids before the document) and ``ids``, end id included."""
 
@@ -87,8 +116,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
             for row in batch.to_pylist():
                 ends = elias_fano.Reader(row["ends"]).values.astype(np.int64)
                 starts = np.append(0, ends[:-1])
-                named = elias_fano.Reader(row["docs"]).values + np.uint64((row["first_doc"] or 0) % (1 << 64))
-                names = [None] * row["n_unnamed"] + named.view(np.int64).tolist()
+                names = _names(row)
                 ids = np.frombuffer(row["ids"], f"<u{row['width']}").astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row["part"]] * len(ends), pa.int32()), pa.array([row["block"]] * len(ends), pa.int32()), pa.array(names, pa.int64()), pa.array(starts),

@@ -1,4 +1,6 @@
+import hashlib
 import os
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -8,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from farepath.llm import elias_fano
+from farepath.llm import elias_fano, jobs
 from farepath.llm.bpe import PairIndexEncoder, WordEncoder, decode_ids, encode_texts, read_vocabulary
 from farepath.llm.token_files import read_tokens, write_tokens
 
@@ -76,3 +78,17 @@ def test_elias_fano_round_trip(values, less):
     read = elias_fano.Reader(elias_fano.encode(np.array(values, np.uint64)))
     assert read.values.tolist() == values
     assert [read.select(i) for i in range(len(values))] == values
+
+
+def test_reports_of_all_documents(spark, data_root, library):
+    docs = sorted((r.doc_id, r.text or "") for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").collect())
+    encoded = [e.ids for e in library.encode_batch([t for _, t in docs], add_special_tokens=False)]
+    want, start = [], 0
+    for (doc_id, _), ids in zip(docs, encoded, strict=True):
+        raw = b"".join(i.to_bytes(4, "little") for i in [*ids, 2])
+        want.append((doc_id, start, len(ids) + 1, zlib.crc32(raw)))
+        start += len(ids) + 1
+    assert sorted(map(tuple, jobs.token_files(spark, f"{data_root}/sf0.001").collect())) == want
+    digests = {r.doc_id: (r.n_tokens, r.ids_sha256, r.decoded_sha256) for r in jobs.bpe_round_trip(spark, f"{data_root}/sf0.001").collect()}
+    assert digests == {doc_id: (len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in (" ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))))
+                       for (doc_id, _), ids in zip(docs, encoded, strict=True)}
