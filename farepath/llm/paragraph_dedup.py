@@ -17,17 +17,19 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farepath.llm.frames import add_columns, hinted, slices, utf8, written
+from farepath.llm.frames import add_columns, hinted, parts, slices, utf8, written
 from farepath.llm.jaccard_join import meeting_sets, similar_groups
 from farepath.llm.line_dedup import with_row_key, without_parts
-from farepath.llm.shingles import mixed, shingle_set
+from farepath.llm.shingles import mixed, shingle_set, shingle_sets
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -35,6 +37,8 @@ MIN_WORDS = 8
 RECALL = 0.995
 #: Fewer words than this, equal at the edge of a longer sentence, can be so by chance.
 EDGE_WORDS = 3
+#: Bytes of text whose paragraphs are described at a time.
+TEXT_BYTES = 300_000
 #: Surroundings of paragraphs that may be sent to every executor.
 SENT_TEXTS = 50_000
 #: Unlike paragraphs, of this similarity, should seldom meet.
@@ -58,17 +62,23 @@ def tune_bands(similarity: float, recall: float = RECALL) -> tuple[int, int]:
 
 
 def band_hashes(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """A hash of the MinHash values of each band."""
+    """A hash of the MinHash values of each band of one set."""
+    return band_table(shingles, np.zeros(1, np.int64), bands, rows)[0]
+
+
+def band_table(shingles: np.ndarray, starts: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """The band hashes of sets that lie end to end and begin at ``starts``: one row per set."""
     seeds = mixed(np.arange(1, bands * rows + 1, dtype=np.uint64))
-    least = mixed(shingles[None, :] ^ seeds[:, None]).min(axis=1).reshape(bands, rows)
-    out = np.arange(bands, dtype=np.uint64)
-    for column in least.T:
-        out = mixed(out * np.uint64(0x9E3779B97F4A7C15) + column)
+    out = np.tile(np.arange(bands, dtype=np.uint64), (len(starts), 1))
+    for row in range(rows):
+        for band in range(bands):
+            least = np.minimum.reduceat(mixed(shingles ^ seeds[band * rows + row]), starts)
+            out[:, band] = mixed(out[:, band] * np.uint64(0x9E3779B97F4A7C15) + least)
     return out
 
 
 def drop_similar_paragraphs(docs: DataFrame, percent: int = PERCENT, shingle_words: int = SHINGLE_WORDS,
-                            min_words: int = MIN_WORDS, whole_passages: bool = False) -> DataFrame:
+                            min_words: int = MIN_WORDS, whole_passages: bool = False, passage_words: int = 0) -> DataFrame:
     """``docs`` without paragraphs that nearly repeat an earlier one.
 
     Paragraphs of fewer than ``min_words`` words stay. Two are alike where their sets of ``shingle_words``-word shingles have a
@@ -80,22 +90,25 @@ def drop_similar_paragraphs(docs: DataFrame, percent: int = PERCENT, shingle_wor
 
     With ``whole_passages``, equal words around a dropped paragraph and the one that
     stays go too: short paragraphs, and EDGE_WORDS or more words of the next longer one.
+    Stretches of fewer than ``passage_words`` words then stay, so a lone sentence may recur.
     """
     bands, rows = tune_bands(percent / 100)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole)):
-            owners, numbers, names, found = [], [], [], []
+        for batch in (part for whole in batches for part in parts(whole, pc.binary_length(whole.column(1)), TEXT_BYTES)):
+            owners, numbers, lines = [], [], []
             for owner, text in enumerate(utf8(batch.column(1))):
                 for number, line in enumerate(split_paragraphs(text)):
-                    if len(line.split()) >= min_words:
-                        shingles = shingle_set(line, shingle_words)
+                    if len(line.split()) >= max(min_words, 1):
                         owners.append(owner)
                         numbers.append(number)
-                        names.append(xxhash.xxh3_64_intdigest(shingles.tobytes()))
-                        found.append(band_hashes(shingles, bands, rows).view(np.int64))
+                        lines.append(line)
+            shingles, cuts = shingle_sets(lines, shingle_words)
+            names = [xxhash.xxh3_64_intdigest(shingles[a:b].tobytes()) for a, b in pairwise(cuts.tolist())]
+            found = band_table(shingles, cuts[:-1], bands, rows) if lines else np.empty((0, bands), np.uint64)
+            hashes = pa.ListArray.from_arrays(np.arange(len(lines) + 1, dtype=np.int32) * bands, found.view(np.int64).ravel())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(owners, pa.int64())), pa.array(numbers, pa.int32()), pa.array(np.array(names, np.uint64).view(np.int64)), pa.array(found, pa.list_(pa.int64()))],
+                [batch.column(0).take(pa.array(owners, pa.int64())), pa.array(numbers, pa.int32()), pa.array(np.array(names, np.uint64).view(np.int64)), hashes],
                 names=["_row", "_part", "set", "parts"])
 
     keyed = with_row_key(docs).select("_row", "text")
@@ -109,7 +122,7 @@ def drop_similar_paragraphs(docs: DataFrame, percent: int = PERCENT, shingle_wor
     first = grouped.groupBy("group").agg(F.min(place).alias("kept"), F.count("*").alias("n")).filter("n > 1")
     gone = grouped.join(first, "group").filter((F.col("_row") != F.col("kept._row")) | (F.col("_part") != F.col("kept._part")))
     if whole_passages:
-        return _without_passages(docs, keyed, written(gone.select("_row", "_part", F.col("kept._row").alias("_at"), F.col("kept._part").alias("_at_part")), "repeated"), min_words)
+        return _without_passages(docs, keyed, written(gone.select("_row", "_part", F.col("kept._row").alias("_at"), F.col("kept._part").alias("_at_part")), "repeated"), min_words, passage_words)
     return without_parts(docs, gone.select("_row", "_part"), split_paragraphs, b"", "n_paragraphs")
 
 
@@ -125,33 +138,61 @@ def _around(parts: list[bytes], number: int, step: int, min_words: int) -> bytes
     return b"".join(parts[number + 1 : end + 1] if step > 0 else parts[max(end, 0) : number])
 
 
-def _extend(parts: list[bytes], gone: set[int], number: int, step: int, other: bytes) -> None:
-    """Takes from ``parts`` the words next to a dropped paragraph that ``other`` has there too; whole paragraphs join ``gone``."""
+def _extend(paragraphs: list[bytes], gone: set[int], edges: dict[tuple[int, int], int], number: int, step: int, other: bytes) -> None:
+    """Marks the words next to a dropped paragraph that ``other`` has there too.
+
+    Whole paragraphs join ``gone``; ``edges`` notes how many words the next one
+    loses on the side that lies against the way of ``step``.
+    """
     beside, at = _words(other)[::step], number + step
-    while 0 <= at < len(parts) and at not in gone:
-        own = _words(parts[at])[::step]
+    while 0 <= at < len(paragraphs) and at not in gone:
+        own = _words(paragraphs[at])[::step]
         equal = next((i for i, (a, b) in enumerate(zip(own, beside)) if a != b), min(len(own), len(beside)))
         if equal < len(own):
             if equal >= EDGE_WORDS:
-                text = parts[at]
-                if step > 0:
-                    parts[at] = text[: len(text) - len(text.lstrip())] + text.split(None, equal)[-1]
-                else:
-                    parts[at] = text.rsplit(None, equal)[0] + text[len(text.rstrip()) :]
+                edges[at, step] = equal
             return
         if own:
             gone.add(at)
         beside, at = beside[equal:], at + step
 
 
-def _without_passages(docs: DataFrame, keyed: DataFrame, gone: DataFrame, min_words: int) -> DataFrame:
+def _cut(text: bytes, head: int, tail: int) -> bytes:
+    """The text without so many words at its beginning and end."""
+    if head + tail >= len(text.split()):
+        return b""
+    if head:
+        text = text[: len(text) - len(text.lstrip())] + text.split(None, head)[-1]
+    return text.rsplit(None, tail)[0] + text[len(text.rstrip()) :] if tail else text
+
+
+def _drop_passages(paragraphs: list[bytes], gone: set[int], edges: dict[tuple[int, int], int], passage_words: int) -> int:
+    """Empties the paragraphs of every long enough stretch in ``gone``, with its edges; returns how many went."""
+    dropped, lost = 0, {}
+    for number in sorted(gone):
+        if number - 1 in gone:
+            continue
+        end = number
+        while end in gone:
+            end += 1
+        around = {(number - 1, -1): edges.get((number - 1, -1), 0), (end, 1): edges.get((end, 1), 0)}
+        if sum(len(p.split()) for p in paragraphs[number:end]) + sum(around.values()) >= passage_words:
+            lost |= around
+            dropped += end - number
+            paragraphs[number:end] = [b""] * (end - number)
+    for at in {at for (at, _), n in lost.items() if n}:
+        paragraphs[at] = _cut(paragraphs[at], lost.get((at, 1), 0), lost.get((at, -1), 0))
+    return dropped
+
+
+def _without_passages(docs: DataFrame, keyed: DataFrame, gone: DataFrame, min_words: int, passage_words: int) -> DataFrame:
     """``docs`` without the paragraphs in ``gone`` (_row, _part; _at, _at_part: the one that stays) and the equal words around them."""
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
             rows = []
             for row, text, numbers in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2).to_pylist(), strict=True):
-                parts = split_paragraphs(text)
-                rows += [(row, n, _around(parts, n, -1, min_words), _around(parts, n, 1, min_words)) for n in numbers]
+                own = split_paragraphs(text)
+                rows += [(row, n, _around(own, n, -1, min_words), _around(own, n, 1, min_words)) for n in numbers]
             columns = list(zip(*rows, strict=True)) or [()] * 4
             kinds = (pa.string(), pa.int32(), pa.binary(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["_at", "_at_part", "before", "after"])
@@ -159,14 +200,14 @@ def _without_passages(docs: DataFrame, keyed: DataFrame, gone: DataFrame, min_wo
     def rebuild(batch: pa.RecordBatch) -> list[pa.Array]:
         texts, sizes, dropped = [], [], []
         for text, found in zip(utf8(batch.column("text")), batch.column("_gone").to_pylist(), strict=True):
-            parts = split_paragraphs(text)
+            own, edges = split_paragraphs(text), {}
             out = {x["_part"] for x in found or ()}
             for x in sorted(found or (), key=lambda x: x["_part"]):
-                _extend(parts, out, x["_part"], -1, x["before"])
-                _extend(parts, out, x["_part"], 1, x["after"])
-            texts.append(b"".join([x for i, x in enumerate(parts) if i not in out]))
-            sizes.append(len(parts))
-            dropped.append(len(out))
+                _extend(own, out, edges, x["_part"], -1, x["before"])
+                _extend(own, out, edges, x["_part"], 1, x["after"])
+            sizes.append(len(own))
+            dropped.append(_drop_passages(own, out, edges, passage_words))
+            texts.append(b"".join(own))
         return [pa.array(texts, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int64()), pa.array(dropped, pa.int64())]
 
     places = gone.groupBy(F.col("_at").alias("_row")).agg(F.collect_set("_at_part").alias("numbers"))

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 
 from farepath.llm.paragraph_dedup import band_hashes, drop_similar_paragraphs, tune_bands
+from farepath.llm.shingles import shingle_set, shingle_sets
 
 
 def shingles(line):
@@ -77,3 +78,20 @@ def test_bands_reach_their_recall():
         pool = rng.integers(0, 2**63, 90).astype(np.uint64)
         met += bool((band_hashes(pool[:81], bands, rows) == band_hashes(pool[9:], bands, rows)).any())  # 72 of 90 shared
     assert met >= 0.99 * 2000
+
+
+def test_short_repeats_stay_and_passages_go(make_docs):
+    # Made-up texts: a lone sentence recurs, and so does a longer passage.
+    sentence = "This one sentence of ten words recurs in many texts."
+    passage = " ".join(f"Made up sentence {i} has eight words here." for i in range(6))
+    rows = [(1, f"First. {sentence} {passage} End."), (2, f"Second. {sentence} Other words."), (3, f"Third text begins. {passage} It ends.")]
+    got = {r.doc_id: (r.n_dropped, r.text) for r in drop_similar_paragraphs(make_docs(rows), whole_passages=True, passage_words=40).collect()}
+    assert got == {1: (0, rows[0][1]), 2: (0, rows[1][1]), 3: (6, "Third text begins. It ends.")}
+
+
+def test_sets_of_many_texts_equal_those_of_each():
+    texts = [b"", b" ", b"a b", b"A b c d e f a b c d e f", b"x " * 40, b"one two three four five", b""]
+    for size in (1, 3, 5):
+        flat, cuts = shingle_sets(texts, size)
+        assert [flat[a:b].tolist() for a, b in zip(cuts, cuts[1:])] == [shingle_set(t, size).tolist() for t in texts]
+    assert shingle_sets([], 3)[0].size == 0 == shingle_sets([b""], 3)[0].size
