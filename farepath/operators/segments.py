@@ -248,7 +248,7 @@ FROM gps_segments GROUP BY ALL HAVING count(*) > 1
 """
 LATE_SEGMENTS_SQL = """
 SELECT taxi_id, start_ms, end_ms, received_at, epoch_ms(received_at) - end_ms AS delay_ms
-FROM gps_segments WHERE end_ms IS NOT NULL AND epoch_ms(received_at) - end_ms > 3600000
+FROM gps_segments WHERE end_ms IS NOT NULL AND epoch_us(received_at) - 1000 * end_ms > 3600000000
 """
 TAXI_SEGMENT_STATS_SQL = f"""
 SELECT taxi_id, count(*) AS segments, count(*) FILTER (WHERE ok) AS valid,
