@@ -86,6 +86,20 @@ def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def least_shared(shingles: np.ndarray, percent: int) -> int:
+    """How many of its ``part_signatures`` a set shares with any other set as similar as ``percent``, at least.
+
+    Each differing element spoils one part at most; all other parts agree, and
+    only empty ones may go uncounted.
+    """
+    found = []
+    for number, parts, spare in _schemes(len(shingles), percent):
+        differing = (100 - percent) * min(len(shingles), int(_class_bounds()[number + 1]) - 1) // percent
+        empty = parts - len(np.unique(shingles % np.uint64(parts)))
+        found.append(parts - differing - min(empty, spare))
+    return min(found, default=0)
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose sets are similar."""
     left, right = (sets.select(F.col("set").alias(c), F.col("shingles").alias(f"_{c}")) for c in "ab")
@@ -115,18 +129,20 @@ def link_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int = S
     doc_id has none. Equal sets are known by a 64-bit hash.
     """
     def describe(batch: pa.RecordBatch) -> list[pa.Array]:
-        sizes, names, parts = [], [], []
+        sizes, names, parts, least = [], [], [], []
         for text in utf8(batch.column("text")):
             shingles = shingle_set(text, shingle_words)
             sizes.append(len(shingles))
             names.append(np.int64(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).view(np.int64)) if len(shingles) else None)
             parts.append(part_signatures(shingles, percent).view(np.int64))
-        return [pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(parts, pa.list_(pa.int64()))]
+            least.append(least_shared(shingles, percent))
+        return [pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(parts, pa.list_(pa.int64())), pa.array(least, pa.int32())]
 
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("_text"))
-    described = written(add_columns(keyed, describe, "n_shingles bigint, set bigint, parts array<bigint>").drop("text"), "described")
+    described = written(add_columns(keyed, describe, "n_shingles bigint, set bigint, parts array<bigint>, least int").drop("text"), "described")
 
     meeting = meeting_sets(described.filter("set IS NOT NULL").groupBy("set").agg(F.first("parts").alias("parts")))
+    meeting = sharing_enough(meeting, described.filter("set IS NOT NULL").select("set", "least").distinct())
     keys = described.join(hinted(meeting.select("set").distinct()), "set", "left_semi").groupBy("set").agg(F.min("_text").alias("_text"))
     groups = similar_groups(meeting, _shingle_table(docs, keys, shingle_words), percent)
 
@@ -137,12 +153,29 @@ def link_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int = S
 
 def meeting_sets(sets: DataFrame) -> DataFrame:
     """Sets that share one of their ``parts`` with another set (part, set), and the ``first`` of each part, a partner for the rest."""
-    members = sets.select("set", F.explode("parts").alias("part"))
+    return _shared_parts(sets.select("set", F.explode("parts").alias("part")))
+
+
+def _shared_parts(members: DataFrame) -> DataFrame:
+    """The rows (set, part) whose part several sets have, with the ``first`` of these."""
     same = W.partitionBy("part")
     ends = members.withColumns({"first": F.min("set").over(same), "last": F.max("set").over(same)})
     return written(ends.filter("first <> last").drop("last"), "shared-parts")
 
 
+def sharing_enough(meeting: DataFrame, least: DataFrame) -> DataFrame:
+    """``meeting`` without sets that share fewer parts with all others together than a similar one must share alone.
+
+    ``least`` names that number for each set. Texts that have only a passage in
+    common go here, before their shingles are read. What they shared no longer
+    counts for the rest, so a second look finds more of them.
+    """
+    for _ in range(2):
+        enough = meeting.groupBy("set").agg(F.count("*").alias("n")).join(least, "set").filter("n >= least").select("set")
+        meeting = _shared_parts(meeting.join(enough, "set", "left_semi").select("set", "part"))
+    return meeting
+
+
 def _differing(a: str, b: str) -> Column:
     """The elements that only one of two arrays has."""
     return F.concat(F.array_except(a, b), F.array_except(b, a))

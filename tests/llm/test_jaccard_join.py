@@ -2,7 +2,10 @@ import random
 import re
 from collections import Counter
 
-from farepath.llm.jaccard_join import link_similar
+import numpy as np
+import pytest
+
+from farepath.llm.jaccard_join import least_shared, link_similar, part_signatures
 
 
 def expected(rows, percent=90, size=3):
@@ -73,3 +76,19 @@ def test_odd_rows(make_docs):
     rows = [(5, "a b"), (3, "A  b"), (4, None), (6, ""), (7, " \n"), (None, "a b"), (None, "only here"), (8, "x y z " * 20_000), (2, "x y z " * 9), (2, "one"), (2, "one")]
     assert got(make_docs(rows)) == expected(rows)
     assert got(make_docs([])) == Counter()
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_enough_parts(percent):
+    rng = np.random.default_rng(3)
+    for _ in range(400):
+        size = int(np.exp(rng.uniform(1, 8)))
+        one = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64))
+        most = (100 - percent) * len(one) // percent
+        gone = int(rng.integers(0, most + 1))
+        fresh = rng.integers(0, 1 << 63, most - gone).astype(np.uint64)
+        other = np.unique(np.concatenate([rng.permutation(one)[gone:], fresh]))
+        both = len(np.intersect1d(one, other))
+        if 100 * both >= percent * (len(one) + len(other) - both) and len(one) != both:
+            shared = len(np.intersect1d(part_signatures(one, percent), part_signatures(other, percent)))
+            assert shared >= max(1, least_shared(one, percent), least_shared(other, percent))
