@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from farepath.llm.frames import written
+from farepath.llm.frames import hinted, written
 
 #: Hexadecimal digits by which each counting pass refines the candidates.
 DIGITS = 4
 KEY_DIGITS = 32
+#: Bytes of rows that one task sorts to number them.
 RUN_BYTES = 128 << 20
 
 
@@ -31,9 +32,8 @@ class Cut:
     found: str | None = None
 
 
-def _split_keys(keyed: DataFrame, shards: int, tolerance: float) -> list[str]:
-    """Keys at which each shard but the first begins."""
-    total = keyed.agg(F.coalesce(F.sum("_size"), F.lit(0))).first()[0]
+def _split_keys(keyed: DataFrame, total: int, shards: int, tolerance: float) -> list[str]:
+    """Keys at which each shard but the first begins; ``total`` is the sum of all sizes."""
     near = tolerance * total / shards
     cuts = [Cut(total * n / shards) for n in range(1, shards)]
     for digits in range(DIGITS, KEY_DIGITS + 1, DIGITS):
@@ -69,6 +69,22 @@ def _interval(key: Column, splits: list[str], first: int = 0) -> Column:
     return F.when(key < splits[mid], _interval(key, splits[:mid], first)).otherwise(_interval(key, splits[mid + 1 :], first + mid + 1))
 
 
+def _with_runs(keyed: DataFrame, total: int, run_bytes: int) -> DataFrame:
+    """``keyed`` with ``_run``, a prefix of the key; each run is sorted and counted by its own task.
+
+    Keys are hashes, so prefixes of one length hold much the same unless a group
+    of equal rows is large. There, prefixes reach into the part of the key that
+    tells the rows of a group apart.
+    """
+    digits = 1
+    while run_bytes * 16**digits < total:
+        digits += 1
+    prefix = F.substring("_key", 1, digits)
+    large = keyed.groupBy(prefix.alias("_prefix")).agg(F.sum("_size").alias("_n")).filter(F.col("_n") > 4 * run_bytes).select("_prefix", F.lit(True).alias("_large"))
+    return (keyed.withColumn("_prefix", prefix).join(hinted(large), "_prefix", "left")
+            .withColumn("_run", F.when(F.col("_large"), F.substring("_key", 1, KEY_DIGITS // 2 + digits)).otherwise(F.col("_prefix"))))
+
+
 def assign_shards(rows: DataFrame, size: str, shards: int, together: list[str], tolerance: float = 0.001,
                   run_bytes: int = RUN_BYTES) -> DataFrame:
     """``rows`` with ``shard`` (0 to shards - 1) and ``slot`` (0, 1, ... without gaps in each shard).
@@ -83,12 +99,11 @@ def assign_shards(rows: DataFrame, size: str, shards: int, together: list[str],
     digits = lambda *c: F.lpad(F.hex(F.xxhash64(*c)), 16, "0")
     key = F.concat(digits(*together), digits(F.monotonically_increasing_id()))
     keyed = written(rows.select(*order, F.coalesce(size, F.lit(0)).alias("_size"), key.alias("_key")), "shard-keys")
-    splits = _split_keys(keyed, shards, tolerance)
+    total = keyed.agg(F.coalesce(F.sum("_size"), F.lit(0))).first()[0]
+    splits = _split_keys(keyed, total, shards, tolerance)
     placed = keyed.withColumn("shard", _interval(F.col("_key"), splits))
 
-    # Large shards are numbered in several runs, each sorted and counted by its own task.
-    largest = placed.groupBy("shard").agg(F.sum("_size").alias("n")).agg(F.max("n")).first()[0] or 0
-    placed = placed.withColumn("_run", F.pmod(F.xxhash64("_key"), F.lit(1 + largest // run_bytes)))
+    placed = placed.withColumn("_run", F.lit("")) if total <= run_bytes else _with_runs(placed, total, run_bytes)
     earlier = W.partitionBy("shard").orderBy("_run").rowsBetween(W.unboundedPreceding, -1)
     runs = placed.groupBy("shard", "_run").count().select("shard", "_run", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
     number = F.row_number().over(W.partitionBy("shard", "_run").orderBy("_key"))

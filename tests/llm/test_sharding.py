@@ -20,6 +20,8 @@ def check(df, rows, shards, **options):
         own = [r for r in got if r.shard == n]
         assert sorted(r.slot for r in own) == list(range(len(own)))
         assert abs(sum(r.size for r in own) - total / shards) <= largest + 0.002 * total / shards
+        along = [r.crc for r in sorted(own, key=lambda r: r.slot)]
+        assert sum(a != b for a, b in zip(along, along[1:])) == max(0, len(set(along)) - 1)  # equal texts are neighbours
     assert {r.shard for r in got} <= set(range(shards))
     return got
 
@@ -35,6 +37,7 @@ def test_hot_text_odd_rows_and_no_rows(make_docs):
     got = check(make_docs(rows), rows, 8)
     parted = [len({r.shard for r in got if r.crc == c}) for c, n in Counter(r.crc for r in got).items() if n < 100]
     assert set(parted) == {1}
+    check(make_docs(rows), rows, 8, run_bytes=200)
     check(make_docs([]), [], 8)
     check(make_docs([(1, "x" * 100_000)]), [(1, "x" * 100_000)], 3)
 
