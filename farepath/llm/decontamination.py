@@ -1,17 +1,17 @@
 """Finding benchmark passages in documents.
 
 The word windows of all benchmark texts form one Aho-Corasick automaton, which
-reads each document once. Both sides are normalised to lower-case words between
-single spaces; hits are mapped back to places in the original text.
+reads each document once. Its letters are whole words, lower-cased and numbered,
+so it has at most ten nodes for each word of the benchmark; hits are mapped back
+to places in the original text.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +20,6 @@ from pyspark.sql import types as T
 from farepath.llm.frames import utf8
 
 WINDOW = 10
-#: Benchmark text per automaton; its nodes take some hundred times as much memory.
-AUTOMATON_BYTES = 1 << 19
 
 _SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
 _NORMAL = bytes.maketrans(_SEPARATORS + bytes(range(65, 91)), b" " * len(_SEPARATORS) + bytes(range(97, 123)))
@@ -33,15 +31,15 @@ def normal_words(text: bytes) -> list[bytes]:
     return text.translate(_NORMAL).split()
 
 
-def item_windows(items: list[tuple[str | None, bytes]], size: int) -> dict[str, tuple[int, list[str]]]:
-    """Each window of ``size`` words of the items, between spaces, with its length and its items' ids."""
-    found: dict[str, tuple[int, set]] = {}
+def item_windows(items: Iterable[tuple[str | None, bytes]], size: int) -> tuple[dict[bytes, int], dict[tuple[int, ...], list[str]]]:
+    """A number from 1 for each word of the items, and each window of ``size`` words, as numbers, with the ids of its items."""
+    numbers: dict[bytes, int] = {}
+    found: dict[tuple[int, ...], set] = {}
     for item, text in items:
-        words = normal_words(text)
+        words = tuple(numbers.setdefault(w, len(numbers) + 1) for w in normal_words(text))
         for i in range(max(1, len(words) - size + 1) if words else 0):
-            part = words[i : i + size]
-            found.setdefault(f" {b' '.join(part).decode('latin-1')} ", (len(part), set()))[1].add(item)
-    return {w: (n, sorted(i for i in ids if i is not None)) for w, (n, ids) in found.items()}
+            found.setdefault(words[i : i + size], set()).add(item)
+    return numbers, {w: sorted(i for i in ids if i is not None) for w, ids in found.items()}
 
 
 def _spans(text: bytes, hit: set[int]) -> list[dict]:
@@ -66,8 +64,7 @@ def _spans(text: bytes, hit: set[int]) -> list[dict]:
     return out
 
 
-def mark_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
-                        automaton_bytes: int = AUTOMATON_BYTES) -> DataFrame:
+def mark_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` with the benchmark text found in them.
 
     A benchmark row (item_id, text) occurs where ``window`` of its consecutive
@@ -77,50 +74,39 @@ def mark_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
     are not named) and ``spans`` (character offsets of the hit runs). A null
     text has no words.
 
-    A benchmark larger than ``automaton_bytes`` is split over several automata,
-    each read by one further pass of the same scan.
+    Every executor holds the whole benchmark, so it has to be a set of test
+    items, not another corpus.
     """
-    size = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    parts = max(1, -(-size // automaton_bytes))
-    added = T.StructType.fromDDL("n_words bigint, n_hit bigint, item_ids array<string>, spans array<struct<start: int, end: int>>, _hit array<int>")
-    kept = [f for f in docs.schema.fields if f.name not in added.names]
-    out = docs.select(*(f.name for f in kept))
-    for part in range(parts):
-        own = benchmark.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) == part) if parts > 1 else benchmark
-        items = [(r[0], (r[1] or "").encode()) for r in own.select(F.col("item_id").cast("string"), "text").toLocalIterator()]
-        out = _scan(out, T.StructType(kept + added.fields), docs.sparkSession.sparkContext.broadcast(item_windows(items, window)), part > 0)
-    return out.drop("_hit")
-
-
-def _scan(docs: DataFrame, schema: T.StructType, shared, again: bool) -> DataFrame:
-    """One pass with one automaton; ``again`` adds to what earlier passes found."""
-    kept = schema.names[:-5]
+    rows = benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator()
+    shared = docs.sparkSession.sparkContext.broadcast(item_windows(((r[0], (r[1] or "").encode()) for r in rows), window))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = ahocorasick.Automaton()
-        for words, value in shared.value.items():
-            automaton.add_word(words, value)
+        numbers, windows = shared.value
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        for words, items in windows.items():
+            automaton.add_word(words, (len(words), items))
         automaton.make_automaton()
         for batch in batches:
-            counts, hits, named, places = [], [], [], []
-            column = lambda name: batch.column(batch.schema.get_field_index(name))
-            before = zip(column("_hit").to_pylist(), column("item_ids").to_pylist(), strict=True) if again else None
-            for text in utf8(column("text")):
-                words = normal_words(text)
-                line = b" " + b" ".join(words) + b" "
-                hit, ids = map(set, next(before)) if before else (set(), set())
-                found = list(automaton.iter(line.decode("latin-1"))) if len(automaton) else []
-                if found:
-                    ends = np.searchsorted(np.flatnonzero(np.frombuffer(line, np.uint8) == 32), [e for e, _ in found])
-                    for end, (_, (n, items)) in zip(ends.tolist(), found, strict=True):
-                        hit.update(range(end - n, end))
-                        ids.update(items)
-                counts.append(len(words))
-                hits.append(sorted(hit))
-                named.append(sorted(ids))
-                places.append(_spans(text, hit) if hit else [])
-            added = [pa.array(counts, pa.int64()), pa.array(map(len, hits), pa.int64()), pa.array(named, pa.list_(pa.string())),
-                     pa.array(places, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), pa.array(hits, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays([*map(column, kept), *added], names=schema.names)
-
+            added = [_found(text, numbers, automaton if windows else None) for text in utf8(batch.column(batch.schema.get_field_index("text")))]
+            columns = list(zip(*added, strict=True)) or [()] * len(new.fields)
+            kept = [batch.column(batch.schema.get_field_index(n)) for n in names]
+            yield pa.RecordBatch.from_arrays([*kept, *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], names=schema.names)
+
+    new = T.StructType.fromDDL("n_words bigint, n_hit bigint, item_ids array<string>, spans array<struct<start: int, end: int>>")
+    types = [pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))]
+    kept_fields = [f for f in docs.schema.fields if f.name not in new.names]
+    names = [f.name for f in kept_fields]
+    schema = T.StructType(kept_fields + new.fields)
     return docs.mapInArrow(run, schema)
+
+
+def _found(text: bytes, numbers: dict[bytes, int], automaton: ahocorasick.Automaton | None) -> tuple[int, int, list[str], list[dict]]:
+    """Words of a text, hit words, items found and spans; words that no item has are 0 to the automaton."""
+    words = tuple(numbers.get(w, 0) for w in normal_words(text))
+    hit: set[int] = set()
+    ids: set[str] = set()
+    if automaton and words:
+        for end, (n, items) in automaton.iter(words):
+            hit.update(range(end + 1 - n, end + 1))
+            ids.update(items)
+    return len(words), len(hit), sorted(ids), _spans(text, hit) if hit else []

@@ -1,8 +1,6 @@
 import re
 from collections import Counter
 
-import pytest
-
 from farepath.llm.decontamination import mark_benchmark_text
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -33,16 +31,15 @@ def expected(docs, items, size=10):
     return Counter(out)
 
 
-def got(df, benchmark, **options):
-    return Counter((r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids)) for r in mark_benchmark_text(df, benchmark, **options).collect())
+def got(df, benchmark):
+    return Counter((r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids)) for r in mark_benchmark_text(df, benchmark).collect())
 
 
-@pytest.mark.parametrize("automaton_bytes", [1 << 19, 3000])
-def test_equals_direct_search(spark, data_root, sample_docs, automaton_bytes):
+def test_equals_direct_search(spark, data_root, sample_docs):
     items = spark.read.parquet(f"{data_root}/odd/benchmark.parquet")
     rows = [tuple(r) for r in items.collect()]
     for df, docs in sample_docs:
-        assert got(df, items, automaton_bytes=automaton_bytes) == expected(docs, rows)
+        assert got(df, items) == expected(docs, rows)
 
 
 def test_odd_rows(spark, make_docs):
