@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farepath.session import new_output_dir
+from farepath.tables import write_once
 
 
 #: Rows of two or three numbers that may be sent to every executor.
@@ -35,7 +36,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     executor costs no more than its own running tasks.
     """
     path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    write_once(df, path)
     back = df.sparkSession.read.schema(df.schema).parquet(path)
     _folders[back] = path
     return back

@@ -25,7 +25,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from farepath.llm.components import connected_components
-from farepath.llm.frames import add_columns, hinted, slices, utf8, written
+from farepath.llm.frames import add_columns, discard, hinted, slices, utf8, written
 from farepath.llm.shingles import mixed, shingle_set
 
 SHINGLE_WORDS = 3
@@ -141,10 +141,13 @@ def link_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int = S
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("_text"))
     described = written(add_columns(keyed, describe, "n_shingles bigint, set bigint, parts array<bigint>, least int").drop("text"), "described")
 
-    meeting = meeting_sets(described.filter("set IS NOT NULL").groupBy("set").agg(F.first("parts").alias("parts")))
-    meeting = sharing_enough(meeting, described.filter("set IS NOT NULL").select("set", "least").distinct())
+    all_meeting = meeting_sets(described.filter("set IS NOT NULL").groupBy("set").agg(F.first("parts").alias("parts")))
+    meeting = sharing_enough(all_meeting, described.filter("set IS NOT NULL").select("set", "least").distinct())
+    discard(all_meeting)
     keys = described.join(hinted(meeting.select("set").distinct()), "set", "left_semi").groupBy("set").agg(F.min("_text").alias("_text"))
-    groups = similar_groups(meeting, _shingle_table(docs, keys, shingle_words), percent)
+    tokens = _shingle_table(docs, keys, shingle_words)
+    groups = similar_groups(meeting, tokens, percent)
+    discard(meeting, tokens)
 
     named = described.join(groups.withColumnRenamed("node", "set"), "set", "left").select("doc_id", "_text", "n_shingles", F.coalesce("component", "set").alias("_group"))
     lowest = named.filter("_group IS NOT NULL").groupBy("_group").agg(F.min("doc_id").alias("_lowest"))
@@ -170,10 +173,14 @@ def sharing_enough(meeting: DataFrame, least: DataFrame) -> DataFrame:
     common go here, before their shingles are read. What they shared no longer
     counts for the rest, so a second look finds more of them.
     """
-    for _ in range(2):
+    def looked_through(meeting: DataFrame) -> DataFrame:
         enough = meeting.groupBy("set").agg(F.count("*").alias("n")).join(least, "set").filter("n >= least").select("set")
-        meeting = _shared_parts(meeting.join(enough, "set", "left_semi").select("set", "part"))
-    return meeting
+        return _shared_parts(meeting.join(enough, "set", "left_semi").select("set", "part"))
+
+    once = looked_through(meeting)
+    twice = looked_through(once)
+    discard(once)
+    return twice
 
 
 def _differing(a: str, b: str) -> Column:
@@ -196,6 +203,7 @@ def similar_groups(meeting: DataFrame, tokens: DataFrame, percent: int) -> DataF
     links = written(members.filter(near).select(F.col("group").alias("a"), F.col("set").alias("b")), "links")
     components = connected_components(links)
     more = _links_inside(members, tokens, components, percent)
+    discard(members)
     return components if more.isEmpty() else connected_components(links.union(more))
 
 
@@ -203,16 +211,19 @@ def _links_inside(members: DataFrame, tokens: DataFrame, components: DataFrame,
     """Links (a, b) that connect all similar members of each group, beyond those that ``components`` connects already."""
     known = members.join(components.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     unsettled = known.groupBy("group").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    known = written(known.join(hinted(unsettled.select("group", "members")), "group"), "groups")
+    known = written(known.join(hinted(unsettled.select("group", "members")), "group"), "open-groups")
 
     # Differences from the centre become differences from what most members have.
     usual = (known.select("group", "members", F.explode("differs").alias("token")).groupBy("group", "members", "token").agg(F.count("*").alias("n"))
              .filter("2 * n > members").groupBy("group").agg(F.collect_list("token").alias("usual")))
     own = known.join(usual, "group", "left").withColumn("usual", F.coalesce("usual", F.array().cast("array<bigint>")))
-    own = written(own.select("group", "set", "component", "size", _differing("differs", "usual").alias("differs")), "groups")
+    own = written(own.select("group", "set", "component", "size", _differing("differs", "usual").alias("differs")), "own-differences")
+    discard(known)
 
     links = _close_to_usual(own, percent).union(_similar(_sharing_rare_tokens(own, percent), tokens, percent))
-    return written(links.distinct(), "links")
+    links = written(links.distinct(), "links")
+    discard(own)
+    return links
 
 
 def _close_to_usual(own: DataFrame, percent: int) -> DataFrame:
