@@ -11,6 +11,7 @@ from farepath.operators.revenue import airport_revenue
 from farepath.operators.trips import with_service_date
 from farepath.schemas import DEFAULTS
 from farepath.sources.trip_lines import read_trips
+from farepath.streaming.ingest import text_stream
 
 
 def store_trips_by_date(trips: DataFrame, path: str, tz: str = DEFAULTS.tz) -> None:
@@ -109,16 +110,15 @@ class RevenueTable:
 
 def incremental_daily_revenue(spark: SparkSession, source_dir: str, table_path: str, checkpoint_dir: str,
                               **kwargs) -> DataFrame:
-    """Merge trip text files arriving under ``source_dir`` into the revenue table, one file per batch.
+    """Merge trip text files arriving under ``source_dir`` into the revenue table.
 
-    A file stream picks up each new file once (oldest first); the stream's
+    A file stream picks up each new file once (oldest first), and files that
+    wait together are merged together; the stream's
     checkpoint and the names of merged files make restarts exact, also with a new checkpoint.  Runs until the
     files present have been merged and returns the table.
     """
     table = RevenueTable(spark, table_path)
-    stream = (spark.readStream.format("text").option("maxFilesPerTrigger", 1)
-              .option("recursiveFileLookup", "true").load(source_dir)
-              .withColumn("_source", F.col("_metadata.file_path")))
+    stream = text_stream(spark, source_dir).withColumn("_source", F.col("_metadata.file_path"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge_batch(batch, **kwargs)

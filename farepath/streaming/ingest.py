@@ -16,6 +16,9 @@ from farepath.schemas import DEFAULTS, GPS_SEGMENTS, SEGMENT_COLUMNS
 from farepath.sources import segment_lines as seglines
 from farepath.sources.text_files import number_lines, relative_name, root_path
 
+#: Bytes of text files, as stored, that one micro-batch takes up.
+BATCH_BYTES = 512 << 20
+
 
 def rejection_reason(min_lat: float = DEFAULTS.min_lat, max_lon: float = DEFAULTS.max_lon,
                      max_duration_ms: int = DEFAULTS.max_duration_ms):
@@ -54,6 +57,17 @@ def ingest_segments(spark: SparkSession, source_dir: str, valid_path: str, quara
     return spark.read.parquet(valid_path).select(*SEGMENT_COLUMNS, "received_at")
 
 
+def text_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Text files under ``source_dir`` as a stream of lines, oldest file first.
+
+    Files that wait together go into one micro-batch, up to BATCH_BYTES or
+    ``files_per_batch`` of them, so that a backlog of many small files costs
+    what its lines cost.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    return spark.readStream.format("text").options(**limit).option("recursiveFileLookup", "true").load(source_dir)
+
+
 def ingest_lines(spark: SparkSession, source_dir: str, segments_path: str, quarantine_path: str,
                  checkpoint_dir: str, files_per_batch: int = 1, tz: str = DEFAULTS.tz) -> DataFrame:
     """Parse feed files as they land under ``source_dir`` into typed segments; quarantine malformed lines.
