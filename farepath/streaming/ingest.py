@@ -69,7 +69,7 @@ def text_stream(spark: SparkSession, source_dir: str, files_per_batch: int | Non
 
 
 def ingest_lines(spark: SparkSession, source_dir: str, segments_path: str, quarantine_path: str,
-                 checkpoint_dir: str, files_per_batch: int = 1, tz: str = DEFAULTS.tz) -> DataFrame:
+                 checkpoint_dir: str, files_per_batch: int | None = None, tz: str = DEFAULTS.tz) -> DataFrame:
     """Parse feed files as they land under ``source_dir`` into typed segments; quarantine malformed lines.
 
     Each new file is read once and wholly inside one micro-batch, so its
@@ -77,8 +77,7 @@ def ingest_lines(spark: SparkSession, source_dir: str, segments_path: str, quara
     (``batch=<id>``) and replaces it when re-run after a restart.
     """
     root = root_path(spark, source_dir)
-    stream = (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch)
-              .option("recursiveFileLookup", "true").load(source_dir)
+    stream = (text_stream(spark, source_dir, files_per_batch)
               .select("value", F.col("_metadata.file_path").alias("_path"),
                       F.col("_metadata.file_block_start").alias("_block"), relative_name(root).alias("file_name")))
 
