@@ -27,6 +27,7 @@ from farepath.functions.localtime import local_date, local_hour
 from farepath.operators.segments import fill_defaults, speed_kmh
 from farepath.operators.tracks import DEFAULT_CHUNK_ROWS, track_states
 from farepath.schemas import DEFAULTS, SEGMENT_COLUMNS
+from farepath.tables import stored
 
 
 def _finite(c) -> Column:
@@ -109,9 +110,6 @@ def _segment_context(segments: DataFrame, bucket_ms: int = 600_000) -> DataFrame
         F.coalesce("start_ms", F.lit(0).cast("bigint")).alias("start_ms"),
         F.coalesce("end_ms", F.lit(0).cast("bigint")).alias("end_ms"),
         *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("start_lat", "start_lon", "end_lat", "end_lon")])
-    dist = haversine_km("start_lat", "start_lon", "end_lat", "end_lon")
-    filled = filled.withColumn("distance_km", dist).withColumn(
-        "speed_kmh", speed_kmh(F.col("distance_km"), F.col("start_ms"), F.col("end_ms")))
     filled = filled.withColumn("_bucket", F.floor(F.col("start_ms") / F.lit(bucket_ms)))
     order = ("start_ms", "end_ms", "so_raw", "eo_raw")
     row = F.struct(*order)
@@ -130,10 +128,15 @@ def _segment_context(segments: DataFrame, bucket_ms: int = 600_000) -> DataFrame
 
     placed = filled.withColumns({"_prev": F.lag(row).over(w), "_next": F.lead(row).over(w)})
     joined = placed.join(edges, F.col("taxi_id").eqNullSafe(F.col("_taxi")) & (F.col("_bucket") == F.col("to")), "left")
-    return joined.select(
+    # Training reads the rows many times, so the neighbours are looked up once and
+    # stored; what follows from a row alone is cheaper to compute again than to keep.
+    found = stored(joined.select(
         *[c for c in filled.columns if c != "_bucket"],
         flag(F.coalesce("_prev", "_before"), "eo_raw").alias("prev_end_flag"),
-        flag(F.coalesce("_next", "_after"), "so_raw").alias("next_start_flag"))
+        flag(F.coalesce("_next", "_after"), "so_raw").alias("next_start_flag")), "segment-context")
+    dist = haversine_km("start_lat", "start_lon", "end_lat", "end_lon")
+    return found.withColumn("distance_km", dist).withColumn(
+        "speed_kmh", speed_kmh(F.col("distance_km"), F.col("start_ms"), F.col("end_ms")))
 
 
 def occupancy_imputation(segments: DataFrame, num_trees: int = 30, seed: int = 3) -> DataFrame:

@@ -137,3 +137,10 @@ def test_neighbour_flags_cross_bucket_edges(spark):
     got = {(r.taxi_id, r.start_ms // minute): (r.prev_end_flag, r.next_start_flag) for r in models._segment_context(segments).collect()}
     assert got == {(1, 8): (-1, 0), (1, 9): (1, -1), (1, 10): (0, -1), (1, 21): (-1, 1), (1, 29): (1, -1), (2, 11): (-1, -1),
                    (None, 9): (-1, 0), (None, 10): (1, -1)}
+
+
+def test_neighbours_are_looked_up_once_for_all_training_steps(spark):
+    fields = "taxi_id int, start_ms bigint, start_lat double, start_lon double, start_occupied boolean, end_ms bigint, end_lat double, end_lon double, end_occupied boolean"
+    context = models._segment_context(spark.createDataFrame([(1, 0, 37.7, -122.4, True, 1000, 37.7, -122.4, None)], fields))
+    assert context.count() == 1
+    assert "Exchange" not in context._jdf.queryExecution().executedPlan().toString()
