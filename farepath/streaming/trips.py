@@ -1,29 +1,44 @@
 """Trips, daily airport revenue and airport arrivals kept exact while segments arrive late.
 
-A late segment can create, change, renumber or remove trips of its taxi, so
-every micro-batch appends its rows to a segment store partitioned by (batch,
-taxi bucket), rebuilds the trips of the taxis it touched from their whole
-stored track, merges them with the other trips of those buckets and
-overwrites the bucket partitions of the trip table (dynamic partition
-overwrite: upserts and deletes in one step).  Per-bucket daily revenue partials are rewritten the
-same way, and the daily table is their sum.  Every write is keyed by the
-batch id or bucket, so a batch re-run after a restart changes nothing.
+A late segment can create, change, renumber or remove trips of its taxi, but
+only those after it. Each micro-batch therefore takes up the track of every
+taxi that it touches at the last resting point before the earliest new
+segment: a time at which no trip was open and whose trip number is known. From
+there on it rebuilds the trips and the resting points. The batch says from
+where it rebuilt each taxi, which replaces what earlier batches stored beyond
+that point (upserts and deletes in one step). So a batch costs what it brings
+and what its late rows reach back to, however long the history is.
+
+Every write is keyed by the batch id, and what a batch rebuilt counts once its
+list of rebuilt taxis exists, written last. A batch re-run after a restart
+changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farepath.operators.fleet import airport_arrivals
 from farepath.operators.revenue import priced_trips
+from farepath.operators.segments import PICKUP, valid_segments
 from farepath.operators.trips import filter_trips_near
-from farepath.operators.tracks import DEFAULT_CHUNK_ROWS, build_trips
+from farepath.operators.tracks import DEFAULT_CHUNK_ROWS, completed_attempt_rows, fold_trips, track_states
 from farepath.schemas import SEGMENT_COLUMNS
-from farepath.session import shared_dir
 from farepath.streaming.ingest import segment_stream
+from farepath.tables import stored
 
 TRIP_COLUMNS = ["taxi_id", "trip_seq", "start_ms", "end_ms", "num_stops", "stops"]
+#: Resting points are looked for once in so much time of a track.
+REST_MS = 6 * 3_600_000
+_BEGINNING = -(1 << 63)
+
+_SCHEMAS = {
+    "rebuilt": "taxi_id int, from_ms bigint, trips_before int, batch int",
+    "rests": "taxi_id int, rest_ms bigint, trips_before int, batch int",
+    "trips": "taxi_id int, trip_seq int, start_ms bigint, end_ms bigint, num_stops int, stops array<struct<lat:double,lon:double>>, batch int",
+    "fares": "taxi_id int, trip_seq int, service_date date, fare double, batch int",
+}
 
 
 def taxi_bucket(buckets: int):
@@ -31,12 +46,20 @@ def taxi_bucket(buckets: int):
     return F.pmod(F.xxhash64("taxi_id"), F.lit(buckets)).cast("int")
 
 
+def resting_points(states: DataFrame) -> DataFrame:
+    """Times at which a taxi had no open trip (taxi_id, rest_ms), with the number of its last trip before."""
+    before = F.col("trip_seq") - F.when((F.col("transition") == PICKUP) & ~F.col("open_before"), 1).otherwise(0)
+    first = F.min_by(F.struct("open_before", before.alias("trips_before")), "pos")
+    span = F.floor(F.col("start_ms") / F.lit(REST_MS)).cast("bigint")
+    spans = states.groupBy("taxi_id", span.alias("span")).agg(first.alias("first"))
+    return spans.filter("NOT first.open_before").select(
+        "taxi_id", (F.col("span") * REST_MS).alias("rest_ms"), F.col("first.trips_before").cast("int").alias("trips_before"))
+
+
 class LiveTrips:
-    """The segment store, trip table and daily revenue partials under one root folder."""
+    """The segment store, trips, airport fares and daily revenue under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64, chunk_rows: int = DEFAULT_CHUNK_ROWS):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(shared_dir(spark))
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
@@ -46,72 +69,85 @@ class LiveTrips:
     def segments_path(self) -> str:
         return f"{self.root}/segments"
 
-    @property
-    def trips_path(self) -> str:
-        return f"{self.root}/trips"
-
     @property
     def daily_path(self) -> str:
-        return f"{self.root}/daily_partials"
+        return f"{self.root}/daily"
+
+    def _write(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id}")
 
-    def _has_trips(self) -> bool:
+    def _read(self, name: str) -> DataFrame:
+        """All stored rows of a table, with their batch."""
         jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.trips_path)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(path)
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        if not path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            return self.spark.createDataFrame([], _SCHEMAS[name])
+        return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{self.root}/{name}")
+
+    def _current(self, name: str, last_batch: int | None = None) -> DataFrame:
+        """Rows of a table that no later batch, up to ``last_batch``, has rebuilt."""
+        rebuilt = self._read("rebuilt")
+        if last_batch is not None:
+            rebuilt = rebuilt.filter(F.col("batch") <= last_batch)
+        later = Window.partitionBy("taxi_id").orderBy("batch").rowsBetween(1, Window.unboundedFollowing)
+        value, limit = ("rest_ms", "from_ms") if name == "rests" else ("trip_seq", "trips_before")
+        limits = rebuilt.select("taxi_id", "batch", F.min(limit).over(later).alias("_limit"))
+        rows = self._read(name).join(limits, ["taxi_id", "batch"])
+        return rows.filter(F.col("_limit").isNull() | (F.col(value) <= F.col("_limit"))).drop("_limit")
+
+    def _starts(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """For each taxi of ``new``, from when on its track has to be rebuilt and the number of its last trip before."""
+        first = new.groupBy("taxi_id").agg(F.min("start_ms").alias("_first"))
+        rests = self._current("rests", batch_id - 1).select("taxi_id", "rest_ms", "trips_before")
+        last = (first.join(rests, "taxi_id").filter("rest_ms <= _first").groupBy("taxi_id")
+                .agg(F.max(F.struct("rest_ms", "trips_before")).alias("_rest")))
+        return first.join(last, "taxi_id", "left").select(
+            "taxi_id", F.coalesce("_rest.rest_ms", F.lit(_BEGINNING)).alias("from_ms"),
+            F.coalesce("_rest.trips_before", F.lit(0)).alias("trips_before"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the batch's segments and rebuild the trips of the taxis it touched.
-
-        Only the touched taxis' stored tracks are rebuilt; the other trips of
-        their buckets are carried over.  The merged bucket contents are
-        checkpointed before they overwrite the partitions they were read from.
-        """
-        rows = batch.select(*SEGMENT_COLUMNS, "received_at").withColumn("bucket", taxi_bucket(self.buckets))
+        """Store the batch's valid segments and rebuild the trips that they can change."""
+        rows = valid_segments(batch.select(*SEGMENT_COLUMNS)).withColumn("bucket", taxi_bucket(self.buckets))
         rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.segments_path}/batch={batch_id}")
-        written = self.spark.read.parquet(f"{self.segments_path}/batch={batch_id}")
-        touched = [r.bucket for r in written.select("bucket").distinct().collect()]
+        schema = rows.schema
+        new = self.spark.read.schema(schema).parquet(f"{self.segments_path}/batch={batch_id}")
+        touched = [r.bucket for r in new.select("bucket").distinct().collect()]
         if not touched:
             return
-        taxis = written.select("taxi_id").distinct()
-        stored = self.spark.read.parquet(self.segments_path)
+        starts = stored(self._starts(new, batch_id), "starts")
+        earliest = starts.agg(F.min("from_ms")).first()[0]
         # Only batches already committed by the stream plus this one are read.
-        stored = stored.filter((F.col("batch") <= F.lit(batch_id)) & F.col("bucket").isin(touched))
-        stored = stored.join(taxis, "taxi_id", "left_semi")
-        rebuilt = build_trips(stored.drop("batch", "bucket"), chunk_rows=self.chunk_rows) \
-            .withColumn("bucket", taxi_bucket(self.buckets))
-        merged = rebuilt
-        if self._has_trips():
-            kept = (self.spark.read.parquet(self.trips_path)
-                    .filter(F.col("bucket").isin(touched) & F.col("taxi_id").isNotNull())
-                    .join(taxis, "taxi_id", "left_anti"))
-            merged = rebuilt.unionByName(kept.select(*rebuilt.columns))
-        # A placeholder row per touched bucket makes the overwrite replace buckets
-        # whose trips all disappeared; readers skip rows without a taxi.
-        marks = self.spark.createDataFrame([(b,) for b in touched], "bucket int")
-        merged = merged.unionByName(marks, allowMissingColumns=True).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-         .parquet(self.trips_path))
-        daily = self._bucket_daily(merged.filter(F.col("taxi_id").isNotNull()))
-        daily = daily.unionByName(marks, allowMissingColumns=True)
-        (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-         .parquet(self.daily_path))
-
-    @staticmethod
-    def _bucket_daily(trips: DataFrame) -> DataFrame:
-        """Airport revenue per (bucket, service_date) of the given trips."""
-        near = filter_trips_near(trips)
-        return (priced_trips(near).groupBy("bucket", "service_date")
-                .agg(F.sum("fare").alias("revenue"), F.count(F.lit(1)).alias("trips")))
+        history = (self.spark.read.schema(schema.add("batch", "integer")).parquet(self.segments_path)
+                   .filter((F.col("batch") <= F.lit(batch_id)) & F.col("bucket").isin(touched) & (F.col("start_ms") >= F.lit(earliest))))
+        again = history.join(starts, "taxi_id").filter("start_ms >= from_ms").select(*SEGMENT_COLUMNS)
+        states = stored(track_states(again, chunk_rows=self.chunk_rows, validate=False), "track-states")
+
+        def numbered_on(found: DataFrame, number: str) -> DataFrame:
+            on = (F.col(number) + F.col("_before")).cast("int")
+            return found.join(starts.select("taxi_id", F.col("trips_before").alias("_before")), "taxi_id").withColumn(number, on).drop("_before")
+
+        self._write(numbered_on(resting_points(states), "trips_before"), "rests", batch_id)
+        self._write(numbered_on(fold_trips(completed_attempt_rows(states)), "trip_seq"), "trips", batch_id)
+        near = filter_trips_near(self.spark.read.parquet(f"{self.root}/trips/batch={batch_id}"))
+        self._write(priced_trips(near).select("taxi_id", "trip_seq", "service_date", "fare"), "fares", batch_id)
+        self._write(starts.coalesce(1), "rebuilt", batch_id)
+        self._update_daily()
+
+    def _update_daily(self) -> None:
+        """Replaces the stored revenue of every date by the sum of its current fares; dates that lost all trips get none."""
+        dates = self._read("fares").select("service_date").distinct()
+        totals = self._current("fares").groupBy("service_date").agg(F.sum("fare").alias("revenue"), F.count(F.lit(1)).alias("trips"))
+        (dates.join(totals, "service_date", "left").coalesce(1).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("service_date").parquet(self.daily_path))
 
     def trips(self) -> DataFrame:
         """The current trip table."""
-        return self.spark.read.parquet(self.trips_path).filter(F.col("taxi_id").isNotNull()).select(*TRIP_COLUMNS)
+        return self._current("trips").select(*TRIP_COLUMNS)
 
     def daily_revenue(self) -> DataFrame:
-        """The current daily airport revenue: the sum of the per-bucket partials."""
-        p = self.spark.read.parquet(self.daily_path).filter(F.col("service_date").isNotNull())
-        return p.groupBy("service_date").agg(F.sum("revenue").alias("revenue"))
+        """The current daily airport revenue."""
+        daily = self.spark.read.schema("revenue double, trips bigint, service_date date").parquet(self.daily_path)
+        return daily.filter("trips > 0").select("service_date", "revenue")
 
 
 def maintain_trips(spark: SparkSession, source_dir: str, root: str, checkpoint_dir: str,
