@@ -4,8 +4,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from farepath.operators.fleet import airport_arrivals
 from farepath.operators.tracks import build_trips
-from farepath.streaming.trips import LiveTrips
+from farepath.streaming.trips import LiveTrips, streaming_airport_arrivals
 
 HOUR = 3_600_000
 
@@ -31,6 +32,7 @@ def test_late_rows_change_only_what_follows_them(spark, workdir):
         live.apply_batch(spark.createDataFrame(rows[a:b], fields).withColumn("received_at", F.lit(None).cast("timestamp")), n)
         so_far = build_trips(spark.createDataFrame(rows[:b], fields))
         assert sorted(live.trips().collect()) == sorted(so_far.collect())
+        assert sorted(streaming_airport_arrivals(live).collect()) == sorted(airport_arrivals(so_far).collect())
     # The last but one batch reached back a day or two, and only what followed was rebuilt.
     rebuilt = spark.read.parquet(f"{workdir}/tables/trips/batch=2").count()
     assert 0 < rebuilt < so_far.count() * 0.6
