@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from farepath.operators.fleet import airport_arrivals
+from farepath.operators.revenue import airport_revenue
 from farepath.operators.tracks import build_trips
 from farepath.streaming.trips import LiveTrips, streaming_airport_arrivals
 
@@ -33,6 +34,8 @@ def test_late_rows_change_only_what_follows_them(spark, workdir):
         so_far = build_trips(spark.createDataFrame(rows[:b], fields))
         assert sorted(live.trips().collect()) == sorted(so_far.collect())
         assert sorted(streaming_airport_arrivals(live).collect()) == sorted(airport_arrivals(so_far).collect())
+        daily = {r.service_date: round(r.revenue, 6) for r in live.daily_revenue().collect()}
+        assert daily == {r.service_date: round(r.revenue, 6) for r in airport_revenue(so_far).collect()}
     # The last but one batch reached back a day or two, and only what followed was rebuilt.
     rebuilt = spark.read.parquet(f"{workdir}/tables/trips/batch=2").count()
     assert 0 < rebuilt < so_far.count() * 0.6
