@@ -1,10 +1,11 @@
 import random
 from collections import Counter
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from farepath.llm.substring_dedup import remove_repeated_strings, suffix_array
+from farepath.llm.substring_dedup import remove_repeated_strings, stretches, suffix_array
 
 
 def expected(rows, length):
@@ -45,3 +46,24 @@ def test_odd_rows(make_docs):
 def test_suffixes_are_sorted(text):
     text = text.encode()
     assert suffix_array(text, len(text)) == sorted(range(len(text)), key=lambda i: text[i:])
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text("abc", min_size=1, max_size=60), st.data())
+def test_sorts_only_what_some_suffixes_need(text, data):
+    starts = sorted(data.draw(st.sets(st.integers(0, len(text) - 1), min_size=1)))
+    text = text.encode()
+    found = suffix_array(text, len(text), np.array(starts))
+    assert found == sorted(set(found), key=lambda i: text[i:]) and set(starts) <= set(found)
+    beyond = set(found) - set(starts)
+    assert all(i - 1 in found and text[i - 1:] > text[i:] for i in beyond)
+
+
+def test_a_passage_in_many_texts_is_sorted_once():
+    rng = random.Random(2)
+    word = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n)).encode()
+    passage = word(3000)
+    found = [stretches(word(rng.randrange(300, 400)) + passage + word(300), 200) for _ in range(40)]
+    alone = len(stretches(passage, 200)[0])
+    shared = Counter(pair for anchor, stretch, *_ in found for pair in set(zip(anchor.tolist(), stretch.tolist())))
+    assert sum(n == 40 for n in shared.values()) >= alone - 4
