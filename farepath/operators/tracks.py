@@ -84,17 +84,19 @@ def track_states(segments: DataFrame,
     """
     v = valid_segments(segments, min_lat, max_lon, max_duration_ms) if validate else segments
     v = v.select(*SEGMENT_COLUMNS)
-    # Only the segment columns, the chunk and the control event cross the
-    # shuffle; both scans of the chunked track then read the same exchange.
-    # Measures and labels are recomputed from the segment columns afterwards.
+    # Only the segment columns, the chunk, the control event and the speeding
+    # test cross the shuffle; both scans of the chunked track then read the same
+    # exchange. Measures and labels are recomputed from the segment columns afterwards.
     so = F.coalesce(F.col("start_occupied"), F.lit(False))
     eo = F.coalesce(F.col("end_occupied"), F.lit(False))
     is_pickup, is_ride, is_dropoff = ~so & eo, so & eo, so & ~eo
     dist = haversine_km("start_lat", "start_lon", "end_lat", "end_lon")
     speed = speed_kmh(dist, F.col("start_ms"), F.col("end_ms"))
-    voids = is_ride & ~F.isnan(speed) & (speed > F.lit(float(max_speed_kmh)))
+    # One column after the other, so that each row's distance is computed once.
+    v = v.withColumn("_km", dist).withColumn("_kmh", speed_kmh(F.col("_km"), F.col("start_ms"), F.col("end_ms")))
+    v = v.withColumn("_voids", is_ride & ~F.isnan("_kmh") & (F.col("_kmh") > F.lit(float(max_speed_kmh)))).drop("_km", "_kmh")
     v = v.withColumn("_ctrl", F.when(is_pickup, F.lit(True)).when(is_dropoff, F.lit(False))
-                     .when(voids, F.lit(False)))
+                     .when(F.col("_voids"), F.lit(False)))
     v = chunk_tracks(v, chunk_rows)
 
     w = Window.partitionBy("taxi_id", "chunk").orderBy(*TRACK_ORDER)
@@ -143,7 +145,7 @@ def track_states(segments: DataFrame,
         *SEGMENT_COLUMNS, "chunk",
         (F.col("_pos_before") + F.col("_idx")).cast("bigint").alias("pos"),
         transition().alias("transition"), dist.alias("distance_km"), speed.alias("speed_kmh"),
-        voids.alias("voids_trip"),
+        F.col("_voids").alias("voids_trip"),
         open_before.alias("open_before"),
         (F.col("_pickups_before") + F.col("_pickups")).cast("bigint").alias("attempt"),
         (F.col("_new_before") + F.col("_fresh_upto") + lead_bonus).cast("int").alias("trip_seq"),

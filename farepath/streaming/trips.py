@@ -32,6 +32,8 @@ TRIP_COLUMNS = ["taxi_id", "trip_seq", "start_ms", "end_ms", "num_stops", "stops
 #: Resting points are looked for once in so much time of a track.
 REST_MS = 6 * 3_600_000
 _BEGINNING = -(1 << 63)
+#: What resting points and trips are made of.
+_STATE_COLUMNS = ["taxi_id", "pos", "start_ms", "start_lat", "start_lon", "end_ms", "end_lat", "end_lon", "transition", "voids_trip", "open_before", "attempt", "trip_seq", "in_trip"]
 
 _SCHEMAS = {
     "rebuilt": "taxi_id int, from_ms bigint, trips_before int, batch int",
@@ -108,19 +110,19 @@ class LiveTrips:
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch's valid segments and rebuild the trips that they can change."""
         rows = valid_segments(batch.select(*SEGMENT_COLUMNS)).withColumn("bucket", taxi_bucket(self.buckets))
-        rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.segments_path}/batch={batch_id}")
+        # A bucket is one file, written beside the others however few files the batch came in.
+        rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.segments_path}/batch={batch_id}")
         schema = rows.schema
         new = self.spark.read.schema(schema).parquet(f"{self.segments_path}/batch={batch_id}")
-        touched = [r.bucket for r in new.select("bucket").distinct().collect()]
+        starts = stored(self._starts(new, batch_id), "starts")
+        earliest, touched = starts.agg(F.min("from_ms"), F.collect_set(taxi_bucket(self.buckets))).first()
         if not touched:
             return
-        starts = stored(self._starts(new, batch_id), "starts")
-        earliest = starts.agg(F.min("from_ms")).first()[0]
         # Only batches already committed by the stream plus this one are read.
         history = (self.spark.read.schema(schema.add("batch", "integer")).parquet(self.segments_path)
                    .filter((F.col("batch") <= F.lit(batch_id)) & F.col("bucket").isin(touched) & (F.col("start_ms") >= F.lit(earliest))))
         again = history.join(starts, "taxi_id").filter("start_ms >= from_ms").select(*SEGMENT_COLUMNS)
-        states = stored(track_states(again, chunk_rows=self.chunk_rows, validate=False), "track-states")
+        states = stored(track_states(again, chunk_rows=self.chunk_rows, validate=False).select(*_STATE_COLUMNS), "track-states")
 
         def numbered_on(found: DataFrame, number: str) -> DataFrame:
             on = (F.col(number) + F.col("_before")).cast("int")

@@ -1,5 +1,6 @@
 """Live trips over made-up segments of a few taxis that arrive in any order."""
 
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from farepath.operators.tracks import build_trips
 from farepath.streaming.trips import LiveTrips, streaming_airport_arrivals
 
 HOUR = 3_600_000
+FIELDS = "taxi_id int, start_ms bigint, start_lat double, start_lon double, start_occupied boolean, end_ms bigint, end_lat double, end_lon double, end_occupied boolean"
 
 
 def made_up_rows(rng, taxis=5, hours=240):
@@ -26,12 +28,11 @@ def made_up_rows(rng, taxis=5, hours=240):
 def test_late_rows_change_only_what_follows_them(spark, workdir):
     rng = random.Random(3)
     rows = sorted(made_up_rows(rng), key=lambda r: r[1] + rng.choice([0, 0, 0, 0, 10, 30]) * HOUR)
-    fields = "taxi_id int, start_ms bigint, start_lat double, start_lon double, start_occupied boolean, end_ms bigint, end_lat double, end_lon double, end_occupied boolean"
     live = LiveTrips(spark, f"{workdir}/tables", buckets=3)
     cuts = [0, 1300, 1310, 1700, len(rows)]
     for n, (a, b) in enumerate(zip(cuts, cuts[1:])):
-        live.apply_batch(spark.createDataFrame(rows[a:b], fields).withColumn("received_at", F.lit(None).cast("timestamp")), n)
-        so_far = build_trips(spark.createDataFrame(rows[:b], fields))
+        live.apply_batch(spark.createDataFrame(rows[a:b], FIELDS).withColumn("received_at", F.lit(None).cast("timestamp")), n)
+        so_far = build_trips(spark.createDataFrame(rows[:b], FIELDS))
         assert sorted(live.trips().collect()) == sorted(so_far.collect())
         assert sorted(streaming_airport_arrivals(live).collect()) == sorted(airport_arrivals(so_far).collect())
         daily = {r.service_date: round(r.revenue, 6) for r in live.daily_revenue().collect()}
@@ -39,3 +40,12 @@ def test_late_rows_change_only_what_follows_them(spark, workdir):
     # The last but one batch reached back a day or two, and only what followed was rebuilt.
     rebuilt = spark.read.parquet(f"{workdir}/tables/trips/batch=2").count()
     assert 0 < rebuilt < so_far.count() * 0.6
+
+
+def test_a_batch_stores_one_file_for_each_bucket(spark, workdir):
+    live = LiveTrips(spark, f"{workdir}/tables", buckets=3)
+    batch = spark.createDataFrame(made_up_rows(random.Random(4), taxis=9), FIELDS).repartition(4)
+    live.apply_batch(batch.withColumn("received_at", F.lit(None).cast("timestamp")), 0)
+    buckets = [files for folder, _, files in os.walk(f"{live.segments_path}/batch=0") if "bucket=" in folder]
+    assert len(buckets) == 3
+    assert all(sum(f.endswith(".parquet") for f in files) == 1 for files in buckets)
