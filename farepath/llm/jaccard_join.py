@@ -142,6 +142,9 @@ def link_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int = S
     described = written(add_columns(keyed, describe, "n_shingles bigint, set bigint, parts array<bigint>, least int").drop("text"), "described")
 
     all_meeting = meeting_sets(described.filter("set IS NOT NULL").groupBy("set").agg(F.first("parts").alias("parts")))
+    # The parts take more room than the texts, and nothing needs them any more.
+    parted, described = described, written(described.drop("parts"), "set-names")
+    discard(parted)
     meeting = sharing_enough(all_meeting, described.filter("set IS NOT NULL").select("set", "least").distinct())
     discard(all_meeting)
     keys = described.join(hinted(meeting.select("set").distinct()), "set", "left_semi").groupBy("set").agg(F.min("_text").alias("_text"))

@@ -1,3 +1,4 @@
+import glob
 import random
 import re
 from collections import Counter
@@ -6,6 +7,7 @@ import numpy as np
 import pytest
 
 from farepath.llm.jaccard_join import least_shared, link_similar, part_signatures
+from farepath.session import shared_dir
 
 
 def expected(rows, percent=90, size=3):
@@ -92,3 +94,15 @@ def test_similar_sets_share_enough_parts(percent):
         if 100 * both >= percent * (len(one) + len(other) - both) and len(one) != both:
             shared = len(np.intersect1d(part_signatures(one, percent), part_signatures(other, percent)))
             assert shared >= max(1, least_shared(one, percent), least_shared(other, percent))
+
+
+def test_parts_of_sets_are_not_kept_on_disk(spark, make_docs):
+    def tables():
+        return set(glob.glob(shared_dir(spark).removeprefix("file:") + "/*"))
+
+    before = tables()
+    words = [f"w{n}" for n in range(200)]
+    linked = link_similar(make_docs([(n, " ".join([*words, f"end{n}"])) for n in range(5)]))
+    left = tables() - before
+    assert left and not [t for t in left if "parts" in spark.read.parquet(t).columns]
+    assert {r.component_id for r in linked.collect()} == {0}
