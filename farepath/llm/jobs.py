@@ -87,7 +87,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without passages of 40 words or more that nearly repeat earlier ones: counts and a digest of what stays."""
     kept = drop_similar_paragraphs(read_documents(spark, data_dir).select("doc_id", "text"), whole_passages=True, passage_words=40)
-    return kept.select("doc_id", "n_paragraphs", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_paragraphs", "n_dropped", F.sha2("text", 256).alias("kept_sha256"), "n_repeated")
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

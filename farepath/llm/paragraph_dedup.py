@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -91,6 +91,7 @@ def drop_similar_paragraphs(docs: DataFrame, percent: int = PERCENT, shingle_wor
     With ``whole_passages``, equal words around a dropped paragraph and the one that
     stays go too: short paragraphs, and EDGE_WORDS or more words of the next longer one.
     Stretches of fewer than ``passage_words`` words then stay, so a lone sentence may recur.
+    ``n_repeated`` is added: the paragraphs in stretches that other places have too, with those that stay here as the first copy.
     """
     bands, rows = tune_bands(percent / 100)
 
@@ -119,11 +120,13 @@ def drop_similar_paragraphs(docs: DataFrame, percent: int = PERCENT, shingle_wor
 
     grouped = lines.join(groups.withColumnRenamed("node", "set"), "set", "left").select("_row", "_part", F.coalesce("component", "set").alias("group"))
     place = F.struct(F.substring_index("_row", ":", 1).try_cast("bigint").alias("doc"), "_part", "_row")
-    first = grouped.groupBy("group").agg(F.min(place).alias("kept"), F.count("*").alias("n")).filter("n > 1")
-    gone = grouped.join(first, "group").filter((F.col("_row") != F.col("kept._row")) | (F.col("_part") != F.col("kept._part")))
+    ends = grouped.groupBy("group").agg(F.min(place).alias("kept"), F.max(place).alias("last"), F.count("*").alias("n")).filter("n > 1")
+    stays = (F.col("_row") == F.col("kept._row")) & (F.col("_part") == F.col("kept._part"))
+    alike = grouped.join(ends, "group").withColumn("stays", stays)
     if whole_passages:
-        return _without_passages(docs, keyed, written(gone.select("_row", "_part", F.col("kept._row").alias("_at"), F.col("kept._part").alias("_at_part")), "repeated"), min_words, passage_words)
-    return without_parts(docs, gone.select("_row", "_part"), split_paragraphs, b"", "n_paragraphs")
+        other = F.when(F.col("stays"), F.col("last")).otherwise(F.col("kept"))
+        return _without_passages(docs, keyed, written(alike.select("_row", "_part", "stays", other["_row"].alias("_at"), other["_part"].alias("_at_part")), "repeated"), min_words, passage_words)
+    return without_parts(docs, alike.filter("NOT stays").select("_row", "_part"), split_paragraphs, b"", "n_paragraphs")
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -166,27 +169,44 @@ def _cut(text: bytes, head: int, tail: int) -> bytes:
     return text.rsplit(None, tail)[0] + text[len(text.rstrip()) :] if tail else text
 
 
-def _drop_passages(paragraphs: list[bytes], gone: set[int], edges: dict[tuple[int, int], int], passage_words: int) -> int:
-    """Empties the paragraphs of every long enough stretch in ``gone``, with its edges; returns how many went."""
-    dropped, lost = 0, {}
-    for number in sorted(gone):
-        if number - 1 in gone:
-            continue
-        end = number
-        while end in gone:
-            end += 1
-        around = {(number - 1, -1): edges.get((number - 1, -1), 0), (end, 1): edges.get((end, 1), 0)}
-        if sum(len(p.split()) for p in paragraphs[number:end]) + sum(around.values()) >= passage_words:
-            lost |= around
-            dropped += end - number
-            paragraphs[number:end] = [b""] * (end - number)
-    for at in {at for (at, _), n in lost.items() if n}:
+def _passages(paragraphs: list[bytes], found: list[dict], passage_words: int) -> list[tuple[list[int], dict[tuple[int, int], int]]]:
+    """The long enough stretches of ``found`` paragraphs with the equal words around them.
+
+    Each is the numbers of its paragraphs, and the edges (as in _extend) that it
+    cuts off the paragraphs before and after it. Blank lines do not end a stretch.
+    """
+    alike, edges = {x["_part"] for x in found}, {}
+    for x in sorted(found, key=lambda x: x["_part"]):
+        _extend(paragraphs, alike, edges, x["_part"], -1, x["before"])
+        _extend(paragraphs, alike, edges, x["_part"], 1, x["after"])
+    if not alike:
+        return []
+    sizes = {n: size for n, p in enumerate(paragraphs) if (size := len(p.split()))}
+    stretches = [(same, list(numbers)) for same, numbers in groupby(sizes, alike.__contains__)]
+    passages = []
+    for (_, before), (same, own), (_, after) in zip([(False, [-1]), *stretches], stretches, [*stretches[1:], (False, [-1])], strict=False):
+        around = {at: edges[at] for at in ((before[-1], -1), (after[0], 1)) if at in edges}
+        if same and sum(sizes[n] for n in own) + sum(around.values()) >= passage_words:
+            passages.append((own, around))
+    return passages
+
+
+def _drop(paragraphs: list[bytes], passages: list[tuple[list[int], dict[tuple[int, int], int]]]) -> None:
+    """Empties the paragraphs of every passage and cuts its edges off the ones around it."""
+    lost = {}
+    for own, around in passages:
+        lost |= around
+        for number in own:
+            paragraphs[number] = b""
+    for at in {at for at, _ in lost}:
         paragraphs[at] = _cut(paragraphs[at], lost.get((at, 1), 0), lost.get((at, -1), 0))
-    return dropped
 
 
-def _without_passages(docs: DataFrame, keyed: DataFrame, gone: DataFrame, min_words: int, passage_words: int) -> DataFrame:
-    """``docs`` without the paragraphs in ``gone`` (_row, _part; _at, _at_part: the one that stays) and the equal words around them."""
+def _without_passages(docs: DataFrame, keyed: DataFrame, alike: DataFrame, min_words: int, passage_words: int) -> DataFrame:
+    """``docs`` without the paragraphs in ``alike`` and the equal words around them, but for those that stay.
+
+    ``alike`` has _row and _part, ``stays``, and in _at and _at_part another place: the one that stays, or for that one the last.
+    """
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
             rows = []
@@ -198,25 +218,25 @@ def _without_passages(docs: DataFrame, keyed: DataFrame, gone: DataFrame, min_wo
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["_at", "_at_part", "before", "after"])
 
     def rebuild(batch: pa.RecordBatch) -> list[pa.Array]:
-        texts, sizes, dropped = [], [], []
-        for text, found in zip(utf8(batch.column("text")), batch.column("_gone").to_pylist(), strict=True):
-            own, edges = split_paragraphs(text), {}
-            out = {x["_part"] for x in found or ()}
-            for x in sorted(found or (), key=lambda x: x["_part"]):
-                _extend(own, out, edges, x["_part"], -1, x["before"])
-                _extend(own, out, edges, x["_part"], 1, x["after"])
+        texts, sizes, dropped, repeated = [], [], [], []
+        for text, found in zip(utf8(batch.column("text")), batch.column("_alike").to_pylist(), strict=True):
+            own, found = split_paragraphs(text), found or []
+            gone = _passages(own, [x for x in found if not x["stays"]], passage_words)
+            everywhere = _passages(own, found, passage_words) if any(x["stays"] for x in found) else gone
             sizes.append(len(own))
-            dropped.append(_drop_passages(own, out, edges, passage_words))
+            dropped.append(sum(len(numbers) for numbers, _ in gone))
+            repeated.append(sum(len(numbers) for numbers, _ in everywhere))
+            _drop(own, gone)
             texts.append(b"".join(own))
-        return [pa.array(texts, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int64()), pa.array(dropped, pa.int64())]
+        return [pa.array(texts, pa.binary()).cast(pa.string()), *(pa.array(x, pa.int64()) for x in (sizes, dropped, repeated))]
 
-    places = gone.groupBy(F.col("_at").alias("_row")).agg(F.collect_set("_at_part").alias("numbers"))
+    places = alike.groupBy(F.col("_at").alias("_row")).agg(F.collect_set("_at_part").alias("numbers"))
     staying = keyed.join(places, "_row").select("_row", "text", "numbers").mapInArrow(surround, "_at string, _at_part int, before binary, after binary")
     beside = hinted(staying.dropDuplicates(["_at", "_at_part"]), SENT_TEXTS)
-    by_row = gone.distinct().join(beside, ["_at", "_at_part"]).groupBy("_row").agg(F.collect_list(F.struct("_part", "before", "after")).alias("_gone"))
-    order = [c for c in docs.columns if c not in ("n_paragraphs", "n_dropped")]
-    result = add_columns(with_row_key(docs).join(by_row, "_row", "left"), rebuild, "text string, n_paragraphs bigint, n_dropped bigint")
-    return result.select(*order, "n_paragraphs", "n_dropped")
+    by_row = alike.distinct().join(beside, ["_at", "_at_part"]).groupBy("_row").agg(F.collect_list(F.struct("_part", "stays", "before", "after")).alias("_alike"))
+    counts = ["n_paragraphs", "n_dropped", "n_repeated"]
+    result = add_columns(with_row_key(docs).join(by_row, "_row", "left"), rebuild, "text string, n_paragraphs bigint, n_dropped bigint, n_repeated bigint")
+    return result.select(*(c for c in docs.columns if c not in counts), *counts)
 
 
 def _shingle_table(keyed: DataFrame, wanted: DataFrame, size: int) -> DataFrame:

@@ -95,3 +95,11 @@ def test_sets_of_many_texts_equal_those_of_each():
         flat, cuts = shingle_sets(texts, size)
         assert [flat[a:b].tolist() for a, b in zip(cuts, cuts[1:])] == [shingle_set(t, size).tolist() for t in texts]
     assert shingle_sets([], 3)[0].size == 0 == shingle_sets([b""], 3)[0].size
+
+
+def test_repeated_passages_are_found_across_blank_lines_and_told_where_they_stay(make_docs):
+    # Made-up texts: a passage with blank lines, no part of which has 40 words.
+    passage = "\n\n".join(f"Made up paragraph number {i} has " + " ".join(f"word{i}{j}" for j in range(10)) + "." for i in range(3))
+    rows = [(1, f"First text.\n\n{passage}\n\nIt ends."), (2, f"Second text begins.\n\n{passage}\n\nAnd so on."), (3, "A third text that repeats nothing at all of the other two texts.")]
+    got = {r.doc_id: (r.n_dropped, r.n_repeated, r.text.split()) for r in drop_similar_paragraphs(make_docs(rows), whole_passages=True, passage_words=40).collect()}
+    assert got == {1: (0, 3, rows[0][1].split()), 2: (3, 3, "Second text begins. And so on.".split()), 3: (0, 0, rows[2][1].split())}
