@@ -60,6 +60,9 @@ def _byte_characters() -> list[str]:
 class WordEncoder:
     """Ids of texts under a vocabulary file's content; words are encoded by the library."""
 
+    #: The library is slow on single words, so more of them are kept than KEPT_WORDS.
+    kept_words = 400_000
+
     def __init__(self, content: str):
         self.tokenizer = Tokenizer.from_str(content)
         self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
@@ -69,7 +72,9 @@ class WordEncoder:
     def piece_ids(self, pieces: list[bytes]) -> list[bytes]:
         """The ids of each piece, as little-endian 32-bit integers."""
         spell, encode = dict(enumerate(_byte_characters())), self.tokenizer.model.tokenize
-        return [array("I", [t.id for t in encode(p.decode("latin-1").translate(spell))]).tobytes() for p in pieces]
+        # ASCII letters stand for themselves.
+        spelled = (p.decode() if p.isalpha() else p.decode("latin-1").translate(spell) for p in pieces)
+        return [array("I", [t.id for t in encode(p)]).tobytes() for p in spelled]
 
     def _words(self, text: str) -> list[str]:
         """The words of a text that may hold special tokens or more than Latin characters."""
@@ -87,12 +92,16 @@ class WordEncoder:
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each of the distinct words, new ones among them kept for later batches."""
         new = [w for w in words if w not in self.known]
-        parts = [[] if w.startswith(MARK) else [w.encode()] if _NOT_LATIN.search(w) else [p.encode() for p in _PIECES.findall(w)] for w in new]
-        pieces = list({p for own in parts for p in own})
+        # A word of ASCII letters alone is one piece.
+        plain = [w for w in new if w.isascii() and w.isalpha()]
+        others = [w for w in new if not (w.isascii() and w.isalpha())]
+        parts = [[] if w.startswith(MARK) else [w.encode()] if _NOT_LATIN.search(w) else [p.encode() for p in _PIECES.findall(w)] for w in others]
+        pieces = list({*(w.encode() for w in plain), *(p for own in parts for p in own)})
         ids = dict(zip(pieces, self.piece_ids(pieces), strict=True))
-        made = {w: b"".join([ids[p] for p in own]) for w, own in zip(new, parts, strict=True)}
-        made |= {w: np.uint32(self.special[w[2:]]).tobytes() for w in new if w.startswith(MARK)}
-        self.known.update(islice(made.items(), max(0, KEPT_WORDS - len(self.known))))
+        made = {w: ids[w.encode()] for w in plain}
+        made |= {w: b"".join([ids[p] for p in own]) for w, own in zip(others, parts, strict=True)}
+        made |= {w: np.uint32(self.special[w[2:]]).tobytes() for w in others if w.startswith(MARK)}
+        self.known.update(islice(made.items(), max(0, self.kept_words - len(self.known))))
         return [made[w] if w in made else self.known[w] for w in words]
 
     def _encode_lists(self, texts: pa.ListArray) -> list[pa.ListArray]:
@@ -128,6 +137,8 @@ class WordEncoder:
 class PairIndexEncoder(WordEncoder):
     """As WordEncoder, with words merged here through an index of pair positions."""
 
+    kept_words = KEPT_WORDS
+
     def __init__(self, content: str):
         super().__init__(content)
         model = json.loads(content)["model"]

@@ -36,6 +36,16 @@ def test_words_split_and_merge_as_in_the_library(library, vocabulary):
         assert got == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_words_met_before_are_not_encoded_again(vocabulary, monkeypatch):
+    own, asked = WordEncoder(vocabulary), []
+    encode = own.piece_ids
+    monkeypatch.setattr(own, "piece_ids", lambda pieces: asked.append(len(pieces)) or encode(pieces))
+    letters = [chr(c) for c in range(97, 123)]
+    texts = pa.array([" ".join(f"{a}{b}{c}{d}" for b in letters for c in letters for d in letters[:8]) for a in letters])  # 140,608 words
+    assert own.encode(texts).equals(own.encode(texts))
+    assert sum(asked) == 140_608
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.text(st.sampled_from("abehnot'. é1<|>ſΣ"), max_size=30), max_size=8))
 def test_any_text_encodes_as_in_the_library(texts):
