@@ -18,7 +18,7 @@ then spread over many tasks like any other data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farepath.functions.geo import haversine_km
@@ -37,7 +37,25 @@ CHUNK_BUCKET_MS = 86_400_000
 _PART_SPAN = 1 << 31
 
 
-def chunk_tracks(valid: DataFrame, chunk_rows: int, bucket_ms: int = CHUNK_BUCKET_MS) -> DataFrame:
+def _bucket(bucket_ms: int) -> Column:
+    return F.floor(F.col("start_ms") / F.lit(bucket_ms)).cast("bigint")
+
+
+def chunk_borders(valid: DataFrame, chunk_rows: int, bucket_ms: int = CHUNK_BUCKET_MS) -> DataFrame:
+    """Where :func:`chunk_tracks` cuts the tracks of ``valid``, one row per taxi and day."""
+    hist = valid.groupBy("taxi_id", _bucket(bucket_ms).alias("_b")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("start_ms").alias("_lo"), F.max("start_ms").alias("_hi"))
+    before = F.coalesce(F.sum("_n").over(
+        Window.partitionBy("taxi_id").orderBy("_b").rowsBetween(_UNBOUNDED, -1)), F.lit(0))
+    parts = F.when(F.col("_n") > F.lit(chunk_rows), F.ceil(F.col("_n") / F.lit(float(chunk_rows)))).otherwise(F.lit(1))
+    return (hist.withColumn("_group", F.floor(before / F.lit(float(chunk_rows))).cast("bigint"))
+            .withColumn("_parts", parts.cast("bigint"))
+            .withColumn("_w", F.greatest(F.lit(1).cast("bigint"),
+                                         F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.col("_parts")).cast("bigint")))
+            .select("taxi_id", "_b", "_group", "_parts", "_lo", "_w"))
+
+
+def chunk_tracks(valid: DataFrame, chunk_rows: int, bucket_ms: int = CHUNK_BUCKET_MS, borders: DataFrame | None = None) -> DataFrame:
     """Add ``chunk``: a contiguous piece of the taxi's track holding about ``chunk_rows`` rows.
 
     Rows are counted per (taxi, day of start); a running sum over each taxi's
@@ -47,79 +65,57 @@ def chunk_tracks(valid: DataFrame, chunk_rows: int, bucket_ms: int = CHUNK_BUCKE
     time, so the track order is (chunk, row order).  Ordinary taxis get a
     single chunk.  The histogram has one row per taxi-day; adaptive execution
     broadcasts it when its measured size is small and shuffles otherwise.
+    ``borders`` gives it where it is stored already, which spares ``valid`` that shuffle.
     """
-    bucket = F.floor(F.col("start_ms") / F.lit(bucket_ms)).cast("bigint")
-    hist = valid.groupBy("taxi_id", bucket.alias("_b")).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("start_ms").alias("_lo"), F.max("start_ms").alias("_hi"))
-    before = F.coalesce(F.sum("_n").over(
-        Window.partitionBy("taxi_id").orderBy("_b").rowsBetween(_UNBOUNDED, -1)), F.lit(0))
-    parts = F.when(F.col("_n") > F.lit(chunk_rows), F.ceil(F.col("_n") / F.lit(float(chunk_rows)))).otherwise(F.lit(1))
-    hist = (hist.withColumn("_group", F.floor(before / F.lit(float(chunk_rows))).cast("bigint"))
-            .withColumn("_parts", parts.cast("bigint"))
-            .withColumn("_w", F.greatest(F.lit(1).cast("bigint"),
-                                         F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.col("_parts")).cast("bigint")))
-            .select("taxi_id", "_b", "_group", "_parts", "_lo", "_w"))
+    if borders is None:
+        borders = chunk_borders(valid, chunk_rows, bucket_ms)
     part = F.when(F.col("_parts") > 1, F.floor((F.col("start_ms") - F.col("_lo")) / F.col("_w"))).otherwise(F.lit(0))
     chunk = F.col("_group") * F.lit(_PART_SPAN) + part.cast("bigint")
-    return (valid.withColumn("_b", bucket).join(hist, ["taxi_id", "_b"])
+    return (valid.withColumn("_b", _bucket(bucket_ms)).join(borders, ["taxi_id", "_b"])
             .withColumn("chunk", F.coalesce(chunk, F.lit(0).cast("bigint")))
             .drop("_b", "_group", "_parts", "_lo", "_w"))
 
 
-def track_states(segments: DataFrame,
-                 max_speed_kmh: float = DEFAULTS.max_speed_kmh,
-                 min_lat: float = DEFAULTS.min_lat,
-                 max_lon: float = DEFAULTS.max_lon,
-                 max_duration_ms: int = DEFAULTS.max_duration_ms,
-                 chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                 validate: bool = True) -> DataFrame:
-    """Every valid segment with its track position and trip-state columns.
+def _flags() -> tuple[Column, Column]:
+    return F.coalesce(F.col("start_occupied"), F.lit(False)), F.coalesce(F.col("end_occupied"), F.lit(False))
 
-    Columns: the nine segment columns, ``chunk``, ``pos`` (1.. per taxi in
-    track order), ``transition``, ``distance_km``, ``speed_kmh``,
-    ``voids_trip`` (a ride over the limit), ``open_before`` (an attempt is open
-    just before the row), ``attempt`` (pickups so far), ``trip_seq`` (pickups
-    so far that found no open attempt), ``in_trip``, and ``prev_end_ms``,
-    ``prev_end_lat``, ``prev_end_lon`` (the previous segment of the track).
-    """
-    v = valid_segments(segments, min_lat, max_lon, max_duration_ms) if validate else segments
-    v = v.select(*SEGMENT_COLUMNS)
-    # Only the segment columns, the chunk, the control event and the speeding
-    # test cross the shuffle; both scans of the chunked track then read the same
-    # exchange. Measures and labels are recomputed from the segment columns afterwards.
-    so = F.coalesce(F.col("start_occupied"), F.lit(False))
-    eo = F.coalesce(F.col("end_occupied"), F.lit(False))
+
+def scan_chunks(valid: DataFrame, max_speed_kmh: float = DEFAULTS.max_speed_kmh, chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                borders: DataFrame | None = None) -> DataFrame:
+    """Valid segments with their chunk and what the rows before them in the same chunk say (columns with ``_``)."""
+    # Only the segment columns, the chunk and the control event cross the
+    # shuffle. Every one of them is read by both scans of the chunked track,
+    # which therefore share one exchange.
+    so, eo = _flags()
     is_pickup, is_ride, is_dropoff = ~so & eo, so & eo, so & ~eo
-    dist = haversine_km("start_lat", "start_lon", "end_lat", "end_lon")
-    speed = speed_kmh(dist, F.col("start_ms"), F.col("end_ms"))
     # One column after the other, so that each row's distance is computed once.
-    v = v.withColumn("_km", dist).withColumn("_kmh", speed_kmh(F.col("_km"), F.col("start_ms"), F.col("end_ms")))
-    v = v.withColumn("_voids", is_ride & ~F.isnan("_kmh") & (F.col("_kmh") > F.lit(float(max_speed_kmh)))).drop("_km", "_kmh")
-    v = v.withColumn("_ctrl", F.when(is_pickup, F.lit(True)).when(is_dropoff, F.lit(False))
-                     .when(F.col("_voids"), F.lit(False)))
-    v = chunk_tracks(v, chunk_rows)
+    v = valid.select(*SEGMENT_COLUMNS).withColumn("_km", haversine_km("start_lat", "start_lon", "end_lat", "end_lon"))
+    v = v.withColumn("_kmh", speed_kmh(F.col("_km"), F.col("start_ms"), F.col("end_ms")))
+    voids = is_ride & ~F.isnan("_kmh") & (F.col("_kmh") > F.lit(float(max_speed_kmh)))
+    v = v.withColumn("_ctrl", F.when(is_pickup, F.lit(True)).when(is_dropoff | voids, F.lit(False))).drop("_km", "_kmh")
+    v = chunk_tracks(v, chunk_rows, borders=borders)
 
     w = Window.partitionBy("taxi_id", "chunk").orderBy(*TRACK_ORDER)
     upto = w.rowsBetween(_UNBOUNDED, Window.currentRow)
     before = w.rowsBetween(_UNBOUNDED, -1)
-    pickup_i = F.when(is_pickup, 1).otherwise(0)
     r0 = (v.withColumn("_idx", F.row_number().over(w))
           .withColumn("_prev_ctrl", F.last("_ctrl", ignorenulls=True).over(before))
-          .withColumn("_pickups", F.sum(pickup_i).over(upto))
+          .withColumn("_pickups", F.sum(F.when(is_pickup, 1).otherwise(0)).over(upto))
           .withColumn("_prev_end_ms", F.lag("end_ms").over(w))
           .withColumn("_prev_end_lat", F.lag("end_lat").over(w))
           .withColumn("_prev_end_lon", F.lag("end_lon").over(w)))
     fresh = is_pickup & F.coalesce(~F.col("_prev_ctrl"), F.lit(False))
-    r0 = (r0.withColumn("_fresh", F.when(fresh, 1).otherwise(0))
-          .withColumn("_fresh_upto", F.sum("_fresh").over(upto))
-          .withColumn("_lead", is_pickup & F.col("_prev_ctrl").isNull()))
+    return r0.withColumn("_fresh_upto", F.sum(F.when(fresh, 1).otherwise(0)).over(upto))
 
+
+def chunk_prefixes(scanned: DataFrame) -> DataFrame:
+    """What the chunks before each chunk of :func:`scan_chunks` say, one row per chunk."""
     # One summary row per chunk: counts, the last control event and the last segment's end.
-    summary = r0.groupBy("taxi_id", "chunk").agg(
+    summary = scanned.groupBy("taxi_id", "chunk").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.sum(pickup_i).alias("_c_pickups"),
-        F.sum("_fresh").alias("_c_fresh"),
-        F.bool_or("_lead").alias("_c_lead"),
+        F.max("_pickups").alias("_c_pickups"),
+        F.max("_fresh_upto").alias("_c_fresh"),
+        F.coalesce(F.bool_or(F.col("_ctrl") & F.col("_prev_ctrl").isNull()), F.lit(False)).alias("_c_lead"),
         F.max_by("_ctrl", F.when(F.col("_ctrl").isNotNull(), F.col("_idx"))).alias("_c_last_ctrl"),
         F.max_by(F.struct("end_ms", "end_lat", "end_lon"), F.col("_idx")).alias("_c_last_end"),
     )
@@ -131,30 +127,59 @@ def track_states(segments: DataFrame,
               .withColumn("_pos_before", F.coalesce(F.sum("_n").over(cb), F.lit(0)))
               .withColumn("_prev_chunk_end", F.lag("_c_last_end").over(wc)))
     lead_fresh = F.col("_c_lead") & ~F.col("_state_in")
-    prefix = (prefix.withColumn("_c_new", F.col("_c_fresh") + F.when(lead_fresh, 1).otherwise(0))
-              .withColumn("_new_before", F.coalesce(F.sum("_c_new").over(cb), F.lit(0)))
-              .select("taxi_id", "chunk", "_state_in", "_pickups_before", "_pos_before",
-                      "_new_before", "_c_lead", "_prev_chunk_end"))
+    return (prefix.withColumn("_c_new", F.col("_c_fresh") + F.when(lead_fresh, 1).otherwise(0))
+            .withColumn("_new_before", F.coalesce(F.sum("_c_new").over(cb), F.lit(0)))
+            .select("taxi_id", "chunk", "_state_in", "_pickups_before", "_pos_before",
+                    "_new_before", "_c_lead", "_prev_chunk_end"))
+
 
-    r = r0.join(prefix, ["taxi_id", "chunk"])
+def state_columns() -> dict[str, Column]:
+    """The trip-state columns of :func:`track_states`, over scanned chunks joined with their prefixes."""
+    so, eo = _flags()
     open_before = F.coalesce(F.col("_prev_ctrl"), F.col("_state_in"))
     seen_ctrl = F.col("_prev_ctrl").isNotNull() | F.col("_ctrl").isNotNull()
     lead_bonus = F.when(F.col("_c_lead") & ~F.col("_state_in") & seen_ctrl, 1).otherwise(0)
+    return {
+        "pos": (F.col("_pos_before") + F.col("_idx")).cast("bigint"),
+        "transition": transition(),
+        # Of all rides, only those over the limit are control events.
+        "voids_trip": so & eo & F.col("_ctrl").isNotNull(),
+        "open_before": open_before,
+        "attempt": (F.col("_pickups_before") + F.col("_pickups")).cast("bigint"),
+        "trip_seq": (F.col("_new_before") + F.col("_fresh_upto") + lead_bonus).cast("int"),
+        "in_trip": (~so & eo) | (open_before & so),
+    }
+
+
+def track_states(segments: DataFrame,
+                 max_speed_kmh: float = DEFAULTS.max_speed_kmh,
+                 min_lat: float = DEFAULTS.min_lat,
+                 max_lon: float = DEFAULTS.max_lon,
+                 max_duration_ms: int = DEFAULTS.max_duration_ms,
+                 chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                 validate: bool = True) -> DataFrame:
+    """Every valid segment with its track position and trip-state columns.
+
+    Columns: the nine segment columns, ``chunk``, ``pos`` (1.. per taxi in
+    track order), ``transition``, ``distance_km``, ``speed_kmh``,
+    ``voids_trip`` (a ride over the limit), ``open_before`` (an attempt is open
+    just before the row), ``attempt`` (pickups so far), ``trip_seq`` (pickups
+    so far that found no open attempt), ``in_trip``, and ``prev_end_ms``,
+    ``prev_end_lat``, ``prev_end_lon`` (the previous segment of the track).
+    """
+    v = valid_segments(segments, min_lat, max_lon, max_duration_ms) if validate else segments
+    scanned = scan_chunks(v, max_speed_kmh, chunk_rows)
+    # Measures and labels are computed from the segment columns after the shuffle.
+    dist = haversine_km("start_lat", "start_lon", "end_lat", "end_lon")
+    state = {name: column.alias(name) for name, column in state_columns().items()}
     first_in_chunk = F.col("_idx") == 1
-    out = r.select(
-        *SEGMENT_COLUMNS, "chunk",
-        (F.col("_pos_before") + F.col("_idx")).cast("bigint").alias("pos"),
-        transition().alias("transition"), dist.alias("distance_km"), speed.alias("speed_kmh"),
-        F.col("_voids").alias("voids_trip"),
-        open_before.alias("open_before"),
-        (F.col("_pickups_before") + F.col("_pickups")).cast("bigint").alias("attempt"),
-        (F.col("_new_before") + F.col("_fresh_upto") + lead_bonus).cast("int").alias("trip_seq"),
-        (is_pickup | (open_before & so)).alias("in_trip"),
+    return scanned.join(chunk_prefixes(scanned), ["taxi_id", "chunk"]).select(
+        *SEGMENT_COLUMNS, "chunk", state.pop("pos"), state.pop("transition"),
+        dist.alias("distance_km"), speed_kmh(dist, F.col("start_ms"), F.col("end_ms")).alias("speed_kmh"), *state.values(),
         F.when(first_in_chunk, F.col("_prev_chunk_end.end_ms")).otherwise(F.col("_prev_end_ms")).alias("prev_end_ms"),
         F.when(first_in_chunk, F.col("_prev_chunk_end.end_lat")).otherwise(F.col("_prev_end_lat")).alias("prev_end_lat"),
         F.when(first_in_chunk, F.col("_prev_chunk_end.end_lon")).otherwise(F.col("_prev_end_lon")).alias("prev_end_lon"),
     )
-    return out
 
 
 def order_tracks(segments: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
@@ -185,9 +210,9 @@ def number_trips(segments: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> D
 
 def _attempt_rows(states: DataFrame) -> DataFrame:
     """Rows inside an attempt, co-partitioned by (taxi_id, attempt) for the per-attempt steps."""
-    return (states.filter("in_trip")
-            .select("taxi_id", "attempt", "trip_seq", "pos", "transition", "voids_trip",
-                    "start_ms", "end_ms", "start_lat", "start_lon", "end_lat", "end_lon")
+    columns = ("taxi_id", "attempt", "trip_seq", "pos", "transition", "voids_trip",
+               "start_ms", "end_ms", "start_lat", "start_lon", "end_lat", "end_lon")
+    return (states.filter("in_trip").select(*[c for c in columns if c in states.columns])
             .repartition("taxi_id", "attempt"))
 
 

@@ -35,7 +35,9 @@ def fare(distance_km="distance_km", base_fare: float = DEFAULTS.base_fare,
 def near(stop: Column, center_lat: float, center_lon: float, radius_km: float) -> Column:
     """A stop strictly within ``radius_km`` of the center; NaN distances never match."""
     d = haversine_km(F.lit(center_lat), F.lit(center_lon), stop["lat"], stop["lon"])
-    return ~F.isnan(d) & (d < F.lit(radius_km))
+    # No stop is nearer than its latitude is, so most are told apart without the distance (the margin covers rounding).
+    band = math.degrees(radius_km / DEFAULTS.earth_radius_km) * 1.001 + 1e-9
+    return (F.abs(stop["lat"] - F.lit(center_lat)) < F.lit(band)) & ~F.isnan(d) & (d < F.lit(radius_km))
 
 
 def passes_near(stops="stops", center_lat: float = DEFAULTS.center_lat,

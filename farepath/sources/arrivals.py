@@ -43,8 +43,24 @@ def store_in_order(df: DataFrame, path: str, *order: Column | str, files: int |
     File streams read by modification time, so the files get times that rise
     with the order. The store must let times be set, as HDFS and local disks do.
     """
-    spark = df.sparkSession
     in_ranges(df, *order, ranges=files).write.parquet(path)
+    _date_files(df.sparkSession, path)
+
+
+def store_stretches(df: DataFrame, path: str, when: str, files: int) -> None:
+    """Like :func:`store_in_order`, but rows are in no order within their file, which spares a sort and a second scan.
+
+    Each file holds one stretch of the timestamp ``when``, and all about as many rows. Rows without a time come first.
+    """
+    at = F.unix_micros(when)
+    cuts = df.agg(F.percentile_approx(at, [i / files for i in range(1, files)])).first()[0] if files > 1 else None
+    later = [F.when(at > F.lit(cut), 1).otherwise(0) for cut in cuts or []]
+    df.repartitionById(files, sum(later, F.lit(0))).write.parquet(path)
+    _date_files(df.sparkSession, path)
+
+
+def _date_files(spark: SparkSession, path: str) -> None:
+    """Gives the files of a table modification times that rise with their number."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     store = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     names = sorted(s.getPath().getName() for s in store.listStatus(folder) if s.getPath().getName().startswith("part-"))

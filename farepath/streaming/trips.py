@@ -16,6 +16,8 @@ changes nothing.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from farepath.operators.fleet import airport_arrivals
 from farepath.operators.revenue import priced_trips
 from farepath.operators.segments import PICKUP, valid_segments
 from farepath.operators.trips import filter_trips_near
-from farepath.operators.tracks import DEFAULT_CHUNK_ROWS, completed_attempt_rows, fold_trips, track_states
+from farepath.operators.tracks import chunk_borders, chunk_prefixes, completed_attempt_rows, fold_trips, scan_chunks, state_columns
 from farepath.schemas import SEGMENT_COLUMNS
 from farepath.streaming.ingest import segment_stream
 from farepath.tables import stored
@@ -31,9 +33,12 @@ from farepath.tables import stored
 TRIP_COLUMNS = ["taxi_id", "trip_seq", "start_ms", "end_ms", "num_stops", "stops"]
 #: Resting points are looked for once in so much time of a track.
 REST_MS = 6 * 3_600_000
+#: Rows of one taxi's track that one task rebuilds.
+CHUNK_ROWS = 500_000
 _BEGINNING = -(1 << 63)
-#: What resting points and trips are made of.
-_STATE_COLUMNS = ["taxi_id", "pos", "start_ms", "start_lat", "start_lon", "end_ms", "end_lat", "end_lon", "transition", "voids_trip", "open_before", "attempt", "trip_seq", "in_trip"]
+#: What resting points and trips are made of, besides the states of the track.
+_STATE_COLUMNS = ["taxi_id", "start_ms", "end_ms", "end_lat", "end_lon"]
+_SCAN_COLUMNS = [*_STATE_COLUMNS, "chunk", "start_occupied", "end_occupied", "_idx", "_ctrl", "_prev_ctrl", "_pickups", "_fresh_upto"]
 
 _SCHEMAS = {
     "rebuilt": "taxi_id int, from_ms bigint, trips_before int, batch int",
@@ -61,7 +66,7 @@ def resting_points(states: DataFrame) -> DataFrame:
 class LiveTrips:
     """The segment store, trips, airport fares and daily revenue under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64, chunk_rows: int = DEFAULT_CHUNK_ROWS):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 32, chunk_rows: int = CHUNK_ROWS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
@@ -86,16 +91,20 @@ class LiveTrips:
             return self.spark.createDataFrame([], _SCHEMAS[name])
         return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{self.root}/{name}")
 
-    def _current(self, name: str, last_batch: int | None = None) -> DataFrame:
-        """Rows of a table that no later batch, up to ``last_batch``, has rebuilt."""
+    def _marked(self, name: str, last_batch: int | None = None) -> DataFrame:
+        """Rows of a table with ``current``: whether no later batch, up to ``last_batch``, has rebuilt them."""
         rebuilt = self._read("rebuilt")
         if last_batch is not None:
             rebuilt = rebuilt.filter(F.col("batch") <= last_batch)
         later = Window.partitionBy("taxi_id").orderBy("batch").rowsBetween(1, Window.unboundedFollowing)
         value, limit = ("rest_ms", "from_ms") if name == "rests" else ("trip_seq", "trips_before")
         limits = rebuilt.select("taxi_id", "batch", F.min(limit).over(later).alias("_limit"))
-        rows = self._read(name).join(limits, ["taxi_id", "batch"])
-        return rows.filter(F.col("_limit").isNull() | (F.col(value) <= F.col("_limit"))).drop("_limit")
+        current = F.col("_limit").isNull() | (F.col(value) <= F.col("_limit"))
+        return self._read(name).join(limits, ["taxi_id", "batch"]).withColumn("current", current).drop("_limit")
+
+    def _current(self, name: str, last_batch: int | None = None) -> DataFrame:
+        """Rows of a table that no later batch, up to ``last_batch``, has rebuilt."""
+        return self._marked(name, last_batch).filter("current").drop("current")
 
     def _starts(self, new: DataFrame, batch_id: int) -> DataFrame:
         """For each taxi of ``new``, from when on its track has to be rebuilt and the number of its last trip before."""
@@ -107,6 +116,21 @@ class LiveTrips:
             "taxi_id", F.coalesce("_rest.rest_ms", F.lit(_BEGINNING)).alias("from_ms"),
             F.coalesce("_rest.trips_before", F.lit(0)).alias("trips_before"))
 
+    def _states(self, again: DataFrame, starts: DataFrame) -> DataFrame:
+        """Trip states of the tracks to rebuild, with trips numbered on from ``starts``.
+
+        The small tables are stored before they are joined, so that their size
+        is known and the segments cross one shuffle only. The scan is stored as
+        well: it is read once for the prefixes, once for resting points and once for trips.
+        """
+        borders = stored(chunk_borders(again, self.chunk_rows), "chunk-borders")
+        scanned = stored(scan_chunks(again, borders=borders).select(*_SCAN_COLUMNS), "scanned-tracks")
+        before = F.col("_new_before") + F.col("trips_before")
+        prefixes = chunk_prefixes(scanned).join(starts, "taxi_id").withColumn("_new_before", before)
+        prefixes = stored(prefixes.drop("_prev_chunk_end", *starts.drop("taxi_id").columns), "chunk-prefixes")
+        states = [column.alias(name) for name, column in state_columns().items()]
+        return scanned.join(prefixes, ["taxi_id", "chunk"]).select(*_STATE_COLUMNS, *states)
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch's valid segments and rebuild the trips that they can change."""
         rows = valid_segments(batch.select(*SEGMENT_COLUMNS)).withColumn("bucket", taxi_bucket(self.buckets))
@@ -122,24 +146,25 @@ class LiveTrips:
         history = (self.spark.read.schema(schema.add("batch", "integer")).parquet(self.segments_path)
                    .filter((F.col("batch") <= F.lit(batch_id)) & F.col("bucket").isin(touched) & (F.col("start_ms") >= F.lit(earliest))))
         again = history.join(starts, "taxi_id").filter("start_ms >= from_ms").select(*SEGMENT_COLUMNS)
-        states = stored(track_states(again, chunk_rows=self.chunk_rows, validate=False).select(*_STATE_COLUMNS), "track-states")
-
-        def numbered_on(found: DataFrame, number: str) -> DataFrame:
-            on = (F.col(number) + F.col("_before")).cast("int")
-            return found.join(starts.select("taxi_id", F.col("trips_before").alias("_before")), "taxi_id").withColumn(number, on).drop("_before")
+        states = self._states(again, starts)
+        with ThreadPool(1) as beside:
+            rests = beside.apply_async(self._write, (resting_points(states), "rests", batch_id))
+            self._write_trips(states, batch_id)
+            rests.get()
+        self._write(starts.coalesce(1), "rebuilt", batch_id)
+        self._update_daily()
 
-        self._write(numbered_on(resting_points(states), "trips_before"), "rests", batch_id)
-        self._write(numbered_on(fold_trips(completed_attempt_rows(states)), "trip_seq"), "trips", batch_id)
+    def _write_trips(self, states: DataFrame, batch_id: int) -> None:
+        """Stores the trips of rebuilt tracks and the fares of those near the airport."""
+        self._write(fold_trips(completed_attempt_rows(states)), "trips", batch_id)
         near = filter_trips_near(self.spark.read.parquet(f"{self.root}/trips/batch={batch_id}"))
         self._write(priced_trips(near).select("taxi_id", "trip_seq", "service_date", "fare"), "fares", batch_id)
-        self._write(starts.coalesce(1), "rebuilt", batch_id)
-        self._update_daily()
 
     def _update_daily(self) -> None:
         """Replaces the stored revenue of every date by the sum of its current fares; dates that lost all trips get none."""
-        dates = self._read("fares").select("service_date").distinct()
-        totals = self._current("fares").groupBy("service_date").agg(F.sum("fare").alias("revenue"), F.count(F.lit(1)).alias("trips"))
-        (dates.join(totals, "service_date", "left").coalesce(1).write.mode("overwrite")
+        fare = F.when(F.col("current"), F.col("fare"))
+        totals = self._marked("fares").groupBy("service_date").agg(F.sum(fare).alias("revenue"), F.count(fare).alias("trips"))
+        (totals.coalesce(1).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("service_date").parquet(self.daily_path))
 
     def trips(self) -> DataFrame:
@@ -153,7 +178,7 @@ class LiveTrips:
 
 
 def maintain_trips(spark: SparkSession, source_dir: str, root: str, checkpoint_dir: str,
-                   files_per_batch: int = 1, buckets: int = 64, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> LiveTrips:
+                   files_per_batch: int = 1, buckets: int = 32, chunk_rows: int = CHUNK_ROWS) -> LiveTrips:
     """Run the live trip maintenance over the segment files present under ``source_dir``."""
     live = LiveTrips(spark, root, buckets, chunk_rows)
     q = (segment_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(live.apply_batch)

@@ -183,3 +183,14 @@ def test_traffic_speeds(data):
     found = {(r.lat_cell, r.lon_cell, r.local_hour): (r.segments, r.speed_kmh) for r in roads.traffic_speeds(g).collect()}
     assert found.keys() == sums.keys()
     assert all(found[k] == pytest.approx((n, km / (ms / 3_600_000))) for k, (n, km, ms) in sums.items())
+
+
+def test_stretches_follow_each_other(spark, workdir):
+    rows = spark.range(2000).select("id", F.timestamp_millis(F.pmod(F.col("id") * 7919, F.lit(2000)) * 60_000).alias("at"))
+    rows = rows.union(spark.createDataFrame([(2000, None)], "id bigint, at timestamp"))
+    arrivals.store_stretches(rows, f"{workdir}/rows", "at", files=5)
+    names = sorted((n for n in os.listdir(f"{workdir}/rows") if n.endswith(".parquet")), key=lambda n: os.path.getmtime(f"{workdir}/rows/{n}"))
+    found = [spark.read.parquet(f"{workdir}/rows/{n}").agg(F.count("id"), F.min("at"), F.max("at")).first() for n in names]
+    assert len(found) == 5 and sum(f[0] for f in found) == 2001
+    assert all(300 < f[0] < 500 for f in found)
+    assert all(a[2] < b[1] for a, b in zip(found, found[1:]))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from farepath.operators.fleet import airport_arrivals
 from farepath.operators.revenue import airport_revenue
-from farepath.operators.tracks import build_trips
+from farepath.operators.tracks import build_trips, chunk_borders, scan_chunks
 from farepath.streaming.trips import LiveTrips, streaming_airport_arrivals
+from farepath.tables import stored
 
 HOUR = 3_600_000
 FIELDS = "taxi_id int, start_ms bigint, start_lat double, start_lon double, start_occupied boolean, end_ms bigint, end_lat double, end_lon double, end_occupied boolean"
@@ -49,3 +50,18 @@ def test_a_batch_stores_one_file_for_each_bucket(spark, workdir):
     buckets = [files for folder, _, files in os.walk(f"{live.segments_path}/batch=0") if "bucket=" in folder]
     assert len(buckets) == 3
     assert all(sum(f.endswith(".parquet") for f in files) == 1 for files in buckets)
+
+
+def test_tracks_in_many_chunks_give_the_same_trips(spark, workdir):
+    rows = made_up_rows(random.Random(5), taxis=2)
+    live = LiveTrips(spark, f"{workdir}/tables", buckets=2, chunk_rows=30)
+    for n, part in enumerate((rows[:500], rows[500:])):
+        live.apply_batch(spark.createDataFrame(part, FIELDS), n)
+    assert sorted(live.trips().collect()) == sorted(build_trips(spark.createDataFrame(rows, FIELDS)).collect())
+
+
+def test_segments_cross_one_shuffle_when_borders_are_stored(spark):
+    rows = stored(spark.createDataFrame(made_up_rows(random.Random(6)), FIELDS).na.fill(False), "made-up")
+    scan = scan_chunks(rows, borders=stored(chunk_borders(rows, 100), "borders"))
+    plan = scan._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
